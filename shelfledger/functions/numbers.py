@@ -1,5 +1,7 @@
 """Expressions that read and add up figures."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,9 @@ def not_below_zero(value: Column | str) -> Column:
 def clamp(value: Column | str, low: float, high: float) -> Column:
     """``value`` held between ``low`` and ``high``; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def median_of(columns: Collection[str]) -> Column:
+    """The middle non-null value of several columns in one row, or the lower of the middle two."""
+    present = sum(F.col(name).isNotNull().cast("int") for name in columns)
+    return F.get(F.sort_array(F.array(*columns), asc=False), F.shiftright(present, 1))

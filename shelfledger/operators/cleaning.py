@@ -34,11 +34,7 @@ def parse_complete_rows(raw: DataFrame) -> DataFrame:
 
 
 def has_stock() -> Column:
-    """Whether a parsed row holds a figure other than zero.
-
-    Staff write zeros for items that they did not count, so a typed zero says nothing. The
-    discontinued marker and junk have no figure at all.
-    """
+    """Whether a parsed row holds a figure other than zero; junk and markers hold none at all."""
     return F.col("OnHand").isNotNull() & (F.col("OnHand") != 0)
 
 
@@ -62,6 +58,20 @@ def daily_readings(raw: DataFrame) -> DataFrame:
     return greatest_where(parse_complete_rows(raw), is_reading())
 
 
+def dated_figures(raw: DataFrame) -> DataFrame:
+    """The parsed rows that have both codes, a valid date and a figure, zero included."""
+    parsed = parse_complete_rows(raw)
+    usable = F.col("RecordDate").isNotNull() & F.col("OnHand").isNotNull()
+    # A generator drops the other rows: a filter would be pushed down and parse each text again.
+    kept = F.inline(F.when(usable, F.array(F.struct("RecordDate", "OnHand"))))
+    return parsed.select(*raw.columns, kept)
+
+
+def last_typed_per_day(figures: DataFrame) -> DataFrame:
+    """One figure per item, warehouse and day: that of the last log entry, as a recount wins."""
+    return figures.groupBy(KEY).agg(F.max_by("OnHand", "log_id").alias("OnHand"))
+
+
 def mark_discontinued(raw: DataFrame) -> DataFrame:
     """One row per item, warehouse and day; ``ValidFor`` is N if any row marks it discontinued.
 
