@@ -54,7 +54,8 @@ def frequent_values(frame: DataFrame, column: str, min_share: float) -> DataFram
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, a task without rows sends nothing; an empty sketch cannot be merged.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("rows"),
     )

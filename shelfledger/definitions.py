@@ -15,6 +15,11 @@ _USES = re.compile(r"-- uses: (.+)\n")
 _EXPRESSION = re.compile(r"\b(as_number|as_date)\((\w+)\)")
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions: those of jobs, and those that they build on."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """One self-contained query over views named after the input tables."""
     *helpers, _ = _with_dependencies(name)

@@ -33,13 +33,15 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Column names, types and rows must all agree."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Column names, types and rows must all agree. Returns the number of rows."""
     with connect(data_dir) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
-        assert_rows(frame, result.fetchall())
+        expected = result.fetchall()
+    assert_rows(frame, expected)
+    return len(expected)
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
