@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import business_day, month_start
 from shelfledger.functions.numbers import finite_or_zero, or_zero, total
 from shelfledger.operators.balances import CHANGE_ORDER, latest_changes
-from shelfledger.operators.cleaning import is_reading, parse_complete_rows
+from shelfledger.operators.cleaning import typed_readings
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.series import by_date, by_series, usable_records
 from shelfledger.schema import KEY, SERIES
@@ -39,7 +39,7 @@ def compare_log(logs: DataFrame, history: DataFrame) -> DataFrame:
     """
     figure, logged, captured = F.col("OnHand"), F.col("logged"), F.col("captured")
     sides = [
-        parse_complete_rows(logs).select(*KEY, F.when(is_reading(), figure).alias("logged")),
+        typed_readings(logs).select(*KEY, figure.alias("logged")),
         usable_records(history).select(*KEY, figure.alias("captured")),
     ]
     matched = (
@@ -125,7 +125,7 @@ def unexplained_changes(history: DataFrame, sales: DataFrame, purchases: DataFra
     so_far = by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = days.withColumns({name: F.sum(name).over(so_far) for name in ("came", "went")})
 
-    def since_previous(name: str):
+    def since_previous(name: str) -> Column:
         return F.col(name) - F.lag(name).over(by_date())
 
     unexplained = F.col("stock_change") - F.col("received") + F.col("sold")

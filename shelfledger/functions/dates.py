@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfledger.functions.literals import array_literal
+
 # How dates are written in the sheets, logs and exports, and the month names used there.
 TYPED_DATE_FORMAT = "yyyy-MMM-dd"
 ISO_DATE_FORMAT = "yyyy-MM-dd"
@@ -13,9 +15,8 @@ MONTHS = (
 # The hour at which the nightly snapshot is taken and the business day ends.
 SNAPSHOT_HOUR = 23
 
-_SHORT_MONTHS = ",".join(name[:3] for name in MONTHS)
 _MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in MONTHS)
-_TYPED_DATE = rf"^[ \t]*((?!0+-)[0-9]{{1,4}}-(?i:{_MONTH})-0*[0-9]{{1,2}})(?![0-9])"
+_TYPED_DATE = rf"^[ \t]*(?!0+-)([0-9]{{1,4}})(-(?i:{_MONTH}))-0*([0-9]{{1,2}})(?![0-9])"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -25,14 +26,20 @@ def parse_date(text: Column | str) -> Column:
     text after the day is ignored: ``2024-jan-5`` and ``2024-January-05 (late)`` are the same day.
     The result is the same under every ANSI and time-parser setting.
     """
-    found = F.regexp_extract(text, _TYPED_DATE, 1)
-    # Text without a date gets zeros and a null month: a failing cast would cost an exception.
-    year = F.concat(F.lit("0"), F.substring_index(found, "-", 1)).cast("int")
-    day = F.concat(F.lit("0"), F.substring_index(found, "-", -1)).cast("int")
-    month_name = F.lower(F.substring(F.substring_index(found, "-", -2), 1, 3))
-    month = F.when(found != "", F.find_in_set(month_name, F.lit(_SHORT_MONTHS)))
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
+    # Nearly all dates have their parts in the usual places, and never reach the slower pattern.
+    is_usual = (F.octet_length(text) == len(TYPED_DATE_FORMAT)) & ~F.startswith(text, F.lit("0"))
+    by_place = _date_of(F.substring(text, 1, 4), F.substring(text, 5, 5), F.substring(text, 10, 2))
+    year, month, day = (F.regexp_extract(text, _TYPED_DATE, group) for group in (1, 2, 3))
+    by_pattern = _date_of(F.lpad(year, 4, "0"), F.rpad(F.substring(month, 1, 4), 5, "-"), day)
+    return F.coalesce(F.when(is_usual, by_place), by_pattern)
+
+
+def _date_of(year: Column, dashed_month: Column, day: Column) -> Column:
+    """The date named by texts such as ``2024``, ``-Jan-`` and ``05``, or null."""
+    names = F.lit(",".join(f"-{name[:3]}-" for name in MONTHS))
+    numbers = array_literal([None, *(f"-{number}-" for number in range(1, 13))], "string")
+    month = F.get(numbers, F.find_in_set(F.lower(dashed_month), names))
+    return F.concat(year, month, day).try_cast("date")
 
 
 def reformat_date(

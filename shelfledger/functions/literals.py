@@ -2,12 +2,18 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def date_literal(day: date) -> Column:
+    """A constant date that, unlike ``lit``, is also right for mistyped years before 1583."""
+    return F.expr(f"DATE '{day}'")
+
+
 def array_literal(values: Iterable, element_type: str) -> Column:
     """A typed constant array.
 

@@ -53,6 +53,15 @@ def greatest_where(parsed: DataFrame, condition: Column, keys: Sequence[str] = K
     return parsed.groupBy(*keys).agg(greatest).where(F.col("OnHand").isNotNull())
 
 
+def typed_readings(raw: DataFrame) -> DataFrame:
+    """The key and ``OnHand`` of each complete row, with a null ``OnHand`` if it is no reading.
+
+    This is for callers that go on to aggregate by key, together with other rows.
+    """
+    reading = F.when(is_reading(), F.col("OnHand")).alias("OnHand")
+    return parse_complete_rows(raw).select(*KEY, reading)
+
+
 def daily_readings(raw: DataFrame) -> DataFrame:
     """One unrepaired reading per item, warehouse and day: the greatest figure typed for it."""
     return greatest_where(parse_complete_rows(raw), is_reading())

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins for sides of very unequal size, and for keys that hold a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,22 @@ from shelfledger.schema import SERIES
 # The rows of one key are spread over up to this many tasks.
 SALTS = 256
 
+# The keys of a batch are sent to every executor only if it has at most this many rows.
+MAX_BROADCAST_ROWS = 50_000
+
+
+def narrow_to_batch(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
+) -> DataFrame:
+    """At least those rows of ``stored`` whose key occurs in ``batch``, without a shuffle.
+
+    A small batch filters the scan, so that a large table is not shuffled on its account. Beside a
+    large one, all rows are passed on.
+    """
+    if batch_rows > MAX_BROADCAST_ROWS:
+        return stored
+    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
 
 def _salted(frame: DataFrame, row_id: str, salts: int) -> DataFrame:
     """Add a salt that follows from ``row_id``, so that a retried task sends rows the same way."""

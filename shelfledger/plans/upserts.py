@@ -1,56 +1,60 @@
 """Jobs that bring a stored table up to date by writing only what has changed."""
 
 import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.balances import CHANGE_ORDER, latest_changes
+from shelfledger.operators.balances import CHANGE_ORDER
 from shelfledger.operators.batches import split_by_time
-from shelfledger.operators.cleaning import daily_readings
-from shelfledger.operators.series import daily_points, latest_points
-from shelfledger.schema import DEFAULTS, HISTORY_SCHEMA, KEY, SERIES
+from shelfledger.operators.cleaning import typed_readings
+from shelfledger.operators.dedup import keep_one_per_key, union_all
+from shelfledger.operators.joins import narrow_to_batch
+from shelfledger.operators.series import latest_points, usable_records
+from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_HISTORY, STOCK_LOGS
-from shelfledger.workspace import cached, output_folder
+from shelfledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The upserted history, partitioned by year. ``outcome`` says how each row was last written."""
-    schema = f"{HISTORY_SCHEMA}, outcome string, Year int"
-    return KeyedTable(spark, f"{folder}/upserted_history", schema, KEY, partition_by=["Year"])
+    """The upserted figures, partitioned by year. An ``updated`` one replaced a smaller figure."""
+    schema = (
+        "ItemCode string, WhsCode string, RecordDate date, OnHand double, updated boolean, Year int"
+    )
+    return KeyedTable(spark, f"{folder}/upserted_history", schema, KEY, partition_by="Year")
 
 
 def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
     """Insert readings with new keys, and let the others replace smaller stored figures.
 
-    ``readings`` has one dated row per key. Only the stored days that it spans are read. Applying
-    the same readings again changes nothing. Returns the version written.
+    Of several readings for a key the greatest counts, and null figures are ignored. Only the
+    stored days that have a reading are read. Applying the same readings again changes nothing.
+    Returns the version written.
     """
+    stored = table.read_versions()
+    if table.version() is not None:
+        per_day = dict(readings.groupBy("RecordDate").count().collect())
+        stored = stored.where(_on_days([day for day in per_day if day is not None]))
+        stored = narrow_to_batch(stored, readings, KEY, sum(per_day.values()))
+    sides = [readings.select(*KEY, "OnHand"), stored.selectExpr(*KEY, "OnHand AS stored")]
+    changes = (
+        union_all(sides, allow_missing=True)
+        .groupBy(KEY)
+        .agg(F.max("OnHand").alias("OnHand"), F.max("stored").alias("stored"))
+        .where("OnHand > stored OR (OnHand IS NOT NULL AND stored IS NULL)")
+        .selectExpr("*", "stored IS NOT NULL AS updated", "year(RecordDate) AS Year")
+    )
+    return table.commit(changes)
 
-    def commit(rows: DataFrame) -> int:
-        defaults = {name: F.lit(value) for name, value in DEFAULTS.items()}
-        return table.commit(rows.withColumns({**defaults, "Year": F.year("RecordDate")}))
 
-    if table.version() is None:
-        return commit(readings.withColumn("outcome", F.lit("inserted")))
-    with cached(readings):
-        first, last = readings.agg(F.min("RecordDate"), F.max("RecordDate")).first()
-        if first is None:
-            return commit(readings.withColumn("outcome", F.lit("inserted")))
-        stored = (
-            table.read()
-            .where(F.col("Year").between(first.year, last.year))
-            .where(F.col("RecordDate").between(first, last))
-            .select(*KEY, F.col("OnHand").alias("stored"))
-        )
-        outcome = F.when(F.col("stored").isNull(), "inserted").when(
-            F.col("OnHand") > F.col("stored"), "updated"
-        )
-        compared = readings.join(stored, KEY, "left").withColumn("outcome", outcome)
-        return commit(compared.where(F.col("outcome").isNotNull()))
+def _on_days(days: list[date]) -> Column:
+    """A filter that lets the scan skip other years' partitions and other days' row groups."""
+    dates = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    return F.col("Year").isin({day.year for day in days}) & F.expr(f"RecordDate IN ({dates})")
 
 
 def upsert_log_readings(
@@ -63,12 +67,16 @@ def upsert_log_readings(
     """
     table = history_table(spark, output_folder(spark, output_dir))
     if table.version() is None:
-        upsert_greatest(table, daily_points(STOCK_HISTORY.read(spark, data_dir)))
-    version = upsert_greatest(table, daily_readings(STOCK_LOGS.read(spark, data_dir)))
-
-    counts = dict(table.written_in(version).groupBy("outcome").count().collect())
-    log.info("inserted %d rows, updated %d", counts.get("inserted", 0), counts.get("updated", 0))
-    outcome = F.when(F.col("version") == version, F.col("outcome")).otherwise("kept")
+        upsert_greatest(table, usable_records(STOCK_HISTORY.read(spark, data_dir)))
+    version = upsert_greatest(table, typed_readings(STOCK_LOGS.read(spark, data_dir)))
+
+    counts = table.written_in(version).selectExpr("count_if(NOT updated)", "count_if(updated)")
+    log.info("inserted %d rows, updated %d", *counts.first())
+    outcome = (
+        F.when(F.col("version") != version, "kept")
+        .when(F.col("updated"), "updated")
+        .otherwise("inserted")
+    )
     return table.read(with_version=True).select(*KEY, "OnHand", outcome.alias("outcome"))
 
 
@@ -89,11 +97,12 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> int:
 
     Batches may therefore come in any order, or twice. Returns the version written.
     """
-    newest = latest_changes(changes.select(*SERIES, *CHANGE_ORDER, "OnHand", "removed"))
-    stored = table.read().select(*SERIES, F.struct(*CHANGE_ORDER).alias("stored"))
-    is_newer = F.col("stored").isNull() | (F.struct(*CHANGE_ORDER) > F.col("stored"))
-    winners = newest.join(stored, SERIES, "left").where(is_newer)
-    return table.commit(winners.withColumn("RecordDate", F.col("changed_at").cast("date")))
+    day = F.col("changed_at").cast("date")
+    arrived = changes.withColumn("RecordDate", day).select(table.columns)
+    both = union_all([arrived, table.read_versions().drop("deleted")], allow_missing=True)
+    # Only stored rows have a version, so a change that is sent again loses to itself.
+    winners = keep_one_per_key(both, SERIES, [*CHANGE_ORDER, "version"])
+    return table.commit(winners.where("version IS NULL"))
 
 
 def apply_balance_changes(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.functions.literals import constant_rows
-from shelfledger.operators.dedup import keep_one_per_key
 from shelfledger.sources.folders import is_finished, list_names
 from shelfledger.sources.parquet import write_parquet
 
@@ -19,18 +18,25 @@ class KeyedTable:
 
     Overwriting Parquet in place loses rows if the job stops between deleting and writing. Here
     every commit goes to a new folder, which counts only once it is complete, and for each key the
-    newest version wins. A commit holds just the changed rows, except that every
-    ``full_every``-th one holds the whole table, so that readers never go back further than that.
+    newest version wins.
 
-    ``partition_by`` columns must follow from the key. A table has one writer at a time.
+    A commit holds just the changed rows. Every ``compact_every``-th folder is a compaction: it
+    holds the whole of each partition that has changed since the one before. A partition that has
+    come to rest therefore lies in one folder, is read without a shuffle and is not written again.
+
+    The ``partition_by`` column must follow from the key. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
-    full_every: int = 50
+    partition_by: str | None = None
+    compact_every: int = 50
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
 
     @property
     def columns(self) -> list[str]:
@@ -38,31 +44,33 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last complete commit; None before the first."""
-        newest_first = sorted(self._versions_on_disk(), reverse=True)
+        newest_first = reversed(self._commits_on_disk())
         return next((n for n in newest_first if is_finished(self.spark, self._folder(n))), None)
 
     def read(self, with_version: bool = False) -> DataFrame:
         """The current rows, optionally with the ``version`` that last wrote each.
 
-        The result is not affected by later commits. Filters and semi-joins on key or partition
-        columns are applied before the versions are compared.
+        The result is not affected by later commits. Filters on key or partition columns are
+        applied before the versions are compared.
         """
+        settled, changed = [], []
+        for folders in self._live_folders().values():
+            (settled if len(folders) == 1 else changed).extend(folders)
+        rows = self._scan(settled).unionByName(self._newest(self._scan(changed)))
         columns = [*self.columns, "version"] if with_version else self.columns
-        latest = self.version()
-        if latest is None:
-            nothing = constant_rows(self.spark, [], f"{self.schema}, version int")
-            return nothing.select(columns).limit(0)
-        live = range(self._last_full(latest), latest + 1)
-        rows = self._scan(live)
-        if len(live) > 1:
-            identity = list(dict.fromkeys([*self.keys, *self.partition_by]))
-            rows = keep_one_per_key(rows, identity, "version")
-        return rows.where(~F.col("deleted")).select(columns)
+        return rows.where("NOT deleted").select(columns)
+
+    def read_versions(self) -> DataFrame:
+        """Current and not yet compacted older rows, each with its ``version`` and ``deleted``.
+
+        This spares a shuffle where the caller groups by key anyway.
+        """
+        return self._scan([f for folders in self._live_folders().values() for f in folders])
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one commit inserted or replaced."""
-        rows = self._scan(range(version, version + 1))
-        return rows.where((F.col("version") == version) & ~F.col("deleted")).select(self.columns)
+        rows = self._scan(list(self._partitions_of(version).values()))
+        return rows.where(f"version = {version} AND NOT deleted").select(self.columns)
 
     def commit(self, changes: DataFrame) -> int:
         """Insert or replace rows, at most one per key, all at once; return the new version.
@@ -71,32 +79,67 @@ class KeyedTable:
         """
         latest = self.version()
         version = 0 if latest is None else latest + 1
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        rows = changes.select(*self.columns, deleted.alias("deleted"))
-        rows = rows.withColumn("version", F.lit(version))
-        if latest is not None and version == self._last_full(version):
-            current = self.read(with_version=True).withColumn("deleted", F.lit(False))
-            newest = keep_one_per_key(rows.unionByName(current), self.keys, "version")
-            rows = newest.where(~F.col("deleted"))
-        write_parquet(rows, self._folder(version), partition_by=self.partition_by)
+        if version and version % self.compact_every == 0:
+            self._compact(version)
+            version += 1
+        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
+        self._write(changes.selectExpr(*self.columns, deleted, f"{version} AS version"), version)
         return version
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs; the owner may archive or expire them."""
-        needed_from = self._last_full(self.version() or 0)
-        return [self._folder(n) for n in sorted(self._versions_on_disk()) if n < needed_from]
-
-    def _scan(self, versions: range) -> DataFrame:
-        schema = f"{self.schema}, deleted boolean, version int, commit int"
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[self._folder(n) for n in versions]).drop("commit")
-
-    def _versions_on_disk(self) -> list[int]:
+        latest = self.version() or 0
+        live = {folder for folders in self._live_folders().values() for folder in folders}
+        older = (self._partitions_of(n) for n in self._commits_on_disk() if n < latest)
+        return [folder for found in older for folder in found.values() if folder not in live]
+
+    def _compact(self, version: int) -> None:
+        since_last = range(version - self.compact_every + 1, version)
+        changed = {name for earlier in since_last for name in self._partitions_of(earlier)}
+        live = self._live_folders()
+        rows = self._newest(self._scan([folder for name in changed for folder in live[name]]))
+        # A partition left without rows would get no folder, and its older one would count again.
+        self._write(rows if self.partition_by else rows.where("NOT deleted"), version)
+
+    def _live_folders(self) -> dict[str, list[str]]:
+        """By partition: its last compacted folder, followed by those with later changes."""
+        latest, live = self.version(), {}
+        for version in self._commits_on_disk():
+            if latest is None or version > latest:
+                break
+            if version % self.compact_every == 0:
+                live |= {name: [folder] for name, folder in self._partitions_of(version).items()}
+            elif version // self.compact_every == latest // self.compact_every:
+                for name, folder in self._partitions_of(version).items():
+                    live.setdefault(name, []).append(folder)
+        return live
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        identity = [name for name in rows.columns if name in (*self.keys, self.partition_by)]
+        others = [name for name in rows.columns if name not in identity]
+        return rows.groupBy(identity).agg(*[F.max_by(n, "version").alias(n) for n in others])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, deleted boolean, version int"
+        if not folders:
+            return constant_rows(self.spark, [], schema).limit(0)
+        reader = self.spark.read.schema(f"{schema}, commit int").option("basePath", self.path)
+        return reader.parquet(*folders).drop("commit")
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        partition_by = [self.partition_by] if self.partition_by else []
+        write_parquet(rows, self._folder(version), partition_by=partition_by)
+
+    def _partitions_of(self, version: int) -> dict[str, str]:
+        folder = self._folder(version)
+        if not self.partition_by:
+            return {"": folder}
+        names = list_names(self.spark, folder)
+        return {n: f"{folder}/{n}" for n in names if n.startswith(f"{self.partition_by}=")}
+
+    def _commits_on_disk(self) -> list[int]:
         names = (name.partition("=") for name in list_names(self.spark, self.path))
-        return [int(number) for label, _, number in names if label == "commit"]
-
-    def _last_full(self, version: int) -> int:
-        return version - version % self.full_every
+        return sorted(int(number) for label, _, number in names if label == "commit")
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/commit={version}"

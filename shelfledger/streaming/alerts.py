@@ -51,7 +51,7 @@ def start_alerting(changes: DataFrame, folder: str, interval: str | None = None)
         "ItemCode string, WhsCode string, changed_at timestamp_ntz, change_id bigint,"
         " shortfall double, day date, month_start date",
         keys=["change_id", "day"],
-        partition_by=["month_start"],
+        partition_by="month_start",
     )
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
@@ -64,8 +64,8 @@ def start_alerting(changes: DataFrame, folder: str, interval: str | None = None)
         ended_before = F.coalesce(F.col("closed_at").cast("date") < since, F.lit(False))
         in_doubt = alerts.read().where(~ended_before)
         openers = in_doubt.where(F.col("opened_at").cast("date") < since)
-        events = [journal.read().where(recent), openers.withColumnRenamed("opened_at", "changed_at")]
-        revised = find_alerts(union_all(part.select(_EVENT) for part in events))
+        parts = [journal.read().where(recent), openers.withColumnRenamed("opened_at", "changed_at")]
+        revised = find_alerts(union_all(part.select(_EVENT) for part in parts))
         alerts.commit(differences(in_doubt, revised, alerts.keys))
 
     return for_each_batch(changes, revise, f"{folder}/checkpoints/alerting", interval)

@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, STANDARD_RULE, JumpRule
-from shelfledger.operators.cleaning import daily_readings, is_reading, parse_texts
-from shelfledger.operators.dedup import keep_one_per_key, union_all
+from shelfledger.functions.literals import date_literal
+from shelfledger.operators.cleaning import as_history, is_reading, parse_texts, typed_readings
+from shelfledger.operators.dedup import union_all
+from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.operators.series import by_date
 from shelfledger.plans.upserts import history_table, upsert_greatest
-from shelfledger.schema import HISTORY_COLUMNS, KEY, SERIES
+from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.tables import STOCK_LOGS
 from shelfledger.streaming.feeds import for_each_batch, replay
-from shelfledger.workspace import cached, output_folder
+from shelfledger.workspace import output_folder
 
-CLEAN_FOLDER = "clean_logs"
-LEFT_OUT_FOLDER = "left_out_logs"
+SORTED_LOGS_TABLE = "sorted_logs"
 CLEAN_SCHEMA = "log_id bigint, ItemCode string, WhsCode string, RecordDate date, OnHand double"
 
+# Typed years have four digits at most, so this one comes after every reading.
+_END_YEAR = 10_000
+
 
 def stream_clean_logs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -32,24 +36,34 @@ def stream_clean_logs(
     """Clean and type log rows as they arrive, passing each entry on exactly once."""
     folder = output_folder(spark, output_dir)
     start_cleaning(replay(spark, STOCK_LOGS, data_dir, folder), folder).awaitTermination()
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{folder}/{CLEAN_FOLDER}").drop("batch")
+    return read_clean_logs(spark, folder)
+
+
+def read_clean_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The usable entries that `start_cleaning` has stored so far."""
+    stored = spark.read.schema(f"{CLEAN_SCHEMA}, batch bigint, verdict string")
+    entries = stored.parquet(f"{folder}/{SORTED_LOGS_TABLE}")
+    return entries.where("verdict = 'clean'").drop("batch", "verdict")
 
 
 def start_cleaning(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Add usable entries, typed, to one folder and the others, as they came, to another.
+    """Add usable entries to the folder ``verdict=clean`` and the others to ``verdict=left_out``.
 
-    Every ``log_id`` is remembered for good, since a row may be sent again at any time. Each batch
-    has its own subfolder, which a repeat of that batch replaces.
+    Those left out keep the row ``as_sent``. Every ``log_id`` is remembered for good, since a row
+    may be sent again at any time. Each batch has its own pair of folders, which a repeat of that
+    batch replaces.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_texts(batch.withColumn("as_sent", F.struct("*")))
-        left_out = F.when(~is_reading(), F.col("as_sent")).alias("left_out")
-        with cached(parsed.select("log_id", *KEY, "OnHand", left_out)) as entries:
-            clean = entries.where("left_out IS NULL").drop("left_out")
-            write_parquet(clean, f"{folder}/{CLEAN_FOLDER}/batch={batch_id}")
-            others = entries.where("left_out IS NOT NULL").select("left_out.*")
-            write_parquet(others, f"{folder}/{LEFT_OUT_FOLDER}/batch={batch_id}")
+        entries = parse_texts(batch.withColumn("as_sent", F.struct("*"))).select(
+            "log_id",
+            *KEY,
+            "OnHand",
+            F.when(~is_reading(), F.col("as_sent")).alias("as_sent"),
+            F.when(is_reading(), "clean").otherwise("left_out").alias("verdict"),
+        )
+        path = f"{folder}/{SORTED_LOGS_TABLE}/batch={batch_id}"
+        write_parquet(entries, path, partition_by=["verdict"])
 
     first_sightings = logs.dropDuplicates(["log_id"])
     return for_each_batch(first_sightings, store, f"{folder}/checkpoints/cleaning", interval)
@@ -58,10 +72,10 @@ def start_cleaning(logs: DataFrame, folder: str, interval: str | None = None) ->
 def stream_upsert_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the history current by upserting arriving readings; the greatest figure of a day wins."""
+    """Keep the history current by upserting arriving readings; a day's greatest figure wins."""
     folder = output_folder(spark, output_dir)
     start_upserting(replay(spark, STOCK_LOGS, data_dir, folder), folder).awaitTermination()
-    return history_table(spark, folder).read().select(HISTORY_COLUMNS)
+    return as_history(history_table(spark, folder).read())
 
 
 def start_upserting(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -69,7 +83,7 @@ def start_upserting(logs: DataFrame, folder: str, interval: str | None = None) -
     table = history_table(logs.sparkSession, folder)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_greatest(table, daily_readings(batch))
+        upsert_greatest(table, typed_readings(batch))
 
     return for_each_batch(logs, upsert, f"{folder}/checkpoints/upserting", interval)
 
@@ -85,16 +99,26 @@ def stream_repair(
     folder = output_folder(spark, output_dir)
     logs = replay(spark, STOCK_LOGS, data_dir, folder)
     start_repairing(logs, folder, JumpRule(abs_jump, rel_jump)).awaitTermination()
-    return repaired_table(spark, folder).read().select(*KEY, "raw_value", "OnHand")
+    return read_repaired(spark, folder)
 
 
 def repaired_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Every reading with its repaired figure and the raw figure that it was compared with."""
+    """Every reading with its repaired figure and the raw figure that it was compared with.
+
+    Each series also has an *end row*, dated after all readings and without a figure of its own.
+    Its ``prev_value`` is the series' last reading.
+    """
     schema = (
         "ItemCode string, WhsCode string, RecordDate date,"
         " raw_value double, prev_value double, OnHand double, Year int"
     )
-    return KeyedTable(spark, f"{folder}/repaired_readings", schema, KEY, partition_by=["Year"])
+    return KeyedTable(spark, f"{folder}/repaired_readings", schema, KEY, partition_by="Year")
+
+
+def read_repaired(spark: SparkSession, folder: str) -> DataFrame:
+    """The readings that `start_repairing` has stored so far, raw and repaired."""
+    readings = repaired_table(spark, folder).read().where(F.col("Year") < _END_YEAR)
+    return readings.select(*KEY, "raw_value", "OnHand")
 
 
 def start_repairing(
@@ -102,60 +126,49 @@ def start_repairing(
 ) -> StreamingQuery:
     """Maintain the repaired table, reading back no further than each batch's oldest reading.
 
-    The figure before that may be any age. A stored row of a later day knows it; where there is
-    none, it is the series' last reading, which a second table keeps at one row per series.
+    The figure before that may be of any age, but the next stored row, if only the end row, has it.
     """
-    spark = logs.sparkSession
-    repaired = repaired_table(spark, folder)
-    last_readings = KeyedTable(
-        spark,
-        f"{folder}/last_readings",
-        "ItemCode string, WhsCode string, RecordDate date, OnHand double",
-        SERIES,
-    )
+    table = repaired_table(logs.sparkSession, folder)
 
     def restate(batch: DataFrame, _batch_id: int) -> None:
-        with cached(daily_readings(batch)) as readings:
-            since = readings.agg(F.min("RecordDate")).first()[0]
-            if since is None:
-                return
-            recent = (F.col("Year") >= since.year) & (F.col("RecordDate") >= since)
-            touched = readings.select(SERIES).distinct()
-            stored = repaired.read().where(recent).join(touched, SERIES, "left_semi")
-            known = last_readings.read().join(touched, SERIES, "left_semi")
-            earlier = known.where(F.col("RecordDate") < since)
-            repaired.commit(restated_rows(readings, stored, earlier, rule))
-            newest = keep_one_per_key(known.unionByName(readings), SERIES, ["RecordDate", "OnHand"])
-            last_readings.commit(newest)
+        readings = typed_readings(batch)
+        since, rows = readings.agg(F.min("RecordDate"), F.count("*")).first()
+        if since is None:
+            return
+        recent = (F.col("Year") >= since.year) & (F.col("RecordDate") >= date_literal(since))
+        stored = narrow_to_batch(table.read_versions().where(recent), readings, SERIES, rows)
+        table.commit(restated_rows(readings, stored, rule))
 
     return for_each_batch(logs, restate, f"{folder}/checkpoints/repairing", interval)
 
 
-def restated_rows(
-    readings: DataFrame, stored: DataFrame, earlier: DataFrame, rule: JumpRule
-) -> DataFrame:
+def restated_rows(readings: DataFrame, stored: DataFrame, rule: JumpRule) -> DataFrame:
     """The rows of the repaired table that ``readings`` add or change.
 
-    ``stored`` holds that table's rows from some day on, no later than the oldest reading, and
-    ``earlier`` the last reading of each series that has no row from that day on.
+    ``stored`` holds the versions of its rows from some day on, no later than the oldest reading.
     """
-    parts = [
-        readings.select(*KEY, F.col("OnHand").alias("arrived")),
-        stored.selectExpr(*KEY, "raw_value AS stored_raw", "prev_value AS stored_prev"),
-        earlier.select(*KEY, F.col("OnHand").alias("anchor")),
+    with_end_row = f"stack(2, RecordDate, OnHand, make_date({_END_YEAR}, 1, 1), NULL)"
+    sides = [
+        readings.selectExpr(*SERIES, f"{with_end_row} AS (RecordDate, arrived)"),
+        stored.select(*KEY, "raw_value", "prev_value", "version"),
     ]
-    figures = ("arrived", "stored_raw", "stored_prev", "anchor")
     days = (
-        union_all(parts, allow_missing=True)
+        union_all(sides, allow_missing=True)
         .groupBy(KEY)
-        .agg(*[F.max(name).alias(name) for name in figures])
-        .withColumn("raw_value", F.greatest("arrived", "stored_raw", "anchor"))
+        .agg(
+            F.max(F.greatest("arrived", "raw_value")).alias("raw_value"),
+            F.max("raw_value").alias("stored_raw"),
+            F.max_by("prev_value", "version").alias("stored_prev"),
+            F.max("version").isNotNull().alias("is_stored"),
+        )
+        .withColumn("Year", F.year("RecordDate"))
+        .where(f"raw_value IS NOT NULL OR Year = {_END_YEAR}")
     )
-    stored_on = F.when(F.col("stored_raw").isNotNull(), F.col("RecordDate"))
-    before_all = F.min_by("stored_prev", stored_on).over(Window.partitionBy(SERIES))
+    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stored_on = F.when(F.col("is_stored"), F.col("RecordDate"))
+    before_all = F.min_by("stored_prev", stored_on).over(whole_series)
     return (
         days.withColumn("prev_value", F.coalesce(F.lag("raw_value").over(by_date()), before_all))
-        .where("anchor IS NULL AND NOT (raw_value <=> stored_raw AND prev_value <=> stored_prev)")
+        .where("NOT (raw_value <=> stored_raw AND prev_value <=> stored_prev)")
         .withColumn("OnHand", rule.repair(F.col("raw_value"), F.col("prev_value")))
-        .withColumn("Year", F.year("RecordDate"))
     )

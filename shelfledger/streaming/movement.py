@@ -1,7 +1,5 @@
 """Flag hand-typed counts that were logged while the stock was moving."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfledger.functions.dates import month_start, time_slot
 from shelfledger.functions.text import without_spaces
 from shelfledger.operators.dedup import union_all
+from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS
@@ -55,22 +54,22 @@ def start_flagging(
         "ItemCode string, WhsCode string, at timestamp_ntz, log_id bigint, change_id bigint,"
         " day date, month_start date",
         keys=[*SERIES, "at", "log_id", "change_id", "day"],
-        partition_by=["month_start"],
+        partition_by="month_start",
     )
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
         dated = batch.distinct().withColumn("day", F.col("at").cast("date"))
-        arrived = journal.written_in(journal.commit(dated.select("*", month_start("day"))))
-        first, last = arrived.agg(F.min("day"), F.max("day")).first()
-        if first is None:
+        version = journal.commit(dated.select("*", month_start("day")))
+        arrived = journal.written_in(version)
+        first, last, rows = arrived.selectExpr("min(day) - 1", "max(day) + 1", "count(*)").first()
+        if not rows:
             return
-        first, last = first - timedelta(days=1), last + timedelta(days=1)
-        nearby = journal.read().where(
+        nearby = journal.read_versions().where(
             F.col("month_start").between(first.replace(day=1), last)
             & F.col("day").between(first, last)
         )
-        touched = _in_slots(arrived).select(*SERIES, "slot").distinct()
-        flagged.commit(_flag(_in_slots(nearby).join(touched, [*SERIES, "slot"], "left_semi")))
+        events = narrow_to_batch(nearby, arrived, SERIES, rows)
+        flagged.commit(_flag(events.withColumn("is_new", F.col("version") == version)))
 
     checkpoint = f"{folder}/checkpoints/flagging"
     return for_each_batch(_timeline(logs, changes), revise, checkpoint, interval)
@@ -78,7 +77,7 @@ def start_flagging(
 
 def counts_during_movement(logs: DataFrame, changes: DataFrame) -> DataFrame:
     """The same flags for two complete tables."""
-    return _flag(_in_slots(_timeline(logs, changes).distinct()))
+    return _flag(_timeline(logs, changes).distinct().withColumn("is_new", F.lit(True)))
 
 
 def _timeline(logs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -96,20 +95,22 @@ def _in_slots(events: DataFrame) -> DataFrame:
     return events.withColumn("slot", F.explode(F.sequence(slot, slot + reach)))
 
 
-def _flag(slotted: DataFrame) -> DataFrame:
-    """Give each count the last change before it in its slot, and keep it if that is recent.
+def _flag(events: DataFrame) -> DataFrame:
+    """Each count with the last change before it, if that is recent and one of the two ``is_new``.
 
     Slots split a busy series over many tasks, and no count is paired with more than one change.
     """
-    changes_first = Window.partitionBy(*SERIES, "slot").orderBy("at", "log_id", "change_id")
+    in_slot = Window.partitionBy(*SERIES, "slot")
+    changes_first = in_slot.orderBy("at", "log_id", "change_id", "is_new")
     so_far = changes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    changed_at = F.when(F.col("change_id").isNotNull(), F.col("at"))
-    matched = slotted.select(
-        "log_id",
-        *SERIES,
-        F.col("at").alias("logged_at"),
-        F.last("change_id", ignorenulls=True).over(so_far).alias("change_id"),
-        F.last(changed_at, ignorenulls=True).over(so_far).alias("changed_at"),
+    change = F.when(F.col("change_id").isNotNull(), F.struct("change_id", "at", "is_new"))
+    return (
+        _in_slots(events)
+        .withColumn("change", F.last(change, ignorenulls=True).over(so_far))
+        .withColumn("is_repeated", F.lead("log_id").over(changes_first).eqNullSafe(F.col("log_id")))
+        .where("log_id IS NOT NULL AND NOT is_repeated AND (is_new OR change.is_new)")
+        .where(f"at <= change.at + INTERVAL {SETTLING_MINUTES} MINUTES")
+        .selectExpr(
+            "log_id", *SERIES, "at AS logged_at", "change.change_id", "change.at AS changed_at"
+        )
     )
-    settled_at = F.col("changed_at") + F.expr(f"INTERVAL {SETTLING_MINUTES} MINUTES")
-    return matched.where(F.col("log_id").isNotNull() & (F.col("logged_at") <= settled_at))

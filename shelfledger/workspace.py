@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +37,3 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` for the length of a block; what a lost executor held is computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
