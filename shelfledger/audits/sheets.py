@@ -1,16 +1,21 @@
 """Audits that show what curating the yearly sheets understands, assumes and loses."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import parse_date
-from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, JumpRule
+from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, STANDARD_RULE, TIGHT_RULE, JumpRule
 from shelfledger.functions.literals import array_literal, constant_rows
 from shelfledger.functions.numbers import or_zero, total
 from shelfledger.functions.text import without_spaces
 from shelfledger.layout import Role
 from shelfledger.operators import wide
+from shelfledger.operators.cleaning import greatest_where, has_stock
+from shelfledger.operators.dedup import keep_one_per_key
 from shelfledger.operators.joins import salted_lookup
+from shelfledger.operators.repair import WRITTEN_KEY, with_figure_before
 from shelfledger.operators.series import by_series
 from shelfledger.schema import DISCONTINUED, KEY, SERIES
 from shelfledger.sources.sheets import Sheet, read_sheets
@@ -86,7 +91,7 @@ def duplicate_item_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_first_row(sheet: Sheet) -> DataFrame:
-    """Per later row of an item: how many stock cells differ from, or are only blank in, the first."""
+    """Per later row of an item: the stock cells that differ from, or are blank in, the first."""
     rows = wide.remove_spaces(wide.pack(sheet, sheet.layout.stock).where("ItemCode IS NOT NULL"))
     firsts = (
         wide.first_row_per_item(rows)
@@ -94,7 +99,7 @@ def compare_with_first_row(sheet: Sheet) -> DataFrame:
         .select("ItemCode", F.col("row_no").alias("kept_row_no"), F.col("cells").alias("kept"))
     )
 
-    def count_cells(test) -> Column:
+    def count_cells(test: Callable[[Column, Column], Column]) -> Column:
         return F.size(F.array_remove(F.zip_with("kept", "cells", test), False))
 
     return (
@@ -136,6 +141,50 @@ def compare_block_dates(sheet: Sheet) -> DataFrame:
     return date_columns.join(summary, "col_no", "left").fillna(0)
 
 
+def repaired_sheet_cells(
+    spark: SparkSession, data_dir: str, abs_jump: float = ABS_JUMP, rel_jump: float = REL_JUMP
+) -> DataFrame:
+    """Point to the row and column of every figure that curating replaces, for staff to check."""
+    rule = JumpRule(abs_jump, rel_jump)
+    return wide.each_year(read_sheets(spark, data_dir), lambda sheet: trace_repairs(sheet, rule))
+
+
+def trace_repairs(sheet: Sheet, rule: JumpRule) -> DataFrame:
+    """The cells whose ``typed_value`` jumps, with the ``replacement`` that it gets.
+
+    Where a warehouse has several cells under one date, the greatest counts, then the rightmost.
+    """
+    cells = wide.complete_cells(sheet).where(has_stock())
+    placed = cells.select(*WRITTEN_KEY, "OnHand", "col_no", "row_no")
+    figures = with_figure_before(keep_one_per_key(placed, WRITTEN_KEY, ["OnHand", "col_no"]))
+    return figures.where(rule.jumps(F.col("OnHand"), F.col("prev_value"))).selectExpr(
+        "row_no", "col_no", *KEY, "OnHand AS typed_value", "prev_value AS replacement"
+    )
+
+
+def preview_recuration(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2023,
+    abs_jump: float = TIGHT_RULE.abs_jump,
+    rel_jump: float = TIGHT_RULE.rel_jump,
+) -> DataFrame:
+    """Show which figures of a year other thresholds would change, before anything is replaced."""
+    proposed = JumpRule(abs_jump, rel_jump)
+    return compare_rules(read_sheet(spark, data_dir, year), STANDARD_RULE, proposed)
+
+
+def compare_rules(sheet: Sheet, current: JumpRule, proposed: JumpRule) -> DataFrame:
+    """The keys whose curated figure differs under two rules, both applied in the same pass."""
+    figures = greatest_where(wide.complete_cells(sheet), has_stock(), WRITTEN_KEY)
+    results = [
+        F.max(rule.repair(F.col("OnHand"), F.col("prev_value"))).alias(name)
+        for name, rule in (("current_value", current), ("proposed_value", proposed))
+    ]
+    days = with_figure_before(figures).groupBy(KEY).agg(*results)
+    return days.where("current_value <> proposed_value")
+
+
 def year_boundary_jumps(
     spark: SparkSession, data_dir: str, abs_jump: float = ABS_JUMP, rel_jump: float = REL_JUMP
 ) -> DataFrame:

@@ -37,7 +37,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
             module = importlib.import_module(found.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 is_own = function.__module__ == module.__name__ and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if is_own and parameters[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
 

@@ -47,3 +47,6 @@ class JumpRule:
 
 
 STANDARD_RULE = JumpRule()
+
+# The usual choice for redoing a year in which too many typing errors got through.
+TIGHT_RULE = JumpRule(abs_jump=200.0, rel_jump=2.0)

@@ -14,8 +14,9 @@ from enum import StrEnum
 # A header containing this word closes a block.
 DATE_MARK = "Date"
 
-# Headers that name nothing: blank, filled in by a spreadsheet tool, or a bare number.
-_MEANINGLESS_HEADER = re.compile(r"\s*|Unnamed.*|\d+(\.\d+)?", re.DOTALL)
+# Headers that name nothing: blank or filled in by a spreadsheet tool, and bare numbers.
+_EMPTY_HEADER = re.compile(r"\s*|Unnamed.*", re.DOTALL)
+_NUMERIC_HEADER = re.compile(r"\d+(\.\d+)?")
 
 
 class Role(StrEnum):
@@ -53,9 +54,12 @@ class Layout:
     columns: tuple[SheetColumn, ...]
 
     @classmethod
-    def from_headers(cls, headers: Sequence[str]) -> "Layout":
-        """Give every column its role. Columns after the last date belong to no block."""
-        roles = [_role_by_header(col_no, header) for col_no, header in enumerate(headers)]
+    def from_headers(cls, headers: Sequence[str], numeric_warehouses: bool = False) -> "Layout":
+        """Give every column its role. Columns after the last date belong to no block.
+
+        A header such as ``901`` is taken for a stray figure, unless ``numeric_warehouses``.
+        """
+        roles = [_role(col_no, header, numeric_warehouses) for col_no, header in enumerate(headers)]
         blocks = roles.count(Role.DATE)
         columns, block_no = [], 1
         for col_no, (header, role) in enumerate(zip(headers, roles)):
@@ -69,6 +73,10 @@ class Layout:
                 block_no += 1
         return cls(tuple(columns))
 
+    @property
+    def headers(self) -> list[str]:
+        return [column.header for column in self.columns]
+
     @property
     def stock(self) -> list[SheetColumn]:
         return self._having(Role.STOCK)
@@ -86,9 +94,11 @@ class Layout:
         return [column for column in self.columns if column.role in roles]
 
 
-def _role_by_header(col_no: int, header: str) -> Role:
+def _role(col_no: int, header: str, numeric_warehouses: bool) -> Role:
     if col_no == 0:
         return Role.ITEM
-    if _MEANINGLESS_HEADER.fullmatch(header):
+    if _EMPTY_HEADER.fullmatch(header):
+        return Role.DROPPED
+    if _NUMERIC_HEADER.fullmatch(header) and not numeric_warehouses:
         return Role.DROPPED
     return Role.DATE if DATE_MARK in header else Role.STOCK

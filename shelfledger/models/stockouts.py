@@ -109,7 +109,7 @@ def _periods(
 
 
 def _states(periods: DataFrame) -> DataFrame:
-    """Add the demand to expect in a period with stock, its spread, and the next period's outcome."""
+    """Add the demand expected in a period with stock, its spread and the next period's outcome."""
 
     def per_period_in_stock(name: str, periods_back: int) -> Column:
         span = by_series("period").rangeBetween(1 - periods_back, 0)

@@ -12,6 +12,9 @@ from shelfledger.operators.dedup import greatest_per_key
 from shelfledger.operators.series import by_date, by_series
 from shelfledger.schema import KEY, SERIES
 
+# Until the repair is done, each spelling of a day counts as a day of its own.
+WRITTEN_KEY = [*KEY, "date_text"]
+
 
 def curate(
     parsed: DataFrame, rule: JumpRule = STANDARD_RULE, drop_bad_dates: bool = False
@@ -27,13 +30,17 @@ def curate(
     unless ``drop_bad_dates`` leaves them out.
     """
     usable = is_reading() if drop_bad_dates else has_stock()
-    figures = greatest_where(parsed, usable, [*KEY, "date_text"])
-    in_order = by_series("RecordDate", "date_text")
-    paired = figures.withColumn("prev_value", F.lag("OnHand").over(in_order))
+    paired = with_figure_before(greatest_where(parsed, usable, WRITTEN_KEY))
     repaired = paired.withColumn("OnHand", rule.repair(F.col("OnHand"), F.col("prev_value")))
     return as_history(greatest_per_key(repaired))
 
 
+def with_figure_before(figures: DataFrame) -> DataFrame:
+    """Add to figures that have one row per `WRITTEN_KEY` the ``prev_value`` they are held to."""
+    in_order = by_series("RecordDate", "date_text")
+    return figures.withColumn("prev_value", F.lag("OnHand").over(in_order))
+
+
 def repair_from_neighbours(figures: DataFrame, rule: JumpRule = STANDARD_RULE) -> DataFrame:
     """Replace outliers and nulls in series that have one row per date.
 

@@ -145,6 +145,13 @@ def parsed_cells(sheet: Sheet) -> DataFrame:
     return tidy.withColumn("OnHand", parse_number(F.col("onhand_text")))
 
 
+def complete_cells(sheet: Sheet) -> DataFrame:
+    """The `parsed_cells` that have an item, a text and a date text."""
+    return parsed_cells(sheet).where(
+        "ItemCode IS NOT NULL AND onhand_text IS NOT NULL AND date_text IS NOT NULL"
+    )
+
+
 def require_blocks(sheet: Sheet) -> None:
     """Fail if the headers describe no block, which means the sheet has another layout."""
     if not sheet.layout.stock:
@@ -163,7 +170,4 @@ def curate_sheet(
     the item, so the far more numerous cells never cross the network.
     """
     require_blocks(sheet)
-    complete = parsed_cells(sheet).where(
-        "ItemCode IS NOT NULL AND onhand_text IS NOT NULL AND date_text IS NOT NULL"
-    )
-    return curate(complete, rule, drop_bad_dates)
+    return curate(complete_cells(sheet), rule, drop_bad_dates)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators import wide
+from shelfledger.operators.chains import final_successors
 from shelfledger.operators.cleaning import parse_complete_rows
 from shelfledger.operators.dedup import greatest_per_key, keep_one_per_key, union_all
 from shelfledger.operators.repair import curate
-from shelfledger.operators.series import usable_records
+from shelfledger.operators.series import daily_points, usable_records
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.exports import parse_exports
 from shelfledger.sources.parquet import (
@@ -21,7 +22,7 @@ from shelfledger.sources.parquet import (
     write_parquet,
 )
 from shelfledger.sources.sheets import read_sheets
-from shelfledger.sources.tables import EXPORT_LINES, STOCK_HISTORY, STOCK_LOGS
+from shelfledger.sources.tables import EXPORT_LINES, ITEM_MASTER, STOCK_HISTORY, STOCK_LOGS
 from shelfledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -105,6 +106,27 @@ def consolidate_sources(
     return write_parquet(by_year, path, partition_by=["Year"]).drop("Year")
 
 
+def history_by_current_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate the sheets' history under today's item codes, so series run on through renamings."""
+    curated = union_all(wide.curate_sheet(sheet) for sheet in read_sheets(spark, data_dir))
+    successors = final_successors(ITEM_MASTER.read(spark, data_dir))
+    return under_final_codes(daily_points(curated), successors)
+
+
+def under_final_codes(points: DataFrame, successors: DataFrame) -> DataFrame:
+    """Add up, per warehouse and day, the stock of all codes that lead to the same final one.
+
+    Codes that are unlisted or caught in a loop stay as they are. The join key cannot be hot: an
+    item has at most one point per warehouse and day.
+    """
+    renamed = successors.where(F.col("hops") > 0).select("ItemCode", "final_code")
+    return (
+        points.join(renamed, "ItemCode", "left")
+        .groupBy(F.coalesce("final_code", "ItemCode").alias("ItemCode"), "WhsCode", "RecordDate")
+        .agg(F.sum("OnHand").alias("OnHand"), F.count("final_code").alias("former_codes"))
+    )
+
+
 def in_year_folders(history: DataFrame, prefix: str = YEAR_FOLDER_PREFIX) -> DataFrame:
     """The rows whose ``folder`` a merge would take, which leaves out trial runs."""
     return history.where(F.col("folder").startswith(prefix))

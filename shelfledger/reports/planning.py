@@ -26,16 +26,22 @@ def stock_on(history: DataFrame, report_date: date) -> DataFrame:
     )
 
 
-def selling_stock(history: DataFrame, sales: DataFrame, report_date: date) -> DataFrame:
-    """``stock`` and net ``units_sold`` of the series that sold in the last `SALES_DAYS`."""
+def recent_sales(sales: DataFrame, report_date: date) -> DataFrame:
+    """The invoice lines of the `SALES_DAYS` that end with the report date."""
     first_day = report_date - timedelta(days=SALES_DAYS - 1)
-    sold = (
-        sales.where(F.col("sold_on").between(first_day, report_date))
-        .groupBy(SERIES)
-        .agg(F.sum("quantity").alias("units_sold"))
-        .where(F.col("units_sold") > 0)
-    )
-    return stock_on(history, report_date).drop("stock_date").join(sold, SERIES)
+    return sales.where(F.col("sold_on").between(first_day, report_date))
+
+
+def units_sold(sales: DataFrame, report_date: date) -> DataFrame:
+    """Recent ``units_sold``, net of returns, of the series for which that is above 0."""
+    recent = recent_sales(sales, report_date).groupBy(SERIES)
+    return recent.agg(F.sum("quantity").alias("units_sold")).where(F.col("units_sold") > 0)
+
+
+def selling_stock(history: DataFrame, sales: DataFrame, report_date: date) -> DataFrame:
+    """``stock`` and ``units_sold`` of the series that have both."""
+    stock = stock_on(history, report_date).drop("stock_date")
+    return stock.join(units_sold(sales, report_date), SERIES)
 
 
 def open_orders(purchases: DataFrame, report_date: date) -> DataFrame:
@@ -74,19 +80,28 @@ def replenishment_plan(
     return propose_orders(selling, open_orders(purchases, report_date), items, lead_days)
 
 
+def with_open_units(stock: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add to each series the ``open_units`` that ``orders`` will still bring."""
+    on_order = orders.groupBy(SERIES).agg(F.sum("quantity").alias("open_units"))
+    return stock.join(on_order, SERIES, "left").fillna({"open_units": 0})
+
+
+def packs_needed(lead_days: int, pack: Column | int = 1) -> Column:
+    """Lead-time demand less stock and open orders, rounded up to whole packs."""
+    # Kept multiplied by SALES_DAYS, so that a need of exactly so many packs is not tipped over.
+    need = lead_days * F.col("units_sold") - SALES_DAYS * (F.col("stock") + F.col("open_units"))
+    return F.ceil(need / (SALES_DAYS * pack))
+
+
 def propose_orders(
     selling: DataFrame, orders: DataFrame, items: DataFrame, lead_days: int
 ) -> DataFrame:
     """``order_units``, in whole packs, for each series whose lead-time demand is not covered."""
-    on_order = orders.groupBy(SERIES).agg(F.sum("quantity").alias("open_units"))
-    # Kept multiplied by SALES_DAYS, so that a need of exactly so many packs is not tipped over.
-    need = lead_days * F.col("units_sold") - SALES_DAYS * (F.col("stock") + F.col("open_units"))
     pack = F.greatest("pack_size", F.lit(1)).cast("bigint")
-    order_units = (F.ceil(need / (SALES_DAYS * pack)) * pack).alias("order_units")
+    order_units = (packs_needed(lead_days, pack) * pack).alias("order_units")
     return (
-        selling.join(on_order, SERIES, "left")
-        .fillna({"open_units": 0})
-        .where(need > 0)
+        with_open_units(selling, orders)
+        .where(packs_needed(lead_days) > 0)
         .join(items, "ItemCode", "left")
         .select(*SERIES, "supplier_code", "stock", "units_sold", "open_units", order_units)
     )

@@ -81,7 +81,7 @@ def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_turns(points: DataFrame, sales: DataFrame) -> DataFrame:
-    """Net units sold over mean stock, per series and year with points; negative stock counts as 0."""
+    """Net units sold over mean stock, per series and year with points; negative stock is 0."""
     held = points.groupBy(*SERIES, F.year("RecordDate").alias("Year")).agg(
         F.count("*").alias("points"), F.avg(not_below_zero("OnHand")).alias("mean_stock")
     )
@@ -109,7 +109,7 @@ def classify_by_revenue(sales: DataFrame, a_share: float, b_share: float) -> Dat
     )
     ranked = rank_all(earners, [F.desc("revenue"), F.asc("ItemCode")], amount="revenue")
 
-    # Whole cents are exact as doubles, so a share that lies on a class limit comes out as just that.
+    # Whole cents are exact as doubles, so a share on a class limit comes out as just that.
     def cents(name: str) -> Column:
         return (F.col(name) * 100).cast("double")
 

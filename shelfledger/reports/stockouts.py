@@ -12,7 +12,7 @@ from shelfledger.sources.tables import INVOICE_LINES, STOCK_HISTORY
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every period in which an item was out of stock at a warehouse, and when it came back."""
+    """List each period in which an item was out of stock at a warehouse, and when it came back."""
     return find_episodes(daily_points(STOCK_HISTORY.read(spark, data_dir)))
 
 

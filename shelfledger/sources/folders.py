@@ -34,12 +34,15 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return max((entry.getModificationTime() for entry in entries), default=None)
 
 
-def finished_at(spark: SparkSession, folder: str) -> int | None:
-    """When the last write to ``folder`` ended; None if it is absent or half written."""
-    return modified_at(spark, f"{folder}/{SUCCESS_MARKER}")
+def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
+    """Put an empty file in ``folder``. Readers skip it if its name starts with an underscore."""
+    filesystem, location = _locate(spark, f"{folder}/{marker}")
+    filesystem.createNewFile(location)
 
 
-def is_finished(spark: SparkSession, folder: str, not_before: int | None = None) -> bool:
+def is_finished(
+    spark: SparkSession, folder: str, not_before: int | None = None, marker: str = SUCCESS_MARKER
+) -> bool:
     """Whether a write to ``folder`` ran to its end, optionally no earlier than ``not_before``."""
-    finished = finished_at(spark, folder)
+    finished = modified_at(spark, f"{folder}/{marker}")
     return finished is not None and finished >= (not_before or 0)

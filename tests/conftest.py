@@ -7,12 +7,21 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.tables import arrow_table, write_tables
 
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    " -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, for which quick start-up beats peak speed.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
