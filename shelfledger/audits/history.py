@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import is_weekday, month_start, weekdays_between
+from shelfledger.functions.literals import constant_rows
 from shelfledger.functions.numbers import is_finite, total
 from shelfledger.operators.quality import column_profile
-from shelfledger.operators.series import daily_points, fill_calendar, steps
+from shelfledger.operators.series import fill_calendar, steps
 from shelfledger.plans.merge import in_year_folders
 from shelfledger.schema import KEY, SERIES
+from shelfledger.sources.points import read_points
 from shelfledger.sources.tables import STOCK_HISTORY
 
 # 2**14 registers give a standard error of about 0.8%.
@@ -35,11 +37,15 @@ def estimate_coverage(history: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *[F.hll_sketch_agg(F.xxhash64(*of), SKETCH_BITS).alias(n) for n, of in counted.items()],
     )
-    overall = folders.agg(
-        total("row_count").alias("row_count"), *[F.hll_union_agg(n).alias(n) for n in counted]
+    also_overall = folders.withColumn("folder", F.explode(F.array("folder", F.lit(None))))
+    # This row makes sure of the overall line even when there is no folder.
+    no_folder = constant_rows(history.sparkSession, [(None,)], "folder string")
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+    return (
+        also_overall.unionByName(no_folder, allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(total("row_count").alias("row_count"), *estimates)
     )
-    sketches = folders.unionByName(overall, allowMissingColumns=True)
-    return sketches.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def conflicting_keys(history: DataFrame) -> DataFrame:
 
 def missing_record_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stretches of working days on which an item's stock was not recorded."""
-    return weekday_gaps(daily_points(STOCK_HISTORY.read(spark, data_dir)))
+    return weekday_gaps(read_points(spark, data_dir))
 
 
 def weekday_gaps(points: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def weekday_gaps(points: DataFrame) -> DataFrame:
 
 def daily_coverage_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect working days on which a warehouse's capture was wholly or largely missing."""
-    return coverage_by_day(daily_points(STOCK_HISTORY.read(spark, data_dir)))
+    return coverage_by_day(read_points(spark, data_dir))
 
 
 def coverage_by_day(points: DataFrame, days_compared: int = 5) -> DataFrame:
@@ -101,7 +107,7 @@ def coverage_by_day(points: DataFrame, days_compared: int = 5) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of records from every warehouse and month."""
-    return sample_per_month(daily_points(STOCK_HISTORY.read(spark, data_dir)), size, seed)
+    return sample_per_month(read_points(spark, data_dir), size, seed)
 
 
 def sample_per_month(points: DataFrame, size: int, seed: int) -> DataFrame:

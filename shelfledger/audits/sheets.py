@@ -16,8 +16,7 @@ from shelfledger.operators.cleaning import greatest_where, has_stock
 from shelfledger.operators.dedup import keep_one_per_key
 from shelfledger.operators.joins import salted_lookup
 from shelfledger.operators.repair import WRITTEN_KEY, with_figure_before
-from shelfledger.operators.series import by_series
-from shelfledger.schema import DISCONTINUED, KEY, SERIES
+from shelfledger.schema import DISCONTINUED, KEY
 from shelfledger.sources.sheets import Sheet, read_sheet, read_sheets
 
 
@@ -185,38 +184,6 @@ def compare_rules(sheet: Sheet, current: JumpRule, proposed: JumpRule) -> DataFr
     return days.where("current_value <> proposed_value")
 
 
-def year_boundary_jumps(
-    spark: SparkSession, data_dir: str, abs_jump: float = ABS_JUMP, rel_jump: float = REL_JUMP
-) -> DataFrame:
-    """Find jumps from one sheet to the next, which repairing each year alone cannot see."""
-    rule = JumpRule(abs_jump, rel_jump)
-    curated = wide.each_year(read_sheets(spark, data_dir), lambda s: wide.curate_sheet(s, rule))
-    return jumps_between_years(curated, rule)
-
-
-def jumps_between_years(curated: DataFrame, rule: JumpRule) -> DataFrame:
-    """Series whose first dated figure of a ``Year`` jumps from their last of the year before."""
-    ends = (
-        curated.where(F.col("RecordDate").isNotNull())
-        .groupBy(*SERIES, "Year")
-        .agg(
-            F.max("RecordDate").alias("last_date"),
-            F.max_by("OnHand", "RecordDate").alias("last_value"),
-            F.min("RecordDate").alias("opening_date"),
-            F.min_by("OnHand", "RecordDate").alias("opening_value"),
-        )
-    )
-    year_before = by_series("Year").rangeBetween(-1, -1)
-    return ends.select(
-        *SERIES,
-        "Year",
-        F.max("last_date").over(year_before).alias("closing_date"),
-        F.max("last_value").over(year_before).alias("closing_value"),
-        "opening_date",
-        "opening_value",
-    ).where(rule.jumps(F.col("opening_value"), F.col("closing_value")))
-
-
 def _columns_of(sheet: Sheet) -> DataFrame:
     return constant_rows(
         sheet.rows.sparkSession,

@@ -64,8 +64,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfledger").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"shelfledger {job.__name__}").getOrCreate()
-    result = job(spark, **arguments)
+    builder = SparkSession.builder.appName(f"shelfledger {job.__name__}")
+    result = job(builder.config("spark.ui.enabled", "false").getOrCreate(), **arguments)
     if not isinstance(result, DataFrame):
         return
     if save:

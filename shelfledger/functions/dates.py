@@ -1,5 +1,8 @@
 """Date parsing and calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,6 +64,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``, in a form that lets a scan skip other days."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def week_number(day: Column | str) -> Column:
     """A running number of the Monday-to-Sunday week, which does not restart at New Year."""
     days_since_a_monday = F.unix_date(day) + 3

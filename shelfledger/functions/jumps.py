@@ -41,6 +41,10 @@ class JumpRule:
         relative = (previous != 0) & (change > self.rel_jump * F.abs(previous))
         return F.coalesce((change > self.abs_jump) | relative, F.lit(False))
 
+    def is_spike(self, value: Column, before: Column, after: Column) -> Column:
+        """Whether ``value`` jumps away and the figure ``after`` it is back near the old level."""
+        return self.jumps(value, before) & after.isNotNull() & ~self.jumps(after, before)
+
     def repair(self, value: Column, previous: Column) -> Column:
         """``previous`` where ``value`` jumps from it, otherwise ``value``."""
         return F.when(self.jumps(value, previous), previous).otherwise(value)

@@ -10,9 +10,9 @@ from shelfledger.functions.jumps import STANDARD_RULE
 from shelfledger.functions.numbers import or_zero, total
 from shelfledger.models.fitting import Cluster, fit_clusters
 from shelfledger.operators.ranking import rank_all
-from shelfledger.operators.series import daily_points, with_previous
+from shelfledger.operators.series import with_previous
 from shelfledger.schema import SERIES
-from shelfledger.sources.tables import STOCK_HISTORY
+from shelfledger.sources.points import read_points
 from shelfledger.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ MIN_NORMAL_SHARE = 0.1
 
 def series_anomaly_scores(spark: SparkSession, data_dir: str, groups: int = 6) -> DataFrame:
     """Learn without labels what normal stock series look like, and rank the unusual ones."""
-    return score_series(series_traits(daily_points(STOCK_HISTORY.read(spark, data_dir))), groups)
+    return score_series(series_traits(read_points(spark, data_dir)), groups)
 
 
 def series_traits(points: DataFrame) -> DataFrame:

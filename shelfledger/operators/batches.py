@@ -1,4 +1,6 @@
-"""Cut a table into the batches in which it arrived."""
+"""Cut a table into the batches in which it arrived, and see which days a batch touches."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +23,8 @@ def split_by_time(frame: DataFrame, column: str, batches: int) -> list[DataFrame
         parts.append(rest.where(is_earlier))
         rest = frame.where(~is_earlier)
     return [*parts, rest]
+
+
+def count_by_day(frame: DataFrame, column: str) -> dict[date | None, int]:
+    """The number of rows on each day. The calendar bounds the result, whatever the row count."""
+    return dict(frame.groupBy(column).count().collect())

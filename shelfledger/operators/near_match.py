@@ -26,50 +26,51 @@ def near_matches(codes: DataFrame, known: DataFrame, column: str) -> DataFrame:
         .agg(F.count("*").alias("codes"), F.min(column).alias("first"))
     )
     longest = known.agg(F.max(F.length(column))).scalar()
-    within_reach = codes.select(folded).where(F.length("folded") <= longest + 1).distinct()
-    found = (
-        _signatures_wanted(within_reach)
-        .join(index, ["kind", "text"])
-        .groupBy("folded")
+    return (
+        _signatures_wanted(codes.select("*", folded), longest)
+        .join(index, ["kind", "text"], "left")
+        .groupBy(codes.columns)
         .agg(
             total(F.col("codes") * F.col("weight")).alias("candidates"),
             F.min("first").alias("suggestion"),
         )
     )
-    matched = codes.select("*", folded).join(found, "folded", "left")
-    return matched.fillna({"candidates": 0}).drop("folded")
 
 
 def _signatures_of_known(known: DataFrame) -> DataFrame:
     """A known code is filed as it is, and with each character left out."""
     return _per_position(
         known,
+        F.length("folded"),
         _signature(_is_whole(), F.lit(_SAME_TEXT)),
         _signature(~_is_whole(), F.col("position")),
         _signature(_gives_new_text(), F.lit(_ONE_SHORTER)),
     )
 
 
-def _signatures_wanted(codes: DataFrame) -> DataFrame:
+def _signatures_wanted(codes: DataFrame, longest_known: Column) -> DataFrame:
     """Signatures of the codes that are equal, a character longer, altered, or a character shorter.
 
-    An equal code also answers at every position, which its weight makes up for.
+    An equal code also answers at every position, which its weight makes up for. A text too long
+    to be near any known code, such as a pasted note, is not taken apart.
     """
+    length = F.length("folded")
     return _per_position(
         codes,
-        _signature(_is_whole(), F.lit(_SAME_TEXT), weight=1 - F.length("folded")),
+        F.when(length <= longest_known + 1, length).otherwise(0),
+        _signature(_is_whole(), F.lit(_SAME_TEXT), weight=1 - length),
         _signature(_is_whole(), F.lit(_ONE_SHORTER)),
         _signature(~_is_whole(), F.col("position")),
         _signature(_gives_new_text(), F.lit(_SAME_TEXT)),
     )
 
 
-def _per_position(codes: DataFrame, *signatures: Column) -> DataFrame:
+def _per_position(codes: DataFrame, last_position: Column, *signatures: Column) -> DataFrame:
     """The signatures that apply to ``text``: the code whole (position 0) or less one character."""
     position = F.col("position")
     shortened = F.overlay("folded", F.lit(""), position, F.lit(1))
     return (
-        codes.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("folded"))))
+        codes.withColumn("position", F.explode(F.sequence(F.lit(0), last_position)))
         .withColumn("text", F.when(_is_whole(), F.col("folded")).otherwise(shortened))
         .select("*", F.inline(F.array(*signatures)))
         .where("applies")

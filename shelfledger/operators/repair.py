@@ -71,7 +71,7 @@ def remove_spikes(points: DataFrame, rule: JumpRule = STANDARD_RULE) -> DataFram
         F.lag("OnHand").over(by_date()).alias("before"),
         F.lead("OnHand").over(by_date()).alias("after"),
     )
-    is_spike = rule.jumps(raw, before) & after.isNotNull() & ~rule.jumps(after, before)
+    is_spike = rule.is_spike(raw, before, after)
     repaired = F.when(is_spike, before).otherwise(raw)
     return neighbours.select(*KEY, raw, is_spike.alias("is_spike"), repaired.alias("OnHand"))
 

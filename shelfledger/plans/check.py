@@ -11,6 +11,7 @@ from shelfledger.functions.literals import constant_rows
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.quality import coverage, schema_drift
 from shelfledger.schema import HISTORY_COLUMNS, KEY
+from shelfledger.sources.folders import literally
 from shelfledger.sources.tables import STOCK_HISTORY, STOCK_LOGS, with_standard_spelling
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ class HistoryReport:
 
 def inspect_history(spark: SparkSession, path: str) -> HistoryReport:
     """Log and return the schema, a few rows and the counts of the Parquet history at ``path``."""
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(literally(path))
     counts = coverage(with_standard_spelling(stored)).first()
     report = HistoryReport(path, stored.dtypes, stored.take(SAMPLE_SIZE), *counts)
     log.info("%s", report)

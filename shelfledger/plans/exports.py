@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import TYPED_DATE_FORMAT
-from shelfledger.operators.series import daily_points
 from shelfledger.sources import exports
 from shelfledger.sources.parquet import write_parquet
-from shelfledger.sources.tables import EXPORT_LINES, STOCK_HISTORY
+from shelfledger.sources.points import read_points
+from shelfledger.sources.tables import EXPORT_LINES
 from shelfledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 EXPORTS_TABLE = "ingested_exports"
 MALFORMED_FOLDER = "malformed_export_lines"
+IGNORED_FOLDER = "ignored_export_files"
 WIDE_SHEET_FOLDER = "wide_sheet"
 
+# The log names this many of the ignored files; the stored list has them all.
+NAMES_LOGGED = 20
+
 MAIN_WAREHOUSES = ("WH01", "WH02", "WH03", "WH04", "WH05")
 
 # Quotes are doubled, as spreadsheet programs expect, and white space in codes is kept.
@@ -46,10 +50,11 @@ def discover_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Store the typed rows of the yearly files by ``Year``, and their broken lines beside them."""
-    strays = lines.select("file_name").distinct().where(exports.file_year().isNull())
-    for stray in strays.toLocalIterator():
-        log.warning("ignored %r: not named like 2019.csv", stray.file_name)
+    """Store the typed rows by ``Year``, and beside them the broken lines and the stray files."""
+    strays = lines.select("file_name").where(exports.file_year().isNull()).distinct()
+    ignored = write_parquet(strays, f"{folder}/{IGNORED_FOLDER}")
+    if names := [row.file_name for row in ignored.take(NAMES_LOGGED)]:
+        log.warning("ignored the files listed in %s/%s, such as %s", folder, IGNORED_FOLDER, names)
     broken = exports.yearly_lines(lines, exports.MALFORMED)
     quarantined = write_parquet(broken, f"{folder}/{MALFORMED_FOLDER}")
     log.info("set %d malformed lines aside in %s", quarantined.count(), folder)
@@ -93,7 +98,7 @@ def export_wide_sheet(
 
     Warehouses stand side by side, closed by the date. Returns the rows read back from the files.
     """
-    sheet = side_by_side(daily_points(STOCK_HISTORY.read(spark, data_dir)), warehouses)
+    sheet = side_by_side(read_points(spark, data_dir), warehouses)
     dated = sheet.withColumns(
         {"date_text": F.date_format("RecordDate", TYPED_DATE_FORMAT), "Year": F.year("RecordDate")}
     ).drop("RecordDate")

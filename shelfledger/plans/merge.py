@@ -14,6 +14,7 @@ from shelfledger.operators.repair import curate
 from shelfledger.operators.series import daily_points, usable_records
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.exports import parse_exports
+from shelfledger.sources.folders import is_finished, leave_marker, origin_marker
 from shelfledger.sources.parquet import (
     MERGED_FOLDER,
     YEAR_FOLDER_PREFIX,
@@ -39,18 +40,24 @@ def merge_histories(histories: Iterable[DataFrame]) -> DataFrame:
 
 
 def merge_year_folders(
-    spark: SparkSession, folder: str, prefix: str = YEAR_FOLDER_PREFIX
+    spark: SparkSession, folder: str, prefix: str = YEAR_FOLDER_PREFIX, resume: bool = False
 ) -> DataFrame | None:
     """Merge the yearly histories in ``folder`` and replace the merged history beside them.
 
-    Returns the merged rows. If there is no yearly folder, nothing is written or returned.
+    Returns the merged rows. If there is no yearly folder, nothing is written or returned. With
+    ``resume``, a finished merge of the folders as they are now is not done again.
     """
     target = f"{folder}/{MERGED_FOLDER}"
     years = [path for path in find_year_folders(spark, folder, prefix) if path != target]
     if not years:
         log.warning("nothing to merge: no folder in %s starts with %s", folder, prefix)
         return None
+    marker = origin_marker(spark, years)
+    if resume and is_finished(spark, target, marker):
+        log.info("%s is up to date", target)
+        return read_history(spark, target)
     merged = write_parquet(merge_histories(read_history(spark, path) for path in years), target)
+    leave_marker(spark, target, marker)
     log.info("merged %d folders into %s", len(years), target)
     return merged
 

@@ -10,13 +10,7 @@ from shelfledger.plans.curate import backfill
 from shelfledger.plans.load import Settings, load_once
 from shelfledger.plans.merge import merge_year_folders
 from shelfledger.sources.database import DatabaseTable
-from shelfledger.sources.folders import is_finished, modified_at
-from shelfledger.sources.parquet import (
-    MERGED_FOLDER,
-    YEAR_FOLDER_PREFIX,
-    find_year_folders,
-    read_history,
-)
+from shelfledger.sources.parquet import MERGED_FOLDER, YEAR_FOLDER_PREFIX
 from shelfledger.sources.sheets import read_sheets
 from shelfledger.workspace import output_folder
 
@@ -39,22 +33,11 @@ def rebuild_history(
     if settings is not None:
         DatabaseTable.from_settings(settings)
     folder = output_folder(spark, output_dir)
-    merged = f"{folder}/{MERGED_FOLDER}"
-
-    curated = backfill(
-        spark,
-        read_sheets(spark, data_dir),
-        lambda year: f"{folder}/{YEAR_FOLDER_PREFIX}{year}",
-        JumpRule(abs_jump, rel_jump),
-    )
-    newest_year = max(modified_at(spark, path) or 0 for path in find_year_folders(spark, folder))
-    if curated or not is_finished(spark, merged, not_before=newest_year):
-        merge_year_folders(spark, folder)
-    else:
-        log.info("%s is up to date", merged)
-
-    inspect_history(spark, merged)
-    history = read_history(spark, merged)
+    sheets, rule = read_sheets(spark, data_dir), JumpRule(abs_jump, rel_jump)
+
+    backfill(spark, sheets, lambda year: f"{folder}/{YEAR_FOLDER_PREFIX}{year}", rule)
+    history = merge_year_folders(spark, folder, resume=True)
+    inspect_history(spark, f"{folder}/{MERGED_FOLDER}")
     if settings is not None:
         load_once(history, settings)
     return history

@@ -1,20 +1,21 @@
 """The nightly job that adds each day's closing balances to the history."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.balances import nightly_balances
 from shelfledger.sources.folders import list_names
-from shelfledger.sources.parquet import replace_partitions, write_parquet
+from shelfledger.sources.parquet import replace_partitions, scan_like, write_parquet
 from shelfledger.sources.tables import BALANCE_CHANGES
 from shelfledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_TABLE = "nightly_history"
+DEFAULT_NIGHTS = (date(2025, 2, 1), date(2025, 2, 28))
 
 
 def capture_nights(
@@ -27,41 +28,33 @@ def capture_nights(
     last_night = last_night or first_night
     if last_night < first_night:
         raise ValueError(f"the last night, {last_night}, is before the first, {first_night}")
-    balances = nightly_balances(changes, first_night, last_night)
-    repeated = {
-        night
-        for night in _stored_nights(changes.sparkSession, table)
-        if first_night <= night <= last_night
-    }
+    spark, balances = changes.sparkSession, nightly_balances(changes, first_night, last_night)
+    nights = (first_night + timedelta(days=n) for n in range((last_night - first_night).days + 1))
+    folders = (f"{table}/RecordDate={night}" for night in nights)
+    files_before = {folder: list_names(spark, folder) for folder in folders}
+
     # Rebalancing gives a small night one file and splits a large one over many tasks.
-    stored = replace_partitions(balances.hint("rebalance", "RecordDate"), table, "RecordDate")
-    if repeated:
-        # A night left without balances wrote no partition, so its old one still stands.
-        written = {row.RecordDate for row in balances.select("RecordDate").distinct().collect()}
-        for night in repeated - written:
-            write_parquet(balances.drop("RecordDate").limit(0), f"{table}/RecordDate={night}")
-        stored = changes.sparkSession.read.schema(stored.schema).parquet(table)
+    replace_partitions(balances.hint("rebalance", "RecordDate"), table, ["RecordDate"])
+    # A night left without balances got no new files, so its old ones still stand.
+    for folder, files in files_before.items():
+        if files and files == list_names(spark, folder):
+            write_parquet(balances.drop("RecordDate").limit(0), folder)
+
     log.info("captured the nights %s to %s in %s", first_night, last_night, table)
-    return stored.where(F.col("RecordDate").between(first_night, last_night)).select(
-        balances.columns
-    )
+    return scan_like(balances, table).where(F.col("RecordDate").between(first_night, last_night))
 
 
 def nightly_snapshot(
     spark: SparkSession,
     data_dir: str,
-    first_night: date = date(2025, 2, 1),
-    last_night: date | None = date(2025, 2, 28),
+    first_night: date | None = None,
+    last_night: date | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Capture every balance at 23:00, when no goods move, for each night from first to last.
+    """Capture every balance at 23:00, when no goods move, and add it to the stored history.
 
-    A range catches up on missed nights; with ``last_night=None`` just the first is taken.
+    Give one night for the daily run, or the first and the last to catch up on missed ones.
     """
+    nights = [night for night in (first_night, last_night) if night] or DEFAULT_NIGHTS
     table = f"{output_folder(spark, output_dir)}/{SNAPSHOT_TABLE}"
-    return capture_nights(BALANCE_CHANGES.read(spark, data_dir), table, first_night, last_night)
-
-
-def _stored_nights(spark: SparkSession, table: str) -> list[date]:
-    names = (name.partition("=") for name in list_names(spark, table))
-    return [date.fromisoformat(night) for label, _, night in names if label == "RecordDate"]
+    return capture_nights(BALANCE_CHANGES.read(spark, data_dir), table, *nights)

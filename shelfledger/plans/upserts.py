@@ -1,13 +1,13 @@
 """Jobs that bring a stored table up to date by writing only what has changed."""
 
 import logging
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.functions.dates import is_among
 from shelfledger.operators.balances import CHANGE_ORDER
-from shelfledger.operators.batches import split_by_time
+from shelfledger.operators.batches import count_by_day, split_by_time
 from shelfledger.operators.cleaning import typed_readings
 from shelfledger.operators.dedup import keep_one_per_key, union_all
 from shelfledger.operators.joins import narrow_to_batch
@@ -37,8 +37,10 @@ def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
     """
     stored = table.read_versions()
     if table.version() is not None:
-        per_day = dict(readings.groupBy("RecordDate").count().collect())
-        stored = stored.where(_on_days([day for day in per_day if day is not None]))
+        per_day = count_by_day(readings, "RecordDate")
+        days = per_day.keys() - {None}
+        in_years = F.col("Year").isin({day.year for day in days})
+        stored = stored.where(in_years & is_among("RecordDate", days))
         stored = narrow_to_batch(stored, readings, KEY, sum(per_day.values()))
     sides = [readings.select(*KEY, "OnHand"), stored.selectExpr(*KEY, "OnHand AS stored")]
     changes = (
@@ -51,12 +53,6 @@ def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
     return table.commit(changes)
 
 
-def _on_days(days: list[date]) -> Column:
-    """A filter that lets the scan skip other years' partitions and other days' row groups."""
-    dates = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-    return F.col("Year").isin({day.year for day in days}) & F.expr(f"RecordDate IN ({dates})")
-
-
 def upsert_log_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

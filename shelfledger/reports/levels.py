@@ -9,13 +9,13 @@ from shelfledger.operators.dedup import keep_one_per_key
 from shelfledger.operators.series import (
     by_date,
     by_days,
-    daily_points,
     fill_calendar,
     runs,
     usable_records,
     with_previous,
 )
 from shelfledger.schema import KEY, SERIES
+from shelfledger.sources.points import read_points
 from shelfledger.sources.tables import ITEM_MASTER, STOCK_HISTORY, WAREHOUSE_MASTER
 
 UNKNOWN = "unknown"
@@ -23,14 +23,14 @@ UNKNOWN = "unknown"
 
 def compact_unchanged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the daily history to the intervals in which a stock level did not change."""
-    intervals = runs(daily_points(STOCK_HISTORY.read(spark, data_dir)), F.col("OnHand"))
+    intervals = runs(read_points(spark, data_dir), F.col("OnHand"))
     level = F.col("state").alias("OnHand")
     return intervals.select(*SERIES, "first_date", "last_date", "next_date", level, "points")
 
 
 def rolling_stock_levels(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
     """Smooth each series with its trailing mean, low and high, for trend charts."""
-    return rolling_levels(daily_points(STOCK_HISTORY.read(spark, data_dir)), days)
+    return rolling_levels(read_points(spark, data_dir), days)
 
 
 def rolling_levels(points: DataFrame, days: int) -> DataFrame:
@@ -48,7 +48,7 @@ def rolling_levels(points: DataFrame, days: int) -> DataFrame:
 
 def daily_stock_totals(spark: SparkSession, data_dir: str, max_age_days: int = 7) -> DataFrame:
     """Give each warehouse's total for every calendar day, without dips at weekends or gaps."""
-    return bridged_totals(daily_points(STOCK_HISTORY.read(spark, data_dir)), max_age_days)
+    return bridged_totals(read_points(spark, data_dir), max_age_days)
 
 
 def bridged_totals(points: DataFrame, max_age_days: int) -> DataFrame:
@@ -80,19 +80,22 @@ def bridged_totals(points: DataFrame, max_age_days: int) -> DataFrame:
 
 def top_stock_moves(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List the items whose stock changed most in each warehouse and month."""
-    return largest_moves(daily_points(STOCK_HISTORY.read(spark, data_dir)), top)
+    return largest_moves(STOCK_HISTORY.read(spark, data_dir), top)
 
 
-def largest_moves(points: DataFrame, top: int) -> DataFrame:
+def largest_moves(history: DataFrame, top: int) -> DataFrame:
     """The ``top`` items per warehouse and month by the size of last point less first point.
 
-    Every task passes on only its own ``top`` per group, so a busy warehouse is never gathered.
+    Only the two ends of each series' month are shuffled. Every task then passes on just its own
+    ``top`` per group, so a busy warehouse is never gathered.
     """
+    day = F.unix_date("RecordDate")
     moves = (
-        points.groupBy(*SERIES, month_start("RecordDate"))
+        usable_records(history)
+        .groupBy(*SERIES, month_start("RecordDate"))
         .agg(
-            F.min_by("OnHand", "RecordDate").alias("opening"),
-            F.max_by("OnHand", "RecordDate").alias("closing"),
+            F.max(F.struct(-day, "OnHand"))["OnHand"].alias("opening"),
+            F.max(F.struct(day, "OnHand"))["OnHand"].alias("closing"),
         )
         .withColumn("stock_change", F.col("closing") - F.col("opening"))
         .where(F.col("stock_change") != 0)
@@ -106,7 +109,7 @@ def largest_moves(points: DataFrame, top: int) -> DataFrame:
 
 def depletion_trend(spark: SparkSession, data_dir: str, min_points: int = 5) -> DataFrame:
     """Fit how fast each stock has been falling since its last rise, to foresee stock-outs."""
-    return fit_depletion(daily_points(STOCK_HISTORY.read(spark, data_dir)), min_points)
+    return fit_depletion(read_points(spark, data_dir), min_points)
 
 
 def fit_depletion(points: DataFrame, min_points: int) -> DataFrame:

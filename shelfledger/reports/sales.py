@@ -8,9 +8,9 @@ from shelfledger.functions.numbers import not_below_zero, total
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.joins import last_point_before
 from shelfledger.operators.ranking import rank_all
-from shelfledger.operators.series import daily_points
 from shelfledger.reports.levels import month_end_positions
 from shelfledger.schema import SERIES
+from shelfledger.sources.points import read_points
 from shelfledger.sources.tables import INVOICE_LINES, STOCK_HISTORY
 
 MONEY = "decimal(28,2)"
@@ -59,7 +59,7 @@ def monthly_trend(history: DataFrame, sales: DataFrame) -> DataFrame:
 
 def stock_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every sale the last stock level known before its day, and mark sales above it."""
-    points = daily_points(STOCK_HISTORY.read(spark, data_dir))
+    points = read_points(spark, data_dir)
     return stock_before_sales(INVOICE_LINES.read(spark, data_dir), points)
 
 
@@ -76,7 +76,7 @@ def stock_before_sales(sales: DataFrame, points: DataFrame) -> DataFrame:
 
 def stock_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many times each item's stock turned over at each warehouse in each year."""
-    points = daily_points(STOCK_HISTORY.read(spark, data_dir))
+    points = read_points(spark, data_dir)
     return yearly_turns(points, INVOICE_LINES.read(spark, data_dir))
 
 

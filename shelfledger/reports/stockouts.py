@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.dedup import union_all
-from shelfledger.operators.series import by_days, daily_points, runs
+from shelfledger.operators.series import by_days, runs
 from shelfledger.reports.sales import demand_lines, line_revenue
 from shelfledger.schema import SERIES
-from shelfledger.sources.tables import INVOICE_LINES, STOCK_HISTORY
+from shelfledger.sources.points import read_points
+from shelfledger.sources.tables import INVOICE_LINES
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each period in which an item was out of stock at a warehouse, and when it came back."""
-    return find_episodes(daily_points(STOCK_HISTORY.read(spark, data_dir)))
+    return find_episodes(read_points(spark, data_dir))
 
 
 def find_episodes(points: DataFrame) -> DataFrame:

@@ -1,5 +1,10 @@
 """Look at folders through Hadoop, so that local paths, HDFS and object stores behave alike."""
 
+import hashlib
+import json
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -10,6 +15,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so it means the same in any setting."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def literally(path: str) -> str:
+    """``path`` in the form for Spark's readers, which would take ``2024 [copy]`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -22,16 +38,24 @@ def list_names(spark: SparkSession, folder: str, folders_only: bool = False) ->
     )
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """When a file, or the newest entry of a folder, was written (epoch milliseconds).
+def origin_marker(spark: SparkSession, inputs: Iterable[str], settings: object = None) -> str:
+    """A marker name that stands for the ``inputs`` as they are now, and for the ``settings``.
 
-    None if there is nothing at ``path``.
+    A job takes it before it reads and leaves it after it has written. A later run that arrives at
+    the same name knows that the output is up to date.
     """
+    origin = json.dumps([[_stamp(spark, path) for path in inputs], settings])
+    return f"_ORIGIN_{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple:
+    """The size and number of the files at ``path``, and when the last write to it ended."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return None
-    entries = filesystem.listStatus(location)
-    return max((entry.getModificationTime() for entry in entries), default=None)
+    content = filesystem.getContentSummary(location)
+    if filesystem.getFileStatus(location).isDirectory():
+        _, location = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    ended = filesystem.exists(location) and filesystem.getFileStatus(location).getModificationTime()
+    return content.getLength(), content.getFileCount(), ended
 
 
 def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
@@ -40,9 +64,7 @@ def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.createNewFile(location)
 
 
-def is_finished(
-    spark: SparkSession, folder: str, not_before: int | None = None, marker: str = SUCCESS_MARKER
-) -> bool:
-    """Whether a write to ``folder`` ran to its end, optionally no earlier than ``not_before``."""
-    finished = modified_at(spark, f"{folder}/{marker}")
-    return finished is not None and finished >= (not_before or 0)
+def is_finished(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
+    """Whether a write to ``folder`` ran to its end and left ``marker``."""
+    filesystem, location = _locate(spark, f"{folder}/{marker}")
+    return filesystem.exists(location)

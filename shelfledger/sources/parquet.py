@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.schema import HISTORY_COLUMNS, HISTORY_TYPES
-from shelfledger.sources.folders import list_names
+from shelfledger.sources.folders import list_names, literally
 from shelfledger.sources.tables import with_standard_spelling
 
 # Folder names that the reporting side expects.
@@ -34,22 +34,18 @@ def write_parquet(
         .partitionBy(*partition_by)
         .parquet(path)
     )
-    return _scan_like(frame, path)
+    return scan_like(frame, path)
 
 
-def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace the partitions that ``frame`` has rows for, and return a scan of the whole table."""
-    (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
-    return _scan_like(frame, path)
+def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``frame`` has rows for, and leave all others alone."""
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
-def _scan_like(frame: DataFrame, path: str) -> DataFrame:
-    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+def scan_like(frame: DataFrame, path: str) -> DataFrame:
+    """The rows stored at ``path`` in the columns of ``frame``, even if it holds no file."""
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(literally(path))
     return stored if stored.columns == frame.columns else stored.select(frame.columns)
 
 
@@ -63,7 +59,7 @@ def find_year_folders(
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """A stored history as the eight standard columns, matched by name and cast to their types."""
-    stored = with_standard_spelling(spark.read.parquet(path))
+    stored = with_standard_spelling(spark.read.parquet(literally(path)))
     absent = [name for name in HISTORY_COLUMNS if name not in stored.columns]
     if absent:
         raise ValueError(f"{path} lacks the columns {', '.join(absent)}")

@@ -23,6 +23,11 @@ from shelfledger.sources.tables import SHEET_HEADERS
 
 _SHEET_NAME = re.compile(r"(?:sheet_)?([0-9]{4})\.(?:parquet|csv)")
 
+# What spreadsheet tools write into a cell that has no value.
+MISSING_TEXTS = (
+    "#N/A,#N/A N/A,#NA,-1.#IND,-1.#QNAN,-NaN,-nan,1.#IND,1.#QNAN,<NA>,N/A,NA,NULL,NaN,n/a,nan,null"
+).split(",")
+
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_COUNTER_BITS = 33
 
@@ -78,8 +83,8 @@ def read_sheet(spark: SparkSession, data_dir: str, year: int) -> Sheet:
 def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
     """Read one CSV file in parallel splits; every record must lie on one line.
 
-    Empty cells are null. ``row_no`` is the byte offset of the row's split plus its place in that
-    split, so it follows the order of the file without a sort, but is not consecutive.
+    Empty cells and `MISSING_TEXTS` are null. ``row_no`` is the byte offset of the row's split plus
+    its place in that split, so it follows the file's order without a sort, but is not consecutive.
     """
     first_line = spark.read.text(path).where("_metadata.file_block_start = 0").first()
     if first_line is None:
@@ -88,7 +93,9 @@ def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
     cells = spark.read.csv(path, schema=_cell_schema(layout), header=True, escape='"')
     place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
     row_no = F.col("_metadata.file_block_start") + place_in_split
-    return Sheet(year, path, layout, cells.select(row_no.alias("row_no"), "*"))
+    missing = ", ".join(map(repr, MISSING_TEXTS))
+    values = [F.expr(f"if({c} IN ({missing}), NULL, {c}) AS {c}") for c in cells.columns]
+    return Sheet(year, path, layout, cells.select(row_no.alias("row_no"), *values))
 
 
 def _read_parquet_sheet(spark: SparkSession, path: str, year: int, headers: list[str]) -> Sheet:

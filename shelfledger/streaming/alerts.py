@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.dates import month_start, time_slot
+from shelfledger.functions.dates import time_slot
 from shelfledger.functions.numbers import finite_or_zero, is_finite
 from shelfledger.operators.balances import CHANGE_ORDER
 from shelfledger.operators.dedup import differences, union_all
@@ -12,6 +12,7 @@ from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES
 from shelfledger.streaming.feeds import for_each_batch, replay
+from shelfledger.streaming.journal import Journal
 from shelfledger.workspace import output_folder
 
 SLOT_MINUTES = 60
@@ -29,12 +30,12 @@ def stream_shortage_alerts(
 
 
 def alerts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per alert, named after the change that opened it."""
+    """One row per alert, known by its series and the change that opened it."""
     schema = (
         "change_id bigint, ItemCode string, WhsCode string,"
         " opened_at timestamp_ntz, closed_at timestamp_ntz, shortfall double"
     )
-    return KeyedTable(spark, f"{folder}/shortage_alerts", schema, ["change_id"])
+    return KeyedTable(spark, f"{folder}/shortage_alerts", schema, [*SERIES, "change_id"])
 
 
 def start_alerting(changes: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -45,30 +46,27 @@ def start_alerting(changes: DataFrame, folder: str, interval: str | None = None)
     """
     spark = changes.sparkSession
     alerts = alerts_table(spark, folder)
-    journal = KeyedTable(
-        spark,
-        f"{folder}/shortfall_journal",
+    schema = (
         "ItemCode string, WhsCode string, changed_at timestamp_ntz, change_id bigint,"
-        " shortfall double, day date, month_start date",
-        keys=["change_id", "day"],
-        partition_by="month_start",
+        " shortfall double"
     )
+    journal = Journal(spark, f"{folder}/shortfall_journal", schema, ["change_id"])
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        dated = shortfalls(batch).distinct().withColumn("day", F.col("changed_at").cast("date"))
-        version = journal.commit(dated.select("*", month_start("day")))
-        since = journal.written_in(version).agg(F.min("day")).first()[0]
-        if since is None:
+        arrival = journal.record(batch.withColumn("day", F.col("changed_at").cast("date")))
+        if not arrival.days:
             return
-        recent = (F.col("month_start") >= since.replace(day=1)) & (F.col("day") >= since)
+        since = min(arrival.days)
         ended_before = F.coalesce(F.col("closed_at").cast("date") < since, F.lit(False))
-        in_doubt = alerts.read().where(~ended_before)
+        in_doubt = arrival.narrow(alerts.read().where(~ended_before), SERIES)
         openers = in_doubt.where(F.col("opened_at").cast("date") < since)
-        parts = [journal.read().where(recent), openers.withColumnRenamed("opened_at", "changed_at")]
-        revised = find_alerts(union_all(part.select(_EVENT) for part in parts))
-        alerts.commit(differences(in_doubt, revised, alerts.keys))
+        events = [
+            arrival.narrow(journal.since(since), SERIES).select(_EVENT),
+            openers.withColumnRenamed("opened_at", "changed_at").select(_EVENT),
+        ]
+        alerts.commit(differences(in_doubt, find_alerts(union_all(events)), alerts.keys))
 
-    return for_each_batch(changes, revise, f"{folder}/checkpoints/alerting", interval)
+    return for_each_batch(shortfalls(changes), revise, f"{folder}/checkpoints/alerting", interval)
 
 
 def shortfalls(changes: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES
 from shelfledger.streaming.feeds import for_each_batch, replay
+from shelfledger.streaming.journal import Journal
 from shelfledger.workspace import output_folder
 
 
@@ -50,7 +51,12 @@ def start_live_balances(
         F.col("removed").alias("deleted"),
     )
     table = live_balances_table(changes.sparkSession, folder)
-    return _publish(latest_changes(balances), table, f"{folder}/checkpoints/balances", interval)
+
+    def publish(updated: DataFrame, _batch_id: int) -> None:
+        table.commit(updated)
+
+    checkpoint = f"{folder}/checkpoints/balances"
+    return for_each_batch(latest_changes(balances), publish, checkpoint, interval, "update")
 
 
 def stream_nightly_totals(
@@ -72,31 +78,24 @@ def nightly_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_nightly_totals(
     changes: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Revise, after each batch, the totals of the days that it touched; a change counts once."""
-    days = changes.select(
-        "change_id",
-        "WhsCode",
-        "removed",
-        business_day(F.col("changed_at")).alias("RecordDate"),
-        business_day(F.col("arrived_at")).alias("arrival_day"),
-    )
-    totals = (
-        days.dropDuplicates(["change_id"])
-        .groupBy("WhsCode", "RecordDate")
-        .agg(
-            F.count("*").alias("change_count"),
-            F.count_if("removed").alias("removals"),
-            F.count_if(F.col("arrival_day") > F.col("RecordDate")).alias("late_count"),
+    """Count again, after each batch, the days that it touched; a change counts once."""
+    spark = changes.sparkSession
+    totals = nightly_totals_table(spark, folder)
+    schema = "change_id bigint, WhsCode string, removed boolean, is_late boolean"
+    journal = Journal(spark, f"{folder}/change_journal", schema, ["change_id"])
+
+    day = business_day(F.col("changed_at"))
+    is_late = (business_day(F.col("arrived_at")) > day).alias("is_late")
+    events = changes.select("change_id", "WhsCode", "removed", is_late, day.alias("day"))
+
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        touched = journal.on_days(journal.record(batch).days).select(batch.columns).distinct()
+        totals.commit(
+            touched.groupBy("WhsCode", F.col("day").alias("RecordDate")).agg(
+                F.count("*").alias("change_count"),
+                F.count_if("removed").alias("removals"),
+                F.count_if("is_late").alias("late_count"),
+            )
         )
-    )
-    table = nightly_totals_table(changes.sparkSession, folder)
-    return _publish(totals, table, f"{folder}/checkpoints/nightly_totals", interval)
-
-
-def _publish(
-    aggregate: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    def commit(updated: DataFrame, _batch_id: int) -> None:
-        table.commit(updated)
 
-    return for_each_batch(aggregate, commit, checkpoint, interval, output_mode="update")
+    return for_each_batch(events, recount, f"{folder}/checkpoints/nightly_totals", interval)

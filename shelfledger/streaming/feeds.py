@@ -16,7 +16,7 @@ REPLAY_BATCHES = 3
 
 _ARRIVAL_TIMES = {STOCK_LOGS.name: "logged_at", BALANCE_CHANGES.name: "arrived_at"}
 
-# Rows count however late they are, so state never expires and must not live on the heap.
+# State has a row for every series and never expires, so it must not live on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

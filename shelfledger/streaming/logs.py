@@ -11,16 +11,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, STANDARD_RULE, JumpRule
 from shelfledger.functions.literals import date_literal
-from shelfledger.operators.cleaning import as_history, is_reading, parse_texts, typed_readings
+from shelfledger.operators.cleaning import (
+    RAW_TEXTS,
+    as_history,
+    is_reading,
+    parse_texts,
+    typed_readings,
+)
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.operators.series import by_date
 from shelfledger.plans.upserts import history_table, upsert_greatest
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.keyed_table import KeyedTable
-from shelfledger.sources.parquet import write_parquet
+from shelfledger.sources.parquet import replace_partitions
 from shelfledger.sources.tables import STOCK_LOGS
 from shelfledger.streaming.feeds import for_each_batch, replay
+from shelfledger.streaming.journal import Journal
 from shelfledger.workspace import output_folder
 
 SORTED_LOGS_TABLE = "sorted_logs"
@@ -41,7 +48,7 @@ def stream_clean_logs(
 
 def read_clean_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The usable entries that `start_cleaning` has stored so far."""
-    stored = spark.read.schema(f"{CLEAN_SCHEMA}, batch bigint, verdict string")
+    stored = spark.read.schema(f"{CLEAN_SCHEMA}, verdict string, batch bigint")
     entries = stored.parquet(f"{folder}/{SORTED_LOGS_TABLE}")
     return entries.where("verdict = 'clean'").drop("batch", "verdict")
 
@@ -49,24 +56,35 @@ def read_clean_logs(spark: SparkSession, folder: str) -> DataFrame:
 def start_cleaning(logs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Add usable entries to the folder ``verdict=clean`` and the others to ``verdict=left_out``.
 
-    Those left out keep the row ``as_sent``. Every ``log_id`` is remembered for good, since a row
-    may be sent again at any time. Each batch has its own pair of folders, which a repeat of that
-    batch replaces.
+    Those left out keep the row ``as_sent``. A row may be sent again at any time, but always with
+    the same ``logged_at``, so a batch is held only against earlier sightings from its own days.
+    Each batch has its own pair of subfolders, which a repeat of that batch replaces.
     """
+    schema = "log_id bigint, batch bigint"
+    journal = Journal(logs.sparkSession, f"{folder}/log_journal", schema, ["log_id", "batch"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        entries = parse_texts(batch.withColumn("as_sent", F.struct("*"))).select(
-            "log_id",
-            *KEY,
-            "OnHand",
-            F.when(~is_reading(), F.col("as_sent")).alias("as_sent"),
-            F.when(is_reading(), "clean").otherwise("left_out").alias("verdict"),
-        )
-        path = f"{folder}/{SORTED_LOGS_TABLE}/batch={batch_id}"
-        write_parquet(entries, path, partition_by=["verdict"])
-
-    first_sightings = logs.dropDuplicates(["log_id"])
-    return for_each_batch(first_sightings, store, f"{folder}/checkpoints/cleaning", interval)
+        number = F.lit(batch_id).cast("bigint").alias("batch")
+        day = F.col("logged_at").cast("date").alias("day")
+        arrival = journal.record(batch.select("log_id", number, day))
+        earlier = journal.on_days(arrival.days).where(F.col("batch") < batch_id)
+        repeated = arrival.narrow(earlier, ["log_id"])
+        unseen = batch.dropDuplicates(["log_id"]).join(repeated, "log_id", "left_anti")
+        entries = with_verdict(unseen).select("*", number)
+        replace_partitions(entries, f"{folder}/{SORTED_LOGS_TABLE}", ["verdict", "batch"])
+
+    return for_each_batch(logs, store, f"{folder}/checkpoints/cleaning", interval)
+
+
+def with_verdict(logs: DataFrame) -> DataFrame:
+    """Each log row typed and judged ``clean`` or ``left_out``, the latter also ``as_sent``."""
+    return parse_texts(logs.withColumn("as_sent", F.struct("*"))).select(
+        "log_id",
+        *KEY,
+        "OnHand",
+        F.when(~is_reading(), F.col("as_sent")).alias("as_sent"),
+        F.when(is_reading(), "clean").otherwise("left_out").alias("verdict"),
+    )
 
 
 def stream_upsert_history(
@@ -85,7 +103,8 @@ def start_upserting(logs: DataFrame, folder: str, interval: str | None = None) -
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         upsert_greatest(table, typed_readings(batch))
 
-    return for_each_batch(logs, upsert, f"{folder}/checkpoints/upserting", interval)
+    checkpoint = f"{folder}/checkpoints/upserting"
+    return for_each_batch(logs.select(RAW_TEXTS), upsert, checkpoint, interval)
 
 
 def stream_repair(
@@ -139,7 +158,8 @@ def start_repairing(
         stored = narrow_to_batch(table.read_versions().where(recent), readings, SERIES, rows)
         table.commit(restated_rows(readings, stored, rule))
 
-    return for_each_batch(logs, restate, f"{folder}/checkpoints/repairing", interval)
+    checkpoint = f"{folder}/checkpoints/repairing"
+    return for_each_batch(logs.select(RAW_TEXTS), restate, checkpoint, interval)
 
 
 def restated_rows(readings: DataFrame, stored: DataFrame, rule: JumpRule) -> DataFrame:

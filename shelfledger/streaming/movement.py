@@ -1,17 +1,19 @@
 """Flag hand-typed counts that were logged while the stock was moving."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.dates import month_start, time_slot
+from shelfledger.functions.dates import time_slot
 from shelfledger.functions.text import without_spaces
 from shelfledger.operators.dedup import union_all
-from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS
 from shelfledger.streaming.feeds import for_each_batch, replay
+from shelfledger.streaming.journal import Journal
 from shelfledger.workspace import output_folder
 
 # A count is doubtful for this long after a change of its balance.
@@ -48,28 +50,15 @@ def start_flagging(
     """
     spark = logs.sparkSession
     flagged = flagged_table(spark, folder)
-    journal = KeyedTable(
-        spark,
-        f"{folder}/movement_journal",
-        "ItemCode string, WhsCode string, at timestamp_ntz, log_id bigint, change_id bigint,"
-        " day date, month_start date",
-        keys=[*SERIES, "at", "log_id", "change_id", "day"],
-        partition_by="month_start",
-    )
+    schema = "ItemCode string, WhsCode string, at timestamp_ntz, log_id bigint, change_id bigint"
+    keys = [*SERIES, "log_id", "change_id"]
+    journal = Journal(spark, f"{folder}/movement_journal", schema, keys)
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        dated = batch.distinct().withColumn("day", F.col("at").cast("date"))
-        version = journal.commit(dated.select("*", month_start("day")))
-        arrived = journal.written_in(version)
-        first, last, rows = arrived.selectExpr("min(day) - 1", "max(day) + 1", "count(*)").first()
-        if not rows:
-            return
-        nearby = journal.read_versions().where(
-            F.col("month_start").between(first.replace(day=1), last)
-            & F.col("day").between(first, last)
-        )
-        events = narrow_to_batch(nearby, arrived, SERIES, rows)
-        flagged.commit(_flag(events.withColumn("is_new", F.col("version") == version)))
+        arrival = journal.record(batch.withColumn("day", F.col("at").cast("date")))
+        nearby = {day + timedelta(days=n) for day in arrival.days for n in (-1, 0, 1)}
+        events = arrival.narrow(journal.on_days(nearby), SERIES)
+        flagged.commit(_flag(events.withColumn("is_new", F.col("version") == arrival.version)))
 
     checkpoint = f"{folder}/checkpoints/flagging"
     return for_each_batch(_timeline(logs, changes), revise, checkpoint, interval)
