@@ -11,7 +11,8 @@ NAN, INF = float("nan"), float("inf")
 
 ITEMS = ["A1"] * 6 + ["B2"] * 3 + ["a1", "A 1", "A1\t", "A11", "Å😀", 'Q"x,\\', "L\r\nF", " ", ""]
 WAREHOUSES = ["WH01"] * 6 + ["WH02", "WH02 ", "wh01", "WH09", "BOND.A", ""]
-FIGURES = [10.0, 10.0, 60.0, 60.5, 510.0, 510.5, 1000.0, 3.0, 0.0, -0.0, -10.0, None, NAN, INF, -INF]
+FIGURES = [10.0, 10.0, 60.0, 60.5, 510.0, 510.5, 1000.0, 3.0, 0.0, -0.0, -10.0]
+FIGURES += [None, NAN, INF, -INF]
 NUMBER_TEXTS = ["10", "60", "60.5", "510", "1 000", "511", "-10", "+3", ".5", "5.", "120e-1", "7\t"]
 OTHER_TEXTS = ["0", "-0.0", "DC", "D C", "dc", "NaN", "5d", "1,250", "１２", "7\xa0", "7\n", "", " "]
 BAD_DATES = ["2024-Jan-32", "2023-Feb-29", "2024-Sept-05", "2024-01-05", "Jan-05-2024", "", " "]
@@ -71,7 +72,7 @@ def awkward_tables(seed: int) -> dict:
         "balance_changes": draw.with_copies([_change(draw, n) for n in range(900)]),
         "export_lines": [_export_line(draw, n) for n in range(400)],
         "invoice_lines": [_invoice_line(draw, n) for n in range(700)],
-        "purchase_lines": [_purchase_line(draw, n) for n in range(200)],
+        "purchase_lines": _keyed_again([_purchase_line(draw, n) for n in range(200)]),
         "item_master": _items(draw),
         "warehouse_master": [("WH01", "Main", "north"), ("WH02", "Dock", None), ("X", None, "")],
     }
@@ -126,7 +127,8 @@ def _change(draw: _Draw, change_id: int) -> tuple:
 
 def _export_line(draw: _Draw, line_id: int) -> tuple:
     names = ["2018.csv", "2019.csv"] * 4 + ["2019.CSV", "2019.csv\n", "２０１９.csv", "20191.csv"]
-    texts = [*draw.codes(), *(draw.figure_text() for _ in range(4)), "Y", draw.date_text(draw.day())]
+    codes, figures = draw.codes(), [draw.figure_text() for _ in range(4)]
+    texts = [*codes, *figures, "Y", draw.date_text(draw.day())]
     forms = ["{}"] * 40 + ['"{}"'] * 6 + ['"{},x"', ' "{}"', '"{}', '"{}""x"']
     line = ",".join(draw.choice(forms).format(text or "") for text in texts)
     broken = ["", " ", f"ItemCode,{line}", f"{line},", line.replace(",", ";"), ",,,,,,,"]
@@ -148,6 +150,12 @@ def _purchase_line(draw: _Draw, line_id: int) -> tuple:
     return line_id, *draw.codes(), supplier, ordered_on, due_on, received_on, quantity, draw.price()
 
 
+def _keyed_again(lines: list[tuple]) -> list[tuple]:
+    """Some lines once or twice more, under new ids."""
+    again = lines[:20] + lines[:8]
+    return lines + [(len(lines) + n, *line[1:]) for n, line in enumerate(again)]
+
+
 def _items(draw: _Draw) -> list[tuple]:
     successors = {f"R{n}": f"R{n + 1}" for n in range(20)} | {"R20": "A1", "A1": None}
     successors |= {"B3": "GONE", "b2": "B3", "AA1": "AA1", "Å": "L1", "L1": "L2", "L2": "L1"}

@@ -19,12 +19,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def files_in(folder: str) -> set[str]:
+    """The data files below ``folder``. Spark never uses a name twice, so a rewrite shows here."""
+    return {str(path) for path in Path(folder).rglob("part-*")}
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view on each table of ``data_dir``."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
-        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection
 
 

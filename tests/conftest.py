@@ -1,3 +1,4 @@
+import logging
 import os
 from pathlib import Path
 
@@ -5,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
+from tests.event_log import event_log_settings
 from tests.tables import arrow_table, write_tables
 
 JVM_OPTIONS = (
@@ -14,7 +16,7 @@ JVM_OPTIONS = (
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
@@ -23,6 +25,9 @@ def spark():
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=event_log_settings(tmp_path_factory.mktemp("events")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and with summer time, so that any reliance on the time zone shows.
@@ -39,6 +44,25 @@ def frame(spark):
     return lambda schema, rows: spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+@pytest.fixture
+def reported(caplog):
+    """Gives all that the library has logged during the test."""
+    caplog.set_level(logging.INFO, logger="shelfledger")
+    return lambda: caplog.text
+
+
+@pytest.fixture
+def out(tmp_path):
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def tables(tmp_path):
+    """Write, or write again, the test's own input tables; gives their folder."""
+    return lambda **rows: write_tables(tmp_path / "data", **rows)
+
+
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder of one size of the sample tables."""

@@ -29,6 +29,15 @@ def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     return pa.Table.from_pylist(records, pa.schema(fields.items()))
 
 
+def one_item_sheet(year: int, figures: Sequence[float]) -> list[list]:
+    """A sheet in which item A has these figures at warehouse W, from 1 January on."""
+    headers, row = ["Item"], ["A"]
+    for day, figure in enumerate(figures, start=1):
+        headers += [f"W.{day}", f"Date.{day}"]
+        row += [str(figure), f"{year}-Jan-{day:02d}"]
+    return [headers, row]
+
+
 def write_tables(folder: Path, sheets: Mapping[int, list[list]] | None = None, **rows) -> str:
     """Write every input table, empty unless rows are given. A sheet's first list is its header."""
     folder.mkdir(parents=True, exist_ok=True)
