@@ -91,7 +91,8 @@ def duplicate_item_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_with_first_row(sheet: Sheet) -> DataFrame:
     """Per later row of an item: the stock cells that differ from, or are blank in, the first."""
-    rows = wide.remove_spaces(wide.pack(sheet, sheet.layout.stock).where("ItemCode IS NOT NULL"))
+    packed = wide.pack(sheet, sheet.layout.stock).where("ItemCode IS NOT NULL")
+    rows = packed.withColumn("ItemCode", without_spaces("ItemCode"))
     firsts = (
         wide.first_row_per_item(rows)
         .where(F.col("copies") > 1)
@@ -104,6 +105,7 @@ def compare_with_first_row(sheet: Sheet) -> DataFrame:
     return (
         salted_lookup(rows, firsts, ["ItemCode"], "row_no")
         .where(F.col("row_no") != F.col("kept_row_no"))
+        .withColumns({name: F.transform(name, without_spaces) for name in ("kept", "cells")})
         .select(
             "row_no",
             "ItemCode",

@@ -9,6 +9,7 @@ from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, JumpRule
 from shelfledger.operators import wide
 from shelfledger.operators.cleaning import greatest_where, has_stock
 from shelfledger.operators.series import by_series
+from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.schema import SERIES
 from shelfledger.sources.sheets import Sheet, read_sheets
 
@@ -19,7 +20,7 @@ def year_boundary_jumps(
     """Find jumps from one sheet to the next, which repairing each year alone cannot see."""
     rule = JumpRule(abs_jump, rel_jump)
     sheets = read_sheets(spark, data_dir)
-    ends = wide.each_year(sheets, lambda sheet: series_ends(wide.curate_sheet(sheet, rule)))
+    ends = wide.each_year(sheets, lambda sheet: series_ends(curate_sheet(sheet, rule)))
     return jumps_between_years(ends, rule)
 
 

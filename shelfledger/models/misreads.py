@@ -38,9 +38,11 @@ def score_figures(logs: DataFrame, first_day: date) -> DataFrame:
     """
     features = _features()
     is_later = (F.col("logged_at").cast("date") >= first_day).alias("is_later")
-    entries = _with_neighbours(logs).withColumns(features)
-    wanted = entries.where(is_later | F.col("audit_wrong").isNotNull())
-    examples = cut_lineage(wanted.select("log_id", "audit_wrong", is_later, *features))
+    figures = dated_figures(logs).select("log_id", *KEY, "OnHand", is_later, "audit_wrong")
+    entries = cut_lineage(figures.distinct())
+    wanted = entries.where("is_later OR audit_wrong IS NOT NULL")
+    described = salted_lookup(wanted, _neighbours(entries), KEY, "log_id").withColumns(features)
+    examples = cut_lineage(described.select("log_id", "audit_wrong", "is_later", *features))
 
     chance = fit_chance(examples.where(~F.col("is_later")), list(features), "audit_wrong")
     scored = examples.where("is_later").select("log_id", chance.alias("error_score"), "audit_wrong")
@@ -49,22 +51,19 @@ def score_figures(logs: DataFrame, first_day: date) -> DataFrame:
     return scored
 
 
-def _with_neighbours(logs: DataFrame) -> DataFrame:
-    """Each entry once, with the nearest and the median figure on either side of its day."""
-    figures = dated_figures(logs).select("log_id", *KEY, "OnHand", "logged_at", "audit_wrong")
-    entries = cut_lineage(figures.distinct())
+def _neighbours(entries: DataFrame) -> DataFrame:
+    """Per series and day: the nearest and the median figure on either side of that day."""
     offsets = range(1, DAYS_EACH_SIDE + 1)
     before = {f"before_{n}": F.lag("OnHand", n).over(by_date()) for n in offsets}
     after = {f"after_{n}": F.lead("OnHand", n).over(by_date()) for n in offsets}
     days = last_typed_per_day(entries).withColumns(before | after)
-    context = days.select(
+    return days.select(
         *KEY,
         "before_1",
         "after_1",
         median_of(before).alias("level_before"),
         median_of(after).alias("level_after"),
     )
-    return salted_lookup(entries, context, KEY, "log_id")
 
 
 def _features() -> dict[str, Column]:

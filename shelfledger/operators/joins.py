@@ -45,11 +45,12 @@ def salted_lookup(
     """Join ``rows`` to a ``lookup`` that has one row per key and may be of any size.
 
     A lookup row is copied only for the salts that its key really has: ``salts`` times for a hot
-    key, once for a key on a single row.
+    key, once for a key on a single row. Nothing is broadcast, because Spark would judge by the size
+    on disk, and a compressed sheet takes a hundred times that in memory.
     """
     salted = _salted(rows, row_id, salts)
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    copies = salted.select(*keys, "salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def last_point_before(

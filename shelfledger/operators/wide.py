@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import parse_date
-from shelfledger.functions.jumps import STANDARD_RULE, JumpRule
 from shelfledger.functions.literals import records_literal
 from shelfledger.functions.numbers import parse_number
 from shelfledger.functions.text import without_spaces
 from shelfledger.layout import SheetColumn
 from shelfledger.operators.dedup import union_all
-from shelfledger.operators.repair import curate
 from shelfledger.schema import MEASURES
 from shelfledger.sources.sheets import Sheet
 
@@ -58,6 +56,12 @@ def first_row_per_item(packed: DataFrame) -> DataFrame:
     )
 
 
+def item_rows(sheet: Sheet, columns: Sequence[SheetColumn]) -> DataFrame:
+    """The packed first row of each item, which is all that a staged sheet has."""
+    packed = pack(sheet, columns)
+    return packed if sheet.is_staged else first_row_per_item(packed)
+
+
 def distinct_rows(sheet: Sheet) -> DataFrame:
     """One packed row, with its ``copies``, per group of rows that are equal but for spaces.
 
@@ -75,7 +79,7 @@ def normalise(sheet: Sheet) -> DataFrame:
     Spaces are removed from all cells. The four measure columns are doubles and all others text.
     """
     kept = sheet.layout.kept
-    rows = remove_spaces(first_row_per_item(pack(sheet, kept)))
+    rows = remove_spaces(item_rows(sheet, kept))
     cells = [f"cells[{place}] AS {column.name}" for place, column in enumerate(kept)]
     measures = {c.name: parse_number(F.col(c.name)) for c in kept if c.header in MEASURES}
     typed = rows.selectExpr("row_no", "ItemCode", *cells).withColumns(measures)
@@ -98,11 +102,12 @@ def _unique_names(headers: Sequence[str]) -> list[str]:
 def from_staging(sheet: Sheet, staged: DataFrame) -> Sheet:
     """``sheet`` with its rows taken from ``staged``, a stored result of `normalise`."""
     columns = [sheet.layout.columns[0], *sheet.layout.kept]
-    return replace(sheet, rows=staged.toDF("row_no", *(column.name for column in columns)))
+    rows = staged.toDF("row_no", *(column.name for column in columns))
+    return replace(sheet, rows=rows, is_staged=True)
 
 
-def block_dates(sheet: Sheet) -> Column:
-    """The date of every block as a constant array of ``(date_text, RecordDate)``.
+def read_block_dates(sheet: Sheet) -> list[tuple[str | None, str | None]]:
+    """Each block's date text as it stands, and the day that it names as ``yyyy-MM-dd``.
 
     A block is dated by its cell in the first row of the sheet. That one row is fetched here, by a
     filter that lets the scan skip all other row groups, and each date is parsed once for all its
@@ -113,7 +118,12 @@ def block_dates(sheet: Sheet) -> Column:
     days = F.transform("cells", lambda text: parse_date(without_spaces(text)).cast("string"))
     blank = [None] * len(sheet.layout.dates)
     texts, days = first_row.select("cells", days).first() or (blank, blank)
-    return records_literal(zip(texts, days), "date_text string, RecordDate date")
+    return list(zip(texts, days))
+
+
+def block_dates(sheet: Sheet) -> Column:
+    """The date of every block as a constant array of ``(date_text, RecordDate)``."""
+    return records_literal(read_block_dates(sheet), "date_text string, RecordDate date")
 
 
 def unpivot(sheet: Sheet, packed: DataFrame) -> DataFrame:
@@ -150,24 +160,3 @@ def complete_cells(sheet: Sheet) -> DataFrame:
     return parsed_cells(sheet).where(
         "ItemCode IS NOT NULL AND onhand_text IS NOT NULL AND date_text IS NOT NULL"
     )
-
-
-def require_blocks(sheet: Sheet) -> None:
-    """Fail if the headers describe no block, which means the sheet has another layout."""
-    if not sheet.layout.stock:
-        raise ValueError(
-            f"sheet {sheet.year} has no block: expected warehouse columns followed by a column"
-            " whose header contains 'Date'"
-        )
-
-
-def curate_sheet(
-    sheet: Sheet, rule: JumpRule = STANDARD_RULE, drop_bad_dates: bool = False
-) -> DataFrame:
-    """The clean, repaired daily history that one sheet holds.
-
-    There is a single shuffle, of wide rows by item. Every later step groups by keys that contain
-    the item, so the far more numerous cells never cross the network.
-    """
-    require_blocks(sheet)
-    return curate(complete_cells(sheet), rule, drop_bad_dates)

@@ -12,6 +12,7 @@ from shelfledger.operators.cleaning import parse_complete_rows
 from shelfledger.operators.dedup import greatest_per_key, keep_one_per_key, union_all
 from shelfledger.operators.repair import curate
 from shelfledger.operators.series import daily_points, usable_records
+from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.exports import parse_exports
 from shelfledger.sources.folders import is_finished, leave_marker, origin_marker
@@ -105,7 +106,7 @@ def consolidate_sources(
             "export": parse_exports(EXPORT_LINES.read(spark, data_dir)),
             "history": greatest_per_key(in_year_folders(history)),
             "log": curate(parse_complete_rows(STOCK_LOGS.read(spark, data_dir))),
-            "sheet": wide.each_year(read_sheets(spark, data_dir), wide.curate_sheet),
+            "sheet": wide.each_year(read_sheets(spark, data_dir), curate_sheet),
         }
     )
     path = f"{output_folder(spark, output_dir)}/{CONSOLIDATED_TABLE}"
@@ -115,7 +116,7 @@ def consolidate_sources(
 
 def history_by_current_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the sheets' history under today's item codes, so series run on through renamings."""
-    curated = union_all(wide.curate_sheet(sheet) for sheet in read_sheets(spark, data_dir))
+    curated = union_all(curate_sheet(sheet) for sheet in read_sheets(spark, data_dir))
     successors = final_successors(ITEM_MASTER.read(spark, data_dir))
     return under_final_codes(daily_points(curated), successors)
 

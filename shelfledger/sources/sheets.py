@@ -40,6 +40,7 @@ class Sheet:
     path: str
     layout: Layout
     rows: DataFrame
+    is_staged: bool = False
 
 
 def find_sheets(spark: SparkSession, data_dir: str) -> dict[int, str]:

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from shelfledger.cli import find_jobs
 from shelfledger.definitions import sql_definition
 from shelfledger.operators import wide
+from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.plans.points import store_daily_points
+from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.points import read_points
 from shelfledger.sources.sheets import read_sheet
 from tests.awkward import awkward_tables
@@ -40,11 +42,20 @@ def bucketed_data(spark, tmp_path_factory):
 
 
 def test_curating_a_sheet_takes_one_scan_and_one_shuffle(spark, sample_data, plan_of):
-    plan = plan_of(wide.curate_sheet(read_sheet(spark, sample_data("sf0.001"), 2022)))
+    plan = plan_of(curate_sheet(read_sheet(spark, sample_data("sf0.001"), 2022)))
     assert (count(plan, "Scan parquet"), count(plan, "Exchange")) == (1, 1)
     assert plan.count("RLIKE") == 1
 
 
+def test_a_staged_sheet_is_curated_without_a_shuffle(spark, sample_data, out, plan_of):
+    sheet = read_sheet(spark, sample_data("sf0.001"), 2021)
+    staged = wide.from_staging(sheet, write_parquet(wide.normalise(sheet), out))
+    plan = plan_of(curate_sheet(staged))
+    assert (count(plan, "Exchange"), count(plan, "Sort")) == (0, 0)
+    # An array that the optimiser moved into a loop would be built again for each of its elements.
+    assert all(f" AS {name}#" in plan for name in ("numbers", "figures", "taken", "repaired"))
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     [

@@ -7,6 +7,8 @@ import pytest
 
 from shelfledger.layout import Layout, Role
 from shelfledger.operators import wide
+from shelfledger.operators.repair import curate
+from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.sources.sheets import find_sheets, read_sheet, read_sheets
 from tests.awkward import awkward_tables
 from tests.compare import assert_rows, rows_of
@@ -69,7 +71,7 @@ def test_a_sheet_becomes_a_clean_repaired_history(spark, tables):
         ["B", "0", None, "2020-Mar-09", "7", "n/k", None, "x", "n"],
         [None, "5", "5", "2020-Jan-01", "5", "5", "2020-Jan-02", "x", "n"],
     ]
-    history = wide.curate_sheet(read_sheet(spark, tables(sheets={2020: cells}), 2020))
+    history = curate_sheet(read_sheet(spark, tables(sheets={2020: cells}), 2020))
     defaults = (0.0, 0.0, 0.0, "Y")
     assert_rows(
         history,
@@ -88,7 +90,7 @@ def test_an_unreadable_date_comes_first_in_its_series_unless_it_is_dropped(spark
         ["A", "900", "2020-Jan-01", "10", "2020-01-02", "77", None],
     ]
     sheet = read_sheet(spark, tables(sheets={2020: cells}), 2020)
-    kept, dropped = wide.curate_sheet(sheet), wide.curate_sheet(sheet, drop_bad_dates=True)
+    kept, dropped = curate_sheet(sheet), curate_sheet(sheet, drop_bad_dates=True)
     assert_rows(kept.select(FIGURES), [("A", "W", None, 10.0), ("A", "W", JAN_1, 10.0)])
     assert_rows(dropped.select(FIGURES), [("A", "W", JAN_1, 900.0)])
 
@@ -98,10 +100,23 @@ def test_two_spellings_of_a_day_are_repaired_apart_and_then_merged(spark, tables
         ["Item", "W", "Date", "W.1", "Date.1", "W.2", "Date.2"],
         ["A", "900", "2020-jan-1", "10", "2020-Jan-01", "12", "2020-Jan-02"],
     ]
-    history = wide.curate_sheet(read_sheet(spark, tables(sheets={2020: cells}), 2020))
+    history = curate_sheet(read_sheet(spark, tables(sheets={2020: cells}), 2020))
     assert_rows(history.select(FIGURES), [("A", "W", JAN_1, 10.0), ("A", "W", JAN_2, 900.0)])
 
 
+@pytest.mark.parametrize("seed, drop_bad_dates", [(2, False), (3, False), (4, True)])
+def test_curating_within_rows_equals_curating_the_long_table(spark, tables, seed, drop_bad_dates):
+    for sheet in read_sheets(spark, tables(sheets=awkward_tables(seed)["sheets"])):
+        expected = rows_of(curate(wide.complete_cells(sheet), drop_bad_dates=drop_bad_dates))
+        assert_rows(curate_sheet(sheet, drop_bad_dates=drop_bad_dates), expected)
+
+
+def test_a_zero_does_not_hide_a_negative_figure_under_the_same_date(spark, tables):
+    cells = [["Item", "W.a", "W.b", "W.c", "Date"], ["A", "-0.0", "-4", "0", "2020-Jan-01"], ["B"]]
+    history = curate_sheet(read_sheet(spark, tables(sheets={2020: cells}), 2020))
+    assert_rows(history.select(FIGURES), [("A", "W", JAN_1, -4.0)])
+
+
 def test_staging_types_the_measures_and_keeps_clashing_headers_apart(spark, tables):
     cells = [
         ["Item", "wh", "WH", "17", "Date", "OnHand", "AvgPrice", "ItemCode"],
@@ -124,10 +139,10 @@ def test_a_csv_sheet_in_many_splits_gives_the_same_history(spark, tables, tmp_pa
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
 
     from_csv = read_sheet(session, str(tmp_path), 2022)
-    expected = rows_of(wide.curate_sheet(read_sheet(spark, tables(sheets={2022: cells}), 2022)))
+    expected = rows_of(curate_sheet(read_sheet(spark, tables(sheets={2022: cells}), 2022)))
     assert from_csv.rows.rdd.getNumPartitions() > 5
     assert expected
-    assert_rows(wide.curate_sheet(from_csv), expected)
+    assert_rows(curate_sheet(from_csv), expected)
 
 
 def test_texts_that_stand_for_no_value_are_null_in_a_csv_sheet(spark, tmp_path):
