@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.joins import salted_lookup
-from shelfledger.workspace import cut_lineage
+from shelfledger.sources.parquet import write_parquet
+from shelfledger.workspace import output_folder
 
 
 def final_successors(items: DataFrame) -> DataFrame:
@@ -31,7 +32,10 @@ def final_successors(items: DataFrame) -> DataFrame:
     finished = [progress.where(~is_open)]
     unfinished, left = progress.where(is_open), None
     while left != 0:
-        progress = cut_lineage(_leap(unfinished, union_all([*finished, unfinished])))
+        # A checkpoint would keep the joins' size estimate, whose digits multiply with every pass
+        # until planning stalls. A written table starts again from its true size.
+        progress = _leap(unfinished, union_all([*finished, unfinished]))
+        progress = write_parquet(progress, output_folder(items.sparkSession))
         finished.append(progress.where(~is_open))
         unfinished = progress.where(is_open)
         left, ended = progress.agg(F.count_if(is_open), F.count("status")).first()

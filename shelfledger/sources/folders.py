@@ -26,6 +26,12 @@ def literally(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is no plain file."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str, folders_only: bool = False) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -52,7 +58,7 @@ def _stamp(spark: SparkSession, path: str) -> tuple:
     """The size and number of the files at ``path``, and when the last write to it ended."""
     filesystem, location = _locate(spark, path)
     content = filesystem.getContentSummary(location)
-    if filesystem.getFileStatus(location).isDirectory():
+    if is_folder(spark, path):
         _, location = _locate(spark, f"{path}/{SUCCESS_MARKER}")
     ended = filesystem.exists(location) and filesystem.getFileStatus(location).getModificationTime()
     return content.getLength(), content.getFileCount(), ended

@@ -90,8 +90,11 @@ class KeyedTable:
         """Folders that no new read needs; the owner may archive or expire them."""
         latest = self.version() or 0
         live = {folder for folders in self._live_folders().values() for folder in folders}
-        older = (self._partitions_of(n) for n in self._commits_on_disk() if n < latest)
-        return [folder for found in older for folder in found.values() if folder not in live]
+        superseded = []
+        for version in (n for n in self._commits_on_disk() if n < latest):
+            parts = set(self._partitions_of(version).values())
+            superseded += sorted(parts - live) if parts & live else [self._folder(version)]
+        return superseded
 
     def _compact(self, version: int) -> None:
         since_last = range(version - self.compact_every + 1, version)

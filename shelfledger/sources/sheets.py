@@ -9,7 +9,6 @@ A sheet is stored in one of two forms:
 The ``sheet_`` part of the name may be left out.
 """
 
-import csv
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -82,16 +81,20 @@ def read_sheet(spark: SparkSession, data_dir: str, year: int) -> Sheet:
 
 
 def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
-    """Read one CSV file in parallel splits; every record must lie on one line.
+    """Read one CSV file, in parallel splits unless some cell has a line break in it.
 
     Empty cells and `MISSING_TEXTS` are null. ``row_no`` is the byte offset of the row's split plus
     its place in that split, so it follows the file's order without a sort, but is not consecutive.
     """
-    first_line = spark.read.text(path).where("_metadata.file_block_start = 0").first()
-    if first_line is None:
+    ends_in_quotes = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+    has_line_breaks = not spark.read.text(path).where(ends_in_quotes).isEmpty()
+    reader = spark.read.options(escape='"', multiLine=has_line_breaks)
+    headers = reader.csv(path).where("_metadata.file_block_start = 0").first()
+    if not headers:
         raise ValueError(f"{path} has no header line")
-    layout = Layout.from_headers(next(csv.reader([first_line.value])))
-    cells = spark.read.csv(path, schema=_cell_schema(layout), header=True, escape='"')
+    layout = Layout.from_headers([header or "" for header in headers])
+
+    cells = reader.csv(path, schema=_cell_schema(layout), header=True)
     place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
     row_no = F.col("_metadata.file_block_start") + place_in_split
     missing = ", ".join(map(repr, MISSING_TEXTS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.operators.batches import split_by_time
-from shelfledger.sources.folders import is_finished
+from shelfledger.sources.folders import is_finished, is_folder, origin_marker
 from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS, Table
 
@@ -40,20 +40,27 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table that lies in enough files is streamed where it is. Any other is first copied below
-    ``folder``, as one delivery of files per batch, in the order in which its rows arrived.
+    A table that is a folder is streamed where it is, so a later run picks up just its new files.
+    Spark cannot stream a single file in parts, so that is first cut into deliveries below
+    ``folder``.
     """
-    stored, source = table.read_as_stored(spark, data_dir), table.path(data_dir)
-    files = len(stored.inputFiles())
-    if files < batches:
-        source, files = f"{folder}/feeds/{table.name}", 0
-        deliveries = split_by_time(stored, _ARRIVAL_TIMES[table.name], batches) or [stored]
-        for number, rows in enumerate(deliveries):
-            delivery = f"{source}/delivery-{number}"
-            if not is_finished(spark, delivery):
-                write_parquet(rows, delivery)
-            files += len(spark.read.schema(table.schema).parquet(delivery).inputFiles())
-    return read_feed(spark, table, source, math.ceil(files / batches))
+    source = table.path(data_dir)
+    if not is_folder(spark, source):
+        source = f"{folder}/feeds/{table.name}"
+        _deliver(spark, table, data_dir, source, batches)
+    files = spark.read.schema(table.schema).parquet(source, recursiveFileLookup=True).inputFiles()
+    return read_feed(spark, table, source, math.ceil(len(files) / batches))
+
+
+def _deliver(spark: SparkSession, table: Table, data_dir: str, landing: str, batches: int) -> None:
+    """Copy the rows in the order in which they arrived. A replaced file is delivered anew."""
+    stored = table.read_as_stored(spark, data_dir)
+    origin = origin_marker(spark, [table.path(data_dir)])
+    deliveries = split_by_time(stored, _ARRIVAL_TIMES[table.name], batches) or [stored]
+    for number, rows in enumerate(deliveries):
+        delivery = f"{landing}/delivery_{number}{origin}"
+        if not is_finished(spark, delivery):
+            write_parquet(rows, delivery)
 
 
 def for_each_batch(

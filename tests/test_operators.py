@@ -129,3 +129,9 @@ def test_successors_equal_walking_each_chain(frame):
 
     items = frame("ItemCode string, replaced_by string", links.items())
     assert_rows(final_successors(items), map(walk, links))
+
+
+def test_a_very_long_chain_is_followed_to_its_end(spark):
+    links = ["string(id) AS ItemCode", "string(nullif(id - 1, -1)) AS replaced_by"]
+    ends = final_successors(spark.range(40_000).selectExpr(*links))
+    assert ends.where("final_code = '0' AND hops = int(ItemCode)").count() == 40_000

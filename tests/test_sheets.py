@@ -145,6 +145,19 @@ def test_a_csv_sheet_in_many_splits_gives_the_same_history(spark, tables, tmp_pa
     assert_rows(curate_sheet(from_csv), expected)
 
 
+def test_cells_of_a_csv_sheet_may_hold_line_breaks(spark, tmp_path):
+    cells = [["Item", "Long\nnote", "", "W", "Date"], ["A", "see\nB,1", "", "5", "2020-Jan-01"]]
+    write_csv(tmp_path / "2020.csv", cells)
+    history = curate_sheet(read_sheet(spark, str(tmp_path), 2020))
+    assert_rows(history.select(FIGURES), [("A", "W", JAN_1, 5.0)])
+
+
+def test_an_empty_csv_file_is_refused(spark, tmp_path):
+    (tmp_path / "2020.csv").touch()
+    with pytest.raises(ValueError, match="has no header line"):
+        read_sheet(spark, str(tmp_path), 2020)
+
+
 def test_texts_that_stand_for_no_value_are_null_in_a_csv_sheet(spark, tmp_path):
     write_csv(tmp_path / "2020.csv", [["Item", "W", "Date"], ["NA", "#N/A", ""], ["na", 'a,"b"']])
     rows = read_sheet(spark, str(tmp_path), 2020).rows.drop("row_no")

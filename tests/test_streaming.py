@@ -150,11 +150,22 @@ def test_complete_tables_get_the_same_flags_without_a_stream(spark, awkward_data
     assert_matches_sql(movement.counts_during_movement(*inputs), definition, awkward_data)
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_data, tmp_path, files):
+def test_a_second_run_takes_in_what_a_replaced_file_has_gained(spark, tables, out):
+    rows = [(n, "A", "W", "5", "2025-Jan-02", datetime(2025, 1, 2)) for n in (1, 2)]
+    junk = (3, "A", "W", "n/k", "2025-Jan-02", datetime(2025, 1, 2))
+    logs.stream_clean_logs(spark, tables(stock_logs=rows[:1]), out)
+    clean = logs.stream_clean_logs(spark, tables(stock_logs=[*rows, junk]), out)
+    assert_rows(clean.select("log_id"), [(1,), (2,)])
+    left_out = spark.read.parquet(f"{out}/{logs.SORTED_LOGS_TABLE}/verdict=left_out")
+    assert_rows(left_out.select("log_id", "as_sent.onhand_text"), [(3, "n/k")])
+
+
+@pytest.mark.parametrize("form", ["file", "folder"])
+def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_data, tmp_path, form):
     stored, sizes = STOCK_LOGS.read_as_stored(spark, awkward_data), []
-    stored.repartition(files).write.parquet(STOCK_LOGS.path(str(tmp_path)))
-    stream = replay(spark, STOCK_LOGS, str(tmp_path), str(tmp_path / "work"))
+    stored.repartition(6).write.parquet(STOCK_LOGS.path(str(tmp_path)))
+    data = {"file": awkward_data, "folder": str(tmp_path)}[form]
+    stream = replay(spark, STOCK_LOGS, data, str(tmp_path / "work"))
     settings = dict(spark.conf.getAll)
 
     query = for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/state")

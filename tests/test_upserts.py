@@ -1,6 +1,7 @@
 """The keyed table, and the jobs that merge changes into one."""
 
 import random
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfledger.plans import upserts
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_rows, files_in, rows_of
 
 SCHEMA = "id int, figure int, shelf int"
 
@@ -28,8 +29,11 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, out, partition_by
         assert_rows(table.read(), [row[:3] for row in expected.values() if not row[3]])
     assert_rows(table.written_in(version), [row[:3] for row in changes if not row[3]])
 
-    needed = {str(Path.from_uri(file).parent) for file in table.read().inputFiles()}
-    assert table.superseded_folders() and needed.isdisjoint(table.superseded_folders())
+    superseded, before = table.superseded_folders(), rows_of(table.read())
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert f"{out}/commit=1" in superseded
+    assert_rows(table.read(), before)
 
 
 def test_a_commit_that_stops_half_way_is_never_seen(spark, frame, out):
