@@ -1,6 +1,6 @@
 """Date parsing and calendar arithmetic. Nothing here depends on the session's time zone."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -64,10 +64,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
-def is_among(column: str, days: Iterable[date]) -> Column:
+def is_among(column: str, days: Collection[date | None]) -> Column:
     """Whether a date column holds one of ``days``, in a form that lets a scan skip other days."""
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
-    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    literals = ", ".join(sorted(f"DATE '{day}'" for day in days if day))
+    dated = F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+    return (dated | F.col(column).isNull()) if None in days else dated
 
 
 def week_number(day: Column | str) -> Column:

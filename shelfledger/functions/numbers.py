@@ -46,6 +46,11 @@ def clamp(value: Column | str, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def signed_log(value: Column) -> Column:
+    """A logarithmic scale that passes through 0 and mirrors itself for negatives."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def median_of(columns: Collection[str]) -> Column:
     """The middle non-null value of several columns in one row, or the lower of the middle two."""
     present = sum(F.col(name).isNotNull().cast("int") for name in columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import weekdays_between
 from shelfledger.functions.jumps import STANDARD_RULE
-from shelfledger.functions.numbers import or_zero, total
+from shelfledger.functions.numbers import or_zero, signed_log, total
 from shelfledger.models.fitting import Cluster, fit_clusters
 from shelfledger.operators.ranking import rank_all
 from shelfledger.operators.series import with_previous
@@ -47,7 +47,7 @@ def series_traits(points: DataFrame) -> DataFrame:
         "out_of_stock": F.count_if(value == 0) / days,
         "negative": F.count_if(value < 0) / days,
         "unrecorded": unrecorded / (unrecorded + days),
-        "volatility": total(F.abs(F.asinh(value) - F.asinh(previous))) / days,
+        "volatility": total(F.abs(signed_log(value) - signed_log(previous))) / days,
     }
     described = [traits[name].alias(name) for name in TRAITS]
     return with_previous(points).groupBy(SERIES).agg(F.count("*").alias("points"), *described)

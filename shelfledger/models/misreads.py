@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.numbers import clamp, median_of, or_zero
+from shelfledger.functions.numbers import clamp, median_of, or_zero, signed_log
 from shelfledger.models.fitting import area_under_roc, fit_chance
 from shelfledger.operators.cleaning import dated_figures, last_typed_per_day
 from shelfledger.operators.joins import salted_lookup
@@ -71,7 +71,7 @@ def _features() -> dict[str, Column]:
     figure = F.col("OnHand")
 
     def ratio_gap(*sides: str) -> Column:
-        scaled = [F.asinh(F.col(name) / SMALL_STOCK) for name in ("OnHand", *sides)]
+        scaled = [signed_log(F.col(name) / SMALL_STOCK) for name in ("OnHand", *sides)]
         return F.least(*[F.abs(scaled[0] - side) for side in scaled[1:]])
 
     from_levels = ratio_gap("level_before", "level_after")

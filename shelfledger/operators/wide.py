@@ -4,12 +4,13 @@ The cells of a row travel as one array. Plans then stay a few columns wide whate
 the sheet, and a single generator unpivots all blocks in one scan.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.concurrency import map_concurrently
 from shelfledger.functions.dates import parse_date
 from shelfledger.functions.literals import records_literal
 from shelfledger.functions.numbers import parse_number
@@ -20,11 +21,13 @@ from shelfledger.schema import MEASURES
 from shelfledger.sources.sheets import Sheet
 
 
-def each_year(sheets: Iterable[Sheet], transform: Callable[[Sheet], DataFrame]) -> DataFrame:
+def each_year(sheets: Sequence[Sheet], transform: Callable[[Sheet], DataFrame]) -> DataFrame:
     """Apply ``transform`` to each sheet alone and put the results together, ``Year`` first."""
-    return union_all(
-        transform(sheet).select(F.lit(sheet.year).alias("Year"), "*") for sheet in sheets
-    )
+
+    def with_year(sheet: Sheet) -> DataFrame:
+        return transform(sheet).select(F.lit(sheet.year).alias("Year"), "*")
+
+    return union_all(map_concurrently(sheets[0].rows.sparkSession, with_year, sheets))
 
 
 def pack(sheet: Sheet, columns: Sequence[SheetColumn]) -> DataFrame:

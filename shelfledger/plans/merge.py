@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.concurrency import map_concurrently
 from shelfledger.operators import wide
 from shelfledger.operators.chains import final_successors
 from shelfledger.operators.cleaning import parse_complete_rows
@@ -57,7 +58,8 @@ def merge_year_folders(
     if resume and is_finished(spark, target, marker):
         log.info("%s is up to date", target)
         return read_history(spark, target)
-    merged = write_parquet(merge_histories(read_history(spark, path) for path in years), target)
+    histories = map_concurrently(spark, lambda path: read_history(spark, path), years)
+    merged = write_parquet(merge_histories(histories), target)
     leave_marker(spark, target, marker)
     log.info("merged %d folders into %s", len(years), target)
     return merged
@@ -116,7 +118,7 @@ def consolidate_sources(
 
 def history_by_current_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the sheets' history under today's item codes, so series run on through renamings."""
-    curated = union_all(curate_sheet(sheet) for sheet in read_sheets(spark, data_dir))
+    curated = wide.each_year(read_sheets(spark, data_dir), curate_sheet)
     successors = final_successors(ITEM_MASTER.read(spark, data_dir))
     return under_final_codes(daily_points(curated), successors)
 

@@ -51,7 +51,8 @@ class _Draw(random.Random):
     def date_text(self, day: date) -> str | None:
         usual = f"{day:%Y-%b-%d}"
         spellings = [usual.upper(), f" {usual}", f"{day:%Y-%B}-{day.day} (late)", f"\t{usual}x"]
-        return self.maybe(self.choice([usual] * 6 + spellings + [self.choice(BAD_DATES)]))
+        slips = [self.choice(BAD_DATES), f"{day:%y-%b-%d}"]
+        return self.maybe(self.choice([usual] * 6 + spellings + slips))
 
     def price(self) -> Decimal | None:
         return self.maybe(Decimal(self.choice(["0.00", "0.10", "2.50", "9999999.99"])))

@@ -180,6 +180,13 @@ def test_planted_faults_get_the_top_anomaly_ranks(frame):
     assert all(reasons[fault] == fault for fault in ("negative", "jumps", "unrecorded"))
 
 
+def test_absurd_figures_get_a_finite_anomaly_score(frame):
+    sizes = (6, -1e12, 1e300)
+    points = [(str(size), "W", *point) for size in sizes for point in zip(WORKDAYS, [5, size])]
+    scored = score_series(series_traits(frame(POINTS_SCHEMA, points)), groups=2)
+    assert np.isfinite(rows_of(scored.select("anomaly_score"))).sum() == 3
+
+
 def test_deliveries_and_write_offs_are_told_from_typing_errors(frame):
     planted = [
         ("opening", range(400, 350, -5)),
