@@ -52,7 +52,7 @@ def score_repairs(readings: DataFrame, points: DataFrame, rule: JumpRule) -> Dat
         )
 
     scores = F.array([score(method, result) for method, result in methods.items()])
-    compared = repaired.join(points.withColumnRenamed("OnHand", "truth"), KEY)
+    compared = repaired.join(points.withColumnRenamed("OnHand", "truth").hint("merge"), KEY)
     return compared.agg(scores.alias("scores")).select(F.inline("scores"))
 
 
@@ -67,7 +67,7 @@ def count_error_kinds(readings: DataFrame, points: DataFrame) -> DataFrame:
     logged, closing, opening = map(F.col, ("logged", "OnHand", "prev_value"))
     return (
         readings.withColumnRenamed("OnHand", "logged")
-        .join(with_previous(points), KEY)
+        .join(with_previous(points).hint("merge"), KEY)
         .where(logged != closing)
         .groupBy("WhsCode", error_kind(logged, opening, closing).alias("kind"))
         .agg(F.count("*").alias("readings"), F.sum(F.abs(logged - closing)).alias("unit_gap"))

@@ -74,4 +74,4 @@ def last_point_before(
         .where(F.col("salt").isNotNull())
         .select(*SERIES, day, "salt", "point.*")
     )
-    return salted.join(answers, [*SERIES, day, "salt"], "left").drop("salt")
+    return salted.join(answers.hint("merge"), [*SERIES, day, "salt"], "left").drop("salt")

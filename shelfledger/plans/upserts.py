@@ -95,7 +95,8 @@ def merge_changes(table: KeyedTable, changes: DataFrame) -> int:
     """
     day = F.col("changed_at").cast("date")
     arrived = changes.withColumn("RecordDate", day).select(table.columns)
-    both = union_all([arrived, table.read_versions().drop("deleted")], allow_missing=True)
+    stored = narrow_to_batch(table.read_versions(), arrived, SERIES, arrived.count())
+    both = union_all([arrived, stored.drop("deleted")], allow_missing=True)
     # Only stored rows have a version, so a change that is sent again loses to itself.
     winners = keep_one_per_key(both, SERIES, [*CHANGE_ORDER, "version"])
     return table.commit(winners.where("version IS NULL"))

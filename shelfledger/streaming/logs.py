@@ -69,7 +69,7 @@ def start_cleaning(logs: DataFrame, folder: str, interval: str | None = None) ->
         arrival = journal.record(batch.select("log_id", number, day))
         earlier = journal.on_days(arrival.days).where(F.col("batch") < batch_id)
         repeated = arrival.narrow(earlier, ["log_id"])
-        unseen = batch.dropDuplicates(["log_id"]).join(repeated, "log_id", "left_anti")
+        unseen = batch.distinct().join(repeated, "log_id", "left_anti")
         entries = with_verdict(unseen).select("*", number)
         replace_partitions(entries, f"{folder}/{SORTED_LOGS_TABLE}", ["verdict", "batch"])
 

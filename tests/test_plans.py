@@ -52,10 +52,18 @@ def test_a_staged_sheet_is_curated_without_a_shuffle(spark, sample_data, out, pl
     staged = wide.from_staging(sheet, write_parquet(wide.normalise(sheet), out))
     plan = plan_of(curate_sheet(staged))
     assert (count(plan, "Exchange"), count(plan, "Sort")) == (0, 0)
-    # An array that the optimiser moved into a loop would be built again for each of its elements.
     assert all(f" AS {name}#" in plan for name in ("numbers", "figures", "taken", "repaired"))
 
 
+@pytest.mark.parametrize("columns", ["*", "ItemCode", "OnHand"])
+def test_no_array_of_a_sheet_is_built_again_for_each_cell(spark, awkward_data, plan_of, columns):
+    plan = plan_of(curate_sheet(read_sheet(spark, awkward_data, 2022)).select(columns))
+    open_calls = []
+    for bracket in re.findall(r"(?:lambdafunction)?\(|\)", plan):
+        open_calls = open_calls[:-1] if bracket == ")" else [*open_calls, bracket]
+        assert open_calls.count("lambdafunction(") <= 1
+
+
 @pytest.mark.parametrize(
     "name, shuffles",
     [
