@@ -1,16 +1,18 @@
 """Jobs that put several histories together into one."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.concurrency import map_concurrently
+from shelfledger.functions.dates import is_among
+from shelfledger.functions.numbers import is_finite
 from shelfledger.operators import wide
 from shelfledger.operators.chains import final_successors
 from shelfledger.operators.cleaning import parse_complete_rows
-from shelfledger.operators.dedup import greatest_per_key, keep_one_per_key, union_all
+from shelfledger.operators.dedup import keep_one_per_key, union_all
 from shelfledger.operators.repair import curate
 from shelfledger.operators.series import daily_points, usable_records
 from shelfledger.operators.sheet_curation import curate_sheet
@@ -21,6 +23,7 @@ from shelfledger.sources.parquet import (
     MERGED_FOLDER,
     YEAR_FOLDER_PREFIX,
     find_year_folders,
+    has_unique_keys,
     read_history,
     write_parquet,
 )
@@ -33,7 +36,7 @@ log = logging.getLogger(__name__)
 CONSOLIDATED_TABLE = "consolidated_history"
 
 
-def merge_histories(histories: Iterable[DataFrame]) -> DataFrame:
+def merge_histories(histories: Sequence[DataFrame]) -> DataFrame:
     """One row per item, warehouse and date: the one with the greatest ``OnHand``.
 
     Nothing is repaired, so a jump from one history to the next stays.
@@ -41,6 +44,19 @@ def merge_histories(histories: Iterable[DataFrame]) -> DataFrame:
     return keep_one_per_key(union_all(histories))
 
 
+def merge_curated(histories: Sequence[DataFrame]) -> DataFrame:
+    """`merge_histories` for histories that each have one row per key already.
+
+    Keys can then clash only on the few days that several histories share, such as around New Year.
+    Only the rows of those days are shuffled.
+    """
+    origins = union_all(rows.withColumn("origin", F.lit(n)) for n, rows in enumerate(histories))
+    days = origins.groupBy("RecordDate").agg((F.min("origin") < F.max("origin")).alias("shared"))
+    shared = is_among("RecordDate", [day for day, _ in days.where("shared").collect()])
+    rows = union_all(histories)
+    return rows.where(~shared.eqNullSafe(True)).unionByName(keep_one_per_key(rows.where(shared)))
+
+
 def merge_year_folders(
     spark: SparkSession, folder: str, prefix: str = YEAR_FOLDER_PREFIX, resume: bool = False
 ) -> DataFrame | None:
@@ -59,7 +75,8 @@ def merge_year_folders(
         log.info("%s is up to date", target)
         return read_history(spark, target)
     histories = map_concurrently(spark, lambda path: read_history(spark, path), years)
-    merged = write_parquet(merge_histories(histories), target)
+    curated = all(has_unique_keys(spark, path) for path in years)
+    merged = write_parquet((merge_curated if curated else merge_histories)(histories), target)
     leave_marker(spark, target, marker)
     log.info("merged %d folders into %s", len(years), target)
     return merged
@@ -69,7 +86,8 @@ def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The greatest finite figure per complete key over several named histories.
 
     ``source`` names the history that has the figure, on ties the first in the alphabet, and
-    ``source_count`` says how many have the key.
+    ``source_count`` says how many have the key. A history that has a key on several rows is taken
+    at its greatest figure, and not at all if that is NaN or infinite.
     """
     names = sorted(sources)
     aligned = union_all(
@@ -81,17 +99,19 @@ def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name in names
     )
-    best_of_each = [F.max(F.when(F.col("source") == name, F.col("OnHand"))) for name in names]
-    best = F.max("OnHand")
-    holders = [F.when(figure == best, name) for name, figure in zip(names, best_of_each)]
+    greatest = [F.max(F.when(F.col("source") == name, F.col("OnHand"))) for name in names]
+    figures = [F.when(is_finite(figure), figure) for figure in greatest]
+    best = F.array_max(F.array(figures))
+    holders = [F.when(figure == best, name) for name, figure in zip(names, figures)]
     return (
-        usable_records(aligned.dropna(subset=SERIES))
+        aligned.dropna(subset=KEY)
         .groupBy(KEY)
         .agg(
             best.alias("OnHand"),
             F.coalesce(*holders).alias("source"),
-            sum(figure.isNotNull().cast("int") for figure in best_of_each).alias("source_count"),
+            sum(figure.isNotNull().cast("int") for figure in figures).alias("source_count"),
         )
+        .where(F.col("source_count") > 0)
     )
 
 
@@ -102,13 +122,13 @@ def consolidate_sources(
 
     Each source first gets its own usual treatment, and every figure notes where it came from.
     """
-    history = STOCK_HISTORY.read(spark, data_dir)
+    sheets = wide.each_year(read_sheets(spark, data_dir), curate_sheet)
     consolidated = consolidate(
         {
-            "export": parse_exports(EXPORT_LINES.read(spark, data_dir)),
-            "history": greatest_per_key(in_year_folders(history)),
+            "export": usable_records(parse_exports(EXPORT_LINES.read(spark, data_dir))),
+            "history": in_year_folders(STOCK_HISTORY.read(spark, data_dir)),
             "log": curate(parse_complete_rows(STOCK_LOGS.read(spark, data_dir))),
-            "sheet": wide.each_year(read_sheets(spark, data_dir), curate_sheet),
+            "sheet": usable_records(sheets),
         }
     )
     path = f"{output_folder(spark, output_dir)}/{CONSOLIDATED_TABLE}"

@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, folder: str, folders_only: bool = False) ->
     )
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all the files at or below ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def origin_marker(spark: SparkSession, inputs: Iterable[str], settings: object = None) -> str:
     """A marker name that stands for the ``inputs`` as they are now, and for the ``settings``.
 

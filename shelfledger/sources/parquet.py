@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.schema import HISTORY_COLUMNS, HISTORY_TYPES
-from shelfledger.sources.folders import list_names, literally
+from shelfledger.sources.folders import (
+    is_finished,
+    leave_marker,
+    list_names,
+    literally,
+    total_bytes,
+)
 from shelfledger.sources.tables import with_standard_spelling
 
 # Folder names that the reporting side expects.
@@ -49,6 +55,20 @@ def scan_like(frame: DataFrame, path: str) -> DataFrame:
     return stored if stored.columns == frame.columns else stored.select(frame.columns)
 
 
+def mark_unique_keys(spark: SparkSession, path: str) -> None:
+    """Note that the history at ``path`` has one row per key, for as long as nothing is added."""
+    leave_marker(spark, path, _unique_keys_marker(spark, path))
+
+
+def has_unique_keys(spark: SparkSession, path: str) -> bool:
+    """Whether `mark_unique_keys` was called on the history as it is now."""
+    return is_finished(spark, path, _unique_keys_marker(spark, path))
+
+
+def _unique_keys_marker(spark: SparkSession, path: str) -> str:
+    return f"_UNIQUE_KEYS_IN_{total_bytes(spark, path)}_BYTES"
+
+
 def find_year_folders(
     spark: SparkSession, folder: str, prefix: str = YEAR_FOLDER_PREFIX
 ) -> list[str]:

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from shelfledger.plans import curate
+from shelfledger.plans.merge import merge_year_folders
 from shelfledger.plans.rebuild import rebuild_history
 from shelfledger.schema import HISTORY_TYPES
 from shelfledger.sources.database import DatabaseTable, embedded_database
-from shelfledger.sources.parquet import MERGED_FOLDER
+from shelfledger.sources.parquet import MERGED_FOLDER, has_unique_keys, write_parquet
 from tests.compare import assert_rows, files_in, rows_of
 from tests.tables import one_item_sheet, write_tables
 
@@ -113,6 +114,16 @@ def test_a_rebuild_goes_on_from_the_first_unfinished_stage(spark, tables, out, r
     assert files_in(out) - before == files_in(merged)
 
 
+def test_rows_added_to_a_curated_year_are_still_merged_away(spark, data, out):
+    history = curate.curate_year(spark, data, 2021, output_dir=out)
+    path = f"{out}/cleaned_stock_parquet_2021"
+    assert has_unique_keys(spark, path)
+
+    write_parquet(history, path, "append")
+    assert not has_unique_keys(spark, path)
+    assert figures(merge_year_folders(spark, out)) == [100, 400]
+
+
 def test_a_rebuild_loads_the_database_when_asked_to(spark, data, out):
     with pytest.raises(ValueError, match="password"):
         rebuild_history(spark, data, output_dir=out, settings={})

@@ -1,6 +1,5 @@
 """No job may send a flooded key, or a flood of copies, to one task."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -12,6 +11,7 @@ from shelfledger.operators.series import by_date
 from shelfledger.sources.tables import STOCK_HISTORY
 from tests.awkward import FOLDERS, awkward_tables
 from tests.event_log import RUN_LABEL, read_footprints
+from tests.overlap import run_selected
 from tests.tables import write_tables
 
 JOBS = find_jobs()
@@ -67,12 +67,9 @@ def run_on_flood(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def footprints(request, spark, run_on_flood):
     """Gives the footprint of any of the selected jobs, which all run side by side."""
-    selected = (item for item in request.session.items if "footprints" in item.fixturenames)
-    with ThreadPoolExecutor(4) as pool:
-        names = sorted({item.callspec.id for item in selected})
-        runs = {name: pool.submit(run_on_flood, JOBS[name]) for name in names}
+    runs = run_selected(request, lambda name: run_on_flood(JOBS[name]))
     found = read_footprints(spark)
-    return lambda name: runs[name].result() or found[name]
+    return lambda name: runs(name) or found[name]
 
 
 def test_a_window_over_raw_rows_would_be_noticed(spark, run_on_flood):

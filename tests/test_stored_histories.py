@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 
 from shelfledger.plans.check import inspect_history
 from shelfledger.plans.cleanup import SCREENED_LOGS_TABLE, quarantine_bad_logs
-from shelfledger.plans.merge import merge_histories, merge_year_folders
+from shelfledger.plans.merge import merge_curated, merge_histories, merge_year_folders
 from shelfledger.plans.snapshots import SNAPSHOT_TABLE, nightly_snapshot
 from shelfledger.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, HISTORY_TYPES
 from shelfledger.sources.parquet import MERGED_FOLDER, YEAR_FOLDER_PREFIX, write_parquet
@@ -78,6 +78,15 @@ def test_merging_again_or_in_another_order_changes_nothing(spark, awkward_data):
     assert_rows(merge_histories([merged, *reversed(parts)]), rows_of(merged))
 
 
+@pytest.mark.parametrize("shared", [[], [DAY], [DAY, None]])
+def test_curated_histories_merge_the_same_by_their_shared_days_alone(frame, shared):
+    histories = [
+        frame(HISTORY_SCHEMA, [(*record("A", figure)[:-1], day) for day in days])
+        for figure, days in [(1.0, [None, date(2024, 6, 1), DAY]), (2.0, [*shared, date.max])]
+    ]
+    assert_rows(merge_curated(histories), rows_of(merge_histories(histories)))
+
+
 def test_the_check_reports_schema_uncut_rows_and_counts(spark, frame, out, reported):
     long_code = "X" * 300
     write_parquet(frame(HISTORY_SCHEMA, [record(long_code, 1.0)] * 11 + [record(None, 1.0)]), out)
