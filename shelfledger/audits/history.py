@@ -37,7 +37,8 @@ def estimate_coverage(history: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *[F.hll_sketch_agg(F.xxhash64(*of), SKETCH_BITS).alias(n) for n, of in counted.items()],
     )
-    also_overall = folders.withColumn("folder", F.explode(F.array("folder", F.lit(None))))
+    own_and_null = F.array_distinct(F.array("folder", F.lit(None)))
+    also_overall = folders.withColumn("folder", F.explode(own_and_null))
     # This row makes sure of the overall line even when there is no folder.
     no_folder = constant_rows(history.sparkSession, [(None,)], "folder string")
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]

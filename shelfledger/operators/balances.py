@@ -21,17 +21,27 @@ def latest_changes(changes: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
     return keep_one_per_key(changes, keys, CHANGE_ORDER)
 
 
-def nightly_balances(changes: DataFrame, first_night: date, last_night: date) -> DataFrame:
-    """Every live balance at the snapshot hour of each night, in the standard columns.
+def standing_changes(changes: DataFrame, first_night: date, last_night: date) -> DataFrame:
+    """The changes that decide a snapshot, each for the nights from ``RecordDate`` to ``until``.
 
     Each series is reduced to its last change per business day, all earlier days counting as the
-    first night. That change is then repeated for the nights until the next one.
+    first night. That change stands until the night before the next one.
     """
     day = business_day(F.col("changed_at"))
-    in_time = changes.drop("arrived_at").where(day <= F.lit(last_night))
+    in_time = changes.where(day <= F.lit(last_night))
     deciding = latest_changes(
         in_time.withColumn("RecordDate", F.greatest(day, F.lit(first_night))), KEY
     )
     until = F.coalesce(F.date_sub(F.lead("RecordDate").over(by_date()), 1), F.lit(last_night))
-    live = deciding.withColumn("until", until).where(~F.col("removed"))
-    return as_history(live.withColumn("RecordDate", F.explode(F.sequence("RecordDate", "until"))))
+    return deciding.withColumn("until", until)
+
+
+def for_each_night(standing: DataFrame) -> DataFrame:
+    """Repeat each of the `standing_changes` for every night that it decides."""
+    return standing.withColumn("RecordDate", F.explode(F.sequence("RecordDate", "until")))
+
+
+def nightly_balances(changes: DataFrame, first_night: date, last_night: date) -> DataFrame:
+    """Every live balance at the snapshot hour of each night, in the standard columns."""
+    standing = standing_changes(changes.drop("arrived_at"), first_night, last_night)
+    return as_history(for_each_night(standing.where(~F.col("removed"))))

@@ -6,7 +6,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.balances import nightly_balances
+from shelfledger.functions.dates import business_day
+from shelfledger.operators.balances import for_each_night, nightly_balances, standing_changes
 from shelfledger.sources.folders import list_names
 from shelfledger.sources.parquet import replace_partitions, scan_like, write_parquet
 from shelfledger.sources.tables import BALANCE_CHANGES
@@ -58,3 +59,23 @@ def nightly_snapshot(
     nights = [night for night in (first_night, last_night) if night] or DEFAULT_NIGHTS
     table = f"{output_folder(spark, output_dir)}/{SNAPSHOT_TABLE}"
     return capture_nights(BALANCE_CHANGES.read(spark, data_dir), table, *nights)
+
+
+def stale_nights(
+    spark: SparkSession,
+    data_dir: str,
+    first_night: date = DEFAULT_NIGHTS[0],
+    last_night: date = DEFAULT_NIGHTS[1],
+) -> DataFrame:
+    """List the nights to capture again, because changes that decide them arrived after 23:00.
+
+    A night that was last captured before its ``complete_since`` misses at least one of them.
+    """
+    standing = standing_changes(BALANCE_CHANGES.read(spark, data_dir), first_night, last_night)
+    too_late = business_day(F.col("arrived_at")) > F.col("RecordDate")
+    return (
+        for_each_night(standing.where(too_late))
+        .where(too_late)
+        .groupBy("RecordDate")
+        .agg(F.count("*").alias("stale_balances"), F.max("arrived_at").alias("complete_since"))
+    )

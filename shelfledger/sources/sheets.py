@@ -94,12 +94,13 @@ def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
         raise ValueError(f"{path} has no header line")
     layout = Layout.from_headers([header or "" for header in headers])
 
-    cells = reader.csv(path, schema=_cell_schema(layout), header=True)
+    cells = reader.csv(path, schema=_cell_schema(layout))
     place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
     row_no = F.col("_metadata.file_block_start") + place_in_split
     missing = ", ".join(map(repr, MISSING_TEXTS))
     values = [F.expr(f"if({c} IN ({missing}), NULL, {c}) AS {c}") for c in cells.columns]
-    return Sheet(year, path, layout, cells.select(row_no.alias("row_no"), *values))
+    below_header = cells.select(row_no.alias("row_no"), *values).where("row_no > 0")
+    return Sheet(year, path, layout, below_header)
 
 
 def _read_parquet_sheet(spark: SparkSession, path: str, year: int, headers: list[str]) -> Sheet:

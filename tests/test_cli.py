@@ -50,6 +50,14 @@ def test_curate_merge_check_and_load(spark, tables, out, monkeypatch, reported):
     assert_rows(loaded.select("OnHand"), [(100,), (400,), (100,), (100,)])
 
 
+def test_a_rebuilt_history_can_be_reported_on(spark, tables, out):
+    data = tables(sheets={2020: one_item_sheet(2020, [100, 400])})
+    main(["rebuild_history", data, "--save", f"{out}/stock_history.parquet"])
+    jobs = find_jobs()
+    assert_rows(jobs["rolling_stock_levels"](spark, out).select("mean_stock"), [(100,), (250,)])
+    assert_rows(jobs["approx_coverage_counts"](spark, out), [(None, 2, 1, 1, 2)])
+
+
 def test_a_result_is_shown_or_saved(spark, tables, out, capsys):
     data = tables(stock_logs=[(7, "A", "W", "1", "2024-jan-5")])
     main(["reformat_dates", data])

@@ -60,8 +60,10 @@ class Feed:
         self.stream = read_feed(spark, table, str(self.folder), files_per_batch=1)
 
     def deliver(self, rows: list) -> None:
-        name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.table.schema, rows), self.folder / name)
+        """Add one file. It is hidden until it is complete, as a running stream requires."""
+        name, hidden = f"{len(list(self.folder.iterdir()))}.parquet", self.folder / ".arriving"
+        pq.write_table(arrow_table(self.table.schema, rows), hidden)
+        hidden.rename(self.folder / name)
 
 
 @pytest.fixture
@@ -117,6 +119,21 @@ def test_a_late_reading_restates_the_day_after_it(spark, tmp_path, out):
     assert_rows(after((late, 990)), [(old, 10), (late, 10), (new, 1000)])
 
 
+def test_a_stream_with_an_interval_follows_its_folder(spark, tmp_path, out):
+    feed, at = Feed(spark, BALANCE_CHANGES, tmp_path), datetime(2025, 2, 3)
+    query = balances.start_live_balances(feed.stream, out, interval="100 milliseconds")
+    try:
+        for change_id, on_hand in enumerate([8.0, 6.0]):
+            feed.deliver([change(change_id, at, on_hand)])
+            # The first call may end with a look at the folder that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            live = balances.live_balances_table(spark, out).read()
+            assert_rows(live.select("OnHand", "available"), [(on_hand, on_hand - 5)])
+    finally:
+        query.stop()
+
+
 def test_a_late_change_withdraws_an_alert_and_a_recovery_closes_it(spark, tmp_path, out):
     feed = Feed(spark, BALANCE_CHANGES, tmp_path)
 
