@@ -4,6 +4,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +77,13 @@ def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
     filesystem.createNewFile(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file that does not exist yet."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
 def is_finished(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
     """Whether a write to ``folder`` ran to its end and left ``marker``."""
     filesystem, location = _locate(spark, f"{folder}/{marker}")
