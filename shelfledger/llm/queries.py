@@ -1,23 +1,57 @@
-"""Each operator applied to its whole table in a data folder.
+"""Each operator applied, with its default settings, to its whole table in a data folder."""
 
-Where an operator's output is as large as the corpus, the query gives a digest of it instead.
-"""
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.bpe import tokenize
 from shelfledger.llm.chat import format_chats
+from shelfledger.llm.decontamination import find_leaks
 from shelfledger.llm.exact_dedup import find_copies
+from shelfledger.llm.jaccard import JaccardJoin
+from shelfledger.llm.line_dedup import drop_repeated_lines
+from shelfledger.llm.pii import find_personal_data
+from shelfledger.llm.pii_labelers import BASE_KINDS
 from shelfledger.llm.token_counts import token_histogram
+from shelfledger.llm.toxicity import fit_toxicity, score_toxicity
 from shelfledger.sources.folders import literally
 
+# One document in this many keeps its label back, so that the scorer can be measured.
+HELD_OUT_ONE_IN = 5
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark``, ``conversations`` or ``pages``, as stored."""
     return spark.read.parquet(literally(f"{data_dir}/{name}.parquet"))
 
 
+def is_held_out() -> Column:
+    """Whether the label of ``doc_id`` is kept back. That of a null id is not, as it has none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that may be learnt from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains, as they are or filled in anew."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id that a chain of near copies leads to."""
+    return JaccardJoin(read_table(spark, data_dir, "documents")).components()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were kept back."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which copy of its text stays, white space aside."""
     return find_copies(read_table(spark, data_dir, "documents"))
@@ -41,3 +75,27 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the conversations that are no earlier snapshot of another."""
     return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every document's spans of personal data, and count and digest the base ones."""
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    base = F.filter("spans", lambda span: span["base"])
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the runs of lines that repeat earlier ones."""
+    return drop_repeated_lines(read_table(spark, data_dir, "documents"))
