@@ -42,7 +42,8 @@ LOOK_ALIKES = {
 SPACERS = " ._*-"
 
 # Channel costs, as negative natural logarithms. The language model sees all that is no letter as
-# one symbol, so a sign that is read as itself pays for being that particular sign.
+# one symbol, so a sign that is read as itself pays for being that particular sign, unless it is
+# as common as the exclamation mark.
 LOOK_ALIKE_COST = 2.0
 REPETITION_COST = 4.0
 SPACER_COST = 0.5
@@ -148,7 +149,8 @@ def lattice(stretch: str) -> list[list[tuple[str, bytes, float]]]:
 
 @lru_cache(4096)
 def _readings(character: str, times: int) -> list[tuple[str, bytes, float]]:
-    costs = {character * times: SIGN_COST if character in LOOK_ALIKES else 0.0}
+    is_rare_sign = character in LOOK_ALIKES and character != "!"
+    costs = {character * times: SIGN_COST * min(times, 2) * is_rare_sign}
     if character in SPACERS:
         costs[""] = SPACER_COST * times**2
     for letter in character if character.isalpha() else LOOK_ALIKES.get(character, ""):

@@ -2,8 +2,8 @@
 
 Texts are restored under a character model of the whole corpus (see `deobfuscation`). The scorer
 learns from labelled examples which word stems are far more common in toxic texts, in whatever
-language, and a logistic model turns the weight of the stems in a text into a probability. No word
-list is built in. Scoring reads only the text, and needs no shuffle.
+language, and a logistic model turns the density of those stems in a text into a probability. No
+word list is built in. Scoring reads only the text, and needs no shuffle.
 """
 
 import math
@@ -28,7 +28,7 @@ MAX_EXAMPLES_PER_CLASS = 5_000
 MAX_STEMS = 50_000
 
 # Stems are the starts of a word followed by a space, so a short word is also a stem as a whole.
-STEM_LENGTHS = range(3, 11)
+STEM_LENGTHS = range(4, 11)
 # A stem counts once it is this many times as common in toxic texts as in clean ones.
 MIN_LIFT = 4.0
 # The logistic model sees each example through stems that were weighed without its fold.
@@ -52,8 +52,8 @@ class ToxicityModel:
 
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for words in _restored_words(batches, self.character_model):
-                features = _features(words, self.stems, self.stem_weights)
-                yield pa.array(logistic(features @ self.coefficients))
+                evidence = _evidence(words, self.stems, self.stem_weights)
+                yield pa.array(logistic(np.polyval(self.coefficients, evidence)))
 
         return F.arrow_udf(toxicity, "double")(text)
 
@@ -155,22 +155,22 @@ def _weigh_stems(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
 
 
 def _calibrate(examples: DataFrame, stems: pa.Array, fold_weights: np.ndarray) -> np.ndarray:
-    """Logistic coefficients by Newton's method, from four numbers per drawn example."""
+    """The logistic slope and intercept by Newton's method, from one number per drawn example."""
 
-    def held_out_features(texts: pa.Array, folds: pa.Array) -> pa.Array:
+    def held_out_evidence(texts: pa.Array, folds: pa.Array) -> pa.Array:
         by_fold = [
-            [_features(words, stems, weights) for weights in fold_weights]
+            [_evidence(words, stems, weights) for weights in fold_weights]
             for words in map(split_words, text_blocks([texts]))
         ]
-        own = np.concatenate(by_fold, axis=1)[folds.to_numpy(), np.arange(len(texts))]
-        return pa.array(own.tolist(), pa.list_(pa.float64()))
+        return pa.array(np.concatenate(by_fold, axis=1)[folds.to_numpy(), np.arange(len(texts))])
 
     # The fit starts from, and leans towards, a model that finds every text clean.
-    start = coefficients = np.array([-4.0, 0.0, 0.0, 0.0])
+    start = coefficients = np.array([0.0, -4.0])
     if not len(stems):
         return start
-    measured = F.arrow_udf(held_out_features, "array<double>")("words", "fold")
-    features, toxic = map(np.array, zip(*sorted(examples.select(measured, "toxic").collect())))
+    measured = F.arrow_udf(held_out_evidence, "double")("words", "fold")
+    evidence, toxic = np.array(sorted(examples.select(measured, "toxic").collect())).T
+    features = np.vander(evidence, 2)
     for _ in range(100):
         chance = logistic(features @ coefficients)
         slope = features.T @ (chance - toxic) + RIDGE * (coefficients - start)
@@ -186,17 +186,13 @@ def _restored_words(batches: Iterator[pa.Array], character_model: np.ndarray) ->
         yield split_words(pc.replace_substring_regex(restorer.restore(texts), r"[^\pL\pM ]+", " "))
 
 
-def _features(words: Words, stems: pa.Array, stem_weights: np.ndarray) -> np.ndarray:
-    """For each text: 1, and the sum, density and peak of its words' heaviest stems."""
+def _evidence(words: Words, stems: pa.Array, stem_weights: np.ndarray) -> np.ndarray:
+    """For each text, the density of its words' heaviest stems on a logarithmic scale from 0."""
     ended = pc.binary_join_element_wise(words.distinct.cast(pa.string()), "", " ")
     weights, heaviest = np.append(stem_weights, 0.0), np.zeros(len(ended))
     for length in STEM_LENGTHS:
         places = pc.index_in(pc.utf8_slice_codeunits(ended, 0, length), stems)
         heaviest = np.maximum(heaviest, weights[places.fill_null(len(stems)).to_numpy()])
     n_words = np.diff(words.offsets)
-    hits = np.flatnonzero(heaviest[words.codes])
-    owners, hit_weights = owners_of(n_words)[hits], heaviest[words.codes[hits]]
-    total, peak = np.bincount(owners, hit_weights, len(n_words)), np.zeros(len(n_words))
-    np.maximum.at(peak, owners, hit_weights)
-    density = total * STEADYING_WORDS / (n_words + STEADYING_WORDS)
-    return np.column_stack([np.ones(len(n_words)), *np.log1p([total, density, peak])])
+    total = np.bincount(owners_of(n_words), heaviest[words.codes], len(n_words))
+    return np.log1p(total * STEADYING_WORDS / (n_words + STEADYING_WORDS))
