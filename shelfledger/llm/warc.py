@@ -104,6 +104,9 @@ def _records(parts: Iterable[bytes]) -> Iterator[bytes]:
     for part in chain(parts, [None]):
         if part is not None:
             pending += _BORDER + part if pending else RECORD_START + part.removeprefix(RECORD_START)
+        elif _claimed_size(pending) == len(pending) + len(RECORD_END):
+            # Where the next task takes over, the reader has swallowed the end of the last record.
+            pending += RECORD_END
         while pending and ((size := _claimed_size(pending)) < len(pending) or part is None):
             if not size or not pending.startswith(RECORD_END, size - len(RECORD_END)):
                 border = pending.find(_BORDER)
