@@ -8,8 +8,8 @@ from shelfledger.functions.literals import constant_rows
 from shelfledger.functions.numbers import is_finite, total
 from shelfledger.operators.quality import column_profile
 from shelfledger.operators.series import fill_calendar, steps
-from shelfledger.plans.merge import in_year_folders
 from shelfledger.schema import KEY, SERIES
+from shelfledger.sources.parquet import read_captured_years
 from shelfledger.sources.points import read_points
 from shelfledger.sources.tables import STOCK_HISTORY
 
@@ -51,7 +51,7 @@ def estimate_coverage(history: DataFrame) -> DataFrame:
 
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the keys for which the yearly folders disagree, before the merge hides it."""
-    return conflicting_keys(in_year_folders(STOCK_HISTORY.read(spark, data_dir)))
+    return conflicting_keys(read_captured_years(spark, data_dir))
 
 
 def conflicting_keys(history: DataFrame) -> DataFrame:

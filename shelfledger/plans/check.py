@@ -74,7 +74,7 @@ def schema_check(
 ) -> DataFrame:
     """Compare the stored schemas of tables with the standard one; only file footers are read."""
     return union_all(
-        schema_drift(spark.read.parquet(f"{data_dir}/{name}.parquet")).select(
+        schema_drift(spark.read.parquet(literally(f"{data_dir}/{name}.parquet"))).select(
             F.lit(name).alias("table_name"), "*"
         )
         for name in tables

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import TYPED_DATE_FORMAT
 from shelfledger.sources import exports
+from shelfledger.sources.folders import literally
 from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.points import read_points
 from shelfledger.sources.tables import EXPORT_LINES
@@ -106,4 +107,5 @@ def export_wide_sheet(
     writer = dated.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("Year").options(**_CSV_OPTIONS).csv(path)
     reader = spark.read.schema(dated.schema).options(multiLine=True, lineSep="\n", **_CSV_OPTIONS)
-    return reader.csv(path).drop("Year").withColumn("ItemCode", F.coalesce("ItemCode", F.lit("")))
+    stored = reader.csv(literally(path)).drop("Year")
+    return stored.withColumn("ItemCode", F.coalesce("ItemCode", F.lit("")))

@@ -12,6 +12,7 @@ from shelfledger.functions.dates import parse_date
 from shelfledger.functions.numbers import parse_number
 from shelfledger.functions.text import empty_to_null, without_spaces
 from shelfledger.schema import HISTORY_COLUMNS, HISTORY_TYPES
+from shelfledger.sources.folders import literally
 
 SKIPPED, WELL_FORMED, MALFORMED = LINE_KINDS = ("skipped", "well_formed", "malformed")
 
@@ -25,7 +26,7 @@ _PARSERS = {"string": empty_to_null, "double": parse_number, "date": parse_date}
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files in ``folder``."""
-    return spark.read.text(folder).select(
+    return spark.read.text(literally(folder)).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line_text"),

@@ -3,13 +3,15 @@
 import hashlib
 import json
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_HIDDEN_NAME = re.compile(r"\..*|_[^=]*")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -45,10 +47,19 @@ def list_names(spark: SparkSession, folder: str, folders_only: bool = False) ->
     )
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all the files at or below ``path``."""
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The relative path, length and modification time of each file that a scan would read."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+
+    def below(status, relative: str) -> Iterator[tuple[str, int, int]]:
+        if status.isFile():
+            yield relative, status.getLen(), status.getModificationTime()
+            return
+        for entry in filesystem.listStatus(status.getPath()):
+            if not _HIDDEN_NAME.fullmatch(name := entry.getPath().getName()):
+                yield from below(entry, f"{relative}/{name}")
+
+    return below(filesystem.getFileStatus(location), "")
 
 
 def origin_marker(spark: SparkSession, inputs: Iterable[str], settings: object = None) -> str:
@@ -57,20 +68,10 @@ def origin_marker(spark: SparkSession, inputs: Iterable[str], settings: object =
     A job takes it before it reads and leaves it after it has written. A later run that arrives at
     the same name knows that the output is up to date.
     """
-    origin = json.dumps([[_stamp(spark, path) for path in inputs], settings])
+    origin = json.dumps([[sorted(data_files(spark, path)) for path in inputs], settings])
     return f"_ORIGIN_{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple:
-    """The size and number of the files at ``path``, and when the last write to it ended."""
-    filesystem, location = _locate(spark, path)
-    content = filesystem.getContentSummary(location)
-    if is_folder(spark, path):
-        _, location = _locate(spark, f"{path}/{SUCCESS_MARKER}")
-    ended = filesystem.exists(location) and filesystem.getFileStatus(location).getModificationTime()
-    return content.getLength(), content.getFileCount(), ended
-
-
 def leave_marker(spark: SparkSession, folder: str, marker: str) -> None:
     """Put an empty file in ``folder``. Readers skip it if its name starts with an underscore."""
     filesystem, location = _locate(spark, f"{folder}/{marker}")

@@ -11,9 +11,9 @@ from shelfledger.sources.folders import (
     leave_marker,
     list_names,
     literally,
-    total_bytes,
+    origin_marker,
 )
-from shelfledger.sources.tables import with_standard_spelling
+from shelfledger.sources.tables import STOCK_HISTORY, with_standard_spelling
 
 # Folder names that the reporting side expects.
 YEAR_FOLDER_PREFIX = "cleaned_stock_parquet_"
@@ -56,7 +56,7 @@ def scan_like(frame: DataFrame, path: str) -> DataFrame:
 
 
 def mark_unique_keys(spark: SparkSession, path: str) -> None:
-    """Note that the history at ``path`` has one row per key, for as long as nothing is added."""
+    """Note that the history at ``path`` has one row per key, for as long as no file changes."""
     leave_marker(spark, path, _unique_keys_marker(spark, path))
 
 
@@ -66,7 +66,7 @@ def has_unique_keys(spark: SparkSession, path: str) -> bool:
 
 
 def _unique_keys_marker(spark: SparkSession, path: str) -> str:
-    return f"_UNIQUE_KEYS_IN_{total_bytes(spark, path)}_BYTES"
+    return f"_UNIQUE_KEYS{origin_marker(spark, [path])}"
 
 
 def find_year_folders(
@@ -77,6 +77,12 @@ def find_year_folders(
     return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
 
+def read_captured_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured rows whose ``folder`` a merge would take, which leaves out trial runs."""
+    STOCK_HISTORY.require(spark, data_dir, "folder")
+    return STOCK_HISTORY.read(spark, data_dir).where(F.col("folder").startswith(YEAR_FOLDER_PREFIX))
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """A stored history as the eight standard columns, matched by name and cast to their types."""
     stored = with_standard_spelling(spark.read.parquet(literally(path)))

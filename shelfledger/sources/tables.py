@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.schema import HISTORY_COLUMNS
+from shelfledger.sources.folders import literally
 
 _STANDARD_SPELLING = {name.lower(): name for name in HISTORY_COLUMNS}
 
@@ -32,7 +33,13 @@ class Table:
         return self.rename(self.read_as_stored(spark, data_dir))
 
     def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(data_dir))
+        return spark.read.schema(self.schema).parquet(literally(self.path(data_dir)))
+
+    def require(self, spark: SparkSession, data_dir: str, column: str) -> None:
+        """Fail unless ``column`` is stored; otherwise it would be read as null."""
+        stored = spark.read.parquet(literally(self.path(data_dir))).columns
+        if column not in map(str.lower, stored):
+            raise ValueError(f"{self.path(data_dir)} lacks the column {column}")
 
     def rename(self, stored: DataFrame) -> DataFrame:
         return with_standard_spelling(stored.withColumnsRenamed(self.renames))
