@@ -24,6 +24,7 @@ def rebuild_history(
     rel_jump: float = REL_JUMP,
     output_dir: str | None = None,
     settings: Settings | None = None,
+    multiline_cells: bool = False,
 ) -> DataFrame:
     """Curate every sheet into its yearly folder, merge the folders and check the result.
 
@@ -32,8 +33,8 @@ def rebuild_history(
     """
     if settings is not None:
         DatabaseTable.from_settings(settings)
-    folder = output_folder(spark, output_dir)
-    sheets, rule = read_sheets(spark, data_dir), JumpRule(abs_jump, rel_jump)
+    folder, rule = output_folder(spark, output_dir), JumpRule(abs_jump, rel_jump)
+    sheets = read_sheets(spark, data_dir, multiline_cells=multiline_cells)
 
     backfill(spark, sheets, lambda year: f"{folder}/{YEAR_FOLDER_PREFIX}{year}", rule)
     history = merge_year_folders(spark, folder, resume=True)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.layout import Layout
-from shelfledger.sources.folders import list_names
+from shelfledger.sources.folders import list_names, literally
 from shelfledger.sources.tables import SHEET_HEADERS
 
 _SHEET_NAME = re.compile(r"(?:sheet_)?([0-9]{4})\.(?:parquet|csv)")
@@ -30,6 +30,11 @@ MISSING_TEXTS = (
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_COUNTER_BITS = 33
 
+# The cells at the start of a CSV text that leave no quote open. A quote is special only at the
+# start of a cell. Text may follow the closing one, unless that would swallow a separator.
+_CLOSED_CELL = r'''(?:"(?:[^"]++|"")*+"|(?:"[^",\r\n]*+"|(?!"))[^,\r\n]*+)'''
+_CLOSED_CELLS = rf"\A\x{{FEFF}}?+(?:{_CLOSED_CELL}(?:[,\r\n]|\z))*+"
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -55,9 +60,12 @@ def find_sheets(spark: SparkSession, data_dir: str) -> dict[int, str]:
 
 
 def read_sheets(
-    spark: SparkSession, data_dir: str, years: Iterable[int] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    years: Iterable[int] | None = None,
+    multiline_cells: bool = False,
 ) -> list[Sheet]:
-    """The sheets of the given years, or all that ``data_dir`` holds."""
+    """The sheets of the given years, or all that ``data_dir`` holds. See `read_csv_sheet`."""
     paths = find_sheets(spark, data_dir)
     if not paths:
         raise FileNotFoundError(f"no yearly sheet in {data_dir}")
@@ -70,31 +78,36 @@ def read_sheets(
     return [
         _read_parquet_sheet(spark, paths[year], year, headers[year])
         if year in headers
-        else read_csv_sheet(spark, paths[year], year)
+        else read_csv_sheet(spark, paths[year], year, multiline_cells)
         for year in years
     ]
 
 
-def read_sheet(spark: SparkSession, data_dir: str, year: int) -> Sheet:
+def read_sheet(
+    spark: SparkSession, data_dir: str, year: int, multiline_cells: bool = False
+) -> Sheet:
     """The sheet of one year."""
-    return read_sheets(spark, data_dir, [year])[0]
+    return read_sheets(spark, data_dir, [year], multiline_cells)[0]
+
 
+def read_csv_sheet(
+    spark: SparkSession, path: str, year: int, multiline_cells: bool = False
+) -> Sheet:
+    """Read one CSV file in parallel splits, and fail if it opens a quote that it does not close.
 
-def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
-    """Read one CSV file, in parallel splits unless some cell has a line break in it.
+    With ``multiline_cells``, quoted cells may hold line breaks, and one task reads the whole file.
 
     Empty cells and `MISSING_TEXTS` are null. ``row_no`` is the byte offset of the row's split plus
     its place in that split, so it follows the file's order without a sort, but is not consecutive.
     """
-    ends_in_quotes = F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
-    has_line_breaks = not spark.read.text(path).where(ends_in_quotes).isEmpty()
-    reader = spark.read.options(escape='"', multiLine=has_line_breaks)
-    headers = reader.csv(path).where("_metadata.file_block_start = 0").first()
+    _require_closed_quotes(spark, path, multiline_cells)
+    reader = spark.read.options(escape='"', multiLine=multiline_cells)
+    headers = reader.csv(literally(path)).where("_metadata.file_block_start = 0").first()
     if not headers:
         raise ValueError(f"{path} has no header line")
     layout = Layout.from_headers([header or "" for header in headers])
 
-    cells = reader.csv(path, schema=_cell_schema(layout))
+    cells = reader.csv(literally(path), schema=_cell_schema(layout))
     place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
     row_no = F.col("_metadata.file_block_start") + place_in_split
     missing = ", ".join(map(repr, MISSING_TEXTS))
@@ -103,9 +116,18 @@ def read_csv_sheet(spark: SparkSession, path: str, year: int) -> Sheet:
     return Sheet(year, path, layout, below_header)
 
 
+def _require_closed_quotes(spark: SparkSession, path: str, multiline_cells: bool) -> None:
+    """An open quote would make one cell of all that follows it, without any sign of the loss."""
+    texts = spark.read.text(literally(path), wholetext=multiline_cells)
+    rests = texts.select(F.regexp_replace("value", _CLOSED_CELLS, "").alias("rest"))
+    if unclosed := rests.where("rest != ''").select(F.left("rest", F.lit(60))).first():
+        advice = "" if multiline_cells else "; if cells hold line breaks, set multiline_cells"
+        raise ValueError(f"{path} has an unclosed quote at {unclosed[0]!r}{advice}")
+
+
 def _read_parquet_sheet(spark: SparkSession, path: str, year: int, headers: list[str]) -> Sheet:
     layout = Layout.from_headers(headers)
-    rows = spark.read.schema(f"row_no bigint, {_cell_schema(layout)}").parquet(path)
+    rows = spark.read.schema(f"row_no bigint, {_cell_schema(layout)}").parquet(literally(path))
     return Sheet(year, path, layout, rows)
 
 

@@ -9,6 +9,7 @@ from shelfledger.layout import Layout, Role
 from shelfledger.operators import wide
 from shelfledger.operators.repair import curate
 from shelfledger.operators.sheet_curation import curate_sheet
+from shelfledger.plans.curate import curate_year
 from shelfledger.sources.sheets import find_sheets, read_sheet, read_sheets
 from tests.awkward import awkward_tables
 from tests.compare import assert_rows, rows_of
@@ -148,8 +149,42 @@ def test_a_csv_sheet_in_many_splits_gives_the_same_history(spark, tables, tmp_pa
 def test_cells_of_a_csv_sheet_may_hold_line_breaks(spark, tmp_path):
     cells = [["Item", "Long\nnote", "", "W", "Date"], ["A", "see\nB,1", "", "5", "2020-Jan-01"]]
     write_csv(tmp_path / "2020.csv", cells)
-    history = curate_sheet(read_sheet(spark, str(tmp_path), 2020))
+    history = curate_year(spark, str(tmp_path), 2020, multiline_cells=True)
     assert_rows(history.select(FIGURES), [("A", "W", JAN_1, 5.0)])
+    with pytest.raises(ValueError, match="set multiline_cells"):
+        read_sheet(spark, str(tmp_path), 2020)
+
+
+def write_sheet_with_notes(folder, *notes: str) -> str:
+    """A thousand rows, of which some from the eleventh on have a note, written as it is given."""
+    noted = dict(enumerate(notes, start=10))
+    lines = [f"A{n},5,2020-Jan-01,{noted.get(n, '')}" for n in range(1_000)]
+    (folder / "2020.csv").write_text("\n".join(["Item,W,Date,Note", *lines]))
+    return str(folder)
+
+
+def test_a_quote_within_a_cell_costs_neither_rows_nor_tasks(spark, tmp_path):
+    data = write_sheet_with_notes(tmp_path, '12" tray', '"big" tray', '"a ""b"", c"')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    assert read_sheet(session, data, 2020).rows.rdd.getNumPartitions() >= 5
+    assert curate_year(session, data, 2020).count() == 1_000
+
+
+@pytest.mark.parametrize("multiline_cells", [False, True])
+@pytest.mark.parametrize("later_note", ["", '"quoted"'])
+def test_an_unclosed_quote_is_named(spark, tmp_path, multiline_cells, later_note):
+    data = write_sheet_with_notes(tmp_path, '"12 tray', later_note)
+    with pytest.raises(ValueError, match="2020.csv has an unclosed quote at '\"12 tray"):
+        curate_year(spark, data, 2020, multiline_cells=multiline_cells)
+
+
+def test_a_whole_sample_sheet_saved_as_csv_is_curated_alike(spark, sample_data, tmp_path):
+    sheet = read_sheet(spark, sample_data("sf0.001"), 2021)
+    rows = [row[1:] for row in sorted(rows_of(sheet.rows))]
+    write_csv(tmp_path / "2021.csv", [sheet.layout.headers, *rows])
+    history = curate_year(spark, str(tmp_path), 2021, multiline_cells=True)
+    assert_rows(history, rows_of(curate_sheet(sheet).where("ItemCode != ''")))
 
 
 def test_an_empty_csv_file_is_refused(spark, tmp_path):
