@@ -14,7 +14,7 @@ from shelfledger.operators.chains import final_successors
 from shelfledger.operators.cleaning import parse_complete_rows
 from shelfledger.operators.dedup import keep_one_per_key, union_all
 from shelfledger.operators.repair import curate
-from shelfledger.operators.series import daily_points, usable_records
+from shelfledger.operators.series import usable_records
 from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources.exports import parse_exports
@@ -24,11 +24,12 @@ from shelfledger.sources.parquet import (
     YEAR_FOLDER_PREFIX,
     find_year_folders,
     has_unique_keys,
+    read_captured_years,
     read_history,
     write_parquet,
 )
 from shelfledger.sources.sheets import read_sheets
-from shelfledger.sources.tables import EXPORT_LINES, ITEM_MASTER, STOCK_HISTORY, STOCK_LOGS
+from shelfledger.sources.tables import EXPORT_LINES, ITEM_MASTER, STOCK_LOGS
 from shelfledger.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -126,7 +127,7 @@ def consolidate_sources(
     consolidated = consolidate(
         {
             "export": usable_records(parse_exports(EXPORT_LINES.read(spark, data_dir))),
-            "history": in_year_folders(STOCK_HISTORY.read(spark, data_dir)),
+            "history": read_captured_years(spark, data_dir),
             "log": curate(parse_complete_rows(STOCK_LOGS.read(spark, data_dir))),
             "sheet": usable_records(sheets),
         }
@@ -140,23 +141,23 @@ def history_by_current_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the sheets' history under today's item codes, so series run on through renamings."""
     curated = wide.each_year(read_sheets(spark, data_dir), curate_sheet)
     successors = final_successors(ITEM_MASTER.read(spark, data_dir))
-    return under_final_codes(daily_points(curated), successors)
+    return under_final_codes(usable_records(curated), successors)
 
 
 def under_final_codes(points: DataFrame, successors: DataFrame) -> DataFrame:
     """Add up, per warehouse and day, the stock of all codes that lead to the same final one.
 
+    Sums are taken within each sheet's ``Year``. Sheets that overlap count the same goods, perhaps
+    under an old and a new code, so of their sums the greatest stands, as in a merge.
+
     Codes that are unlisted or caught in a loop stay as they are. The join key cannot be hot: an
-    item has at most one point per warehouse and day.
+    item has at most one point per sheet, warehouse and day.
     """
     renamed = successors.where(F.col("hops") > 0).select("ItemCode", "final_code")
-    return (
+    per_sheet = (
         points.join(renamed, "ItemCode", "left")
-        .groupBy(F.coalesce("final_code", "ItemCode").alias("ItemCode"), "WhsCode", "RecordDate")
+        .withColumn("ItemCode", F.coalesce("final_code", "ItemCode"))
+        .groupBy("Year", *KEY)
         .agg(F.sum("OnHand").alias("OnHand"), F.count("final_code").alias("former_codes"))
     )
-
-
-def in_year_folders(history: DataFrame, prefix: str = YEAR_FOLDER_PREFIX) -> DataFrame:
-    """The rows whose ``folder`` a merge would take, which leaves out trial runs."""
-    return history.where(F.col("folder").startswith(prefix))
+    return keep_one_per_key(per_sheet.drop("Year"))
