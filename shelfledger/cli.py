@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.plans.check import inspect_history
-from shelfledger.plans.load import load_history
+from shelfledger.plans.load import load_database, load_history
 from shelfledger.plans.merge import merge_year_folders
 from shelfledger.sources.database import DatabaseTable
 from shelfledger.sources.parquet import write_parquet
@@ -25,6 +25,9 @@ JOB_PACKAGES = ("plans", "audits", "reports", "streaming", "models")
 # These work on what earlier jobs have written, not on the input tables.
 OUTPUT_JOBS = (merge_year_folders, inspect_history, load_history)
 
+# These always need the database; other jobs use it only when asked to.
+DATABASE_JOBS = (load_database, load_history)
+
 # Database settings come from the environment, to keep the password off the command line.
 DATABASE_VARIABLE_PREFIX = "SHELFLEDGER_DB_"
 
@@ -52,7 +55,10 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            if parameter.name == "settings" and job in DATABASE_JOBS:
+                command.set_defaults(settings=database_settings())
+            else:
+                _add_option(command, parameter)
         command.add_argument("--save", metavar="PATH", help="store the result in a new folder")
     return parser
 
@@ -82,10 +88,7 @@ def database_settings() -> dict[str, str | None]:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default, kind = parameter.name, parameter.default, parameter.annotation
-    required = default is inspect.Parameter.empty
-    if name == "settings" and required:
-        command.set_defaults(settings=database_settings())
-    elif name == "settings":
+    if name == "settings":
         command.add_argument(
             "--database",
             dest=name,
@@ -93,7 +96,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             const=database_settings(),
             help=f"load into the database named by the {DATABASE_VARIABLE_PREFIX}* variables",
         )
-    elif required:
+    elif default is inspect.Parameter.empty:
         command.add_argument(name)
     else:
         if isinstance(kind, types.UnionType):

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.event_log import event_log_settings
+from tests.jobs import new_database
 from tests.tables import arrow_table, write_tables
 
 JVM_OPTIONS = (
@@ -57,6 +58,12 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def settings(spark):
+    """The settings of a database of the test's own."""
+    return new_database(spark)
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Write, or write again, the test's own input tables; gives their folder."""
@@ -66,8 +73,9 @@ def tables(tmp_path):
 @pytest.fixture(scope="session")
 def sample_data():
     """The folder of one size of the sample tables."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return lambda size: str(root / size)
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return lambda size: str(Path(root, size))
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from shelfledger.cli import build_parser, find_jobs, main
-from shelfledger.sources.database import DatabaseTable, embedded_database
+from shelfledger.sources.database import DatabaseTable
 from shelfledger.sources.parquet import MERGED_FOLDER
 from tests.compare import assert_rows
 from tests.tables import one_item_sheet
@@ -33,9 +33,9 @@ def test_options_get_the_types_of_the_parameters(line, expected):
     assert {name: parsed[name] for name in expected} == expected
 
 
-def test_curate_merge_check_and_load(spark, tables, out, monkeypatch, reported):
+def test_curate_merge_check_and_load(spark, tables, out, monkeypatch, reported, settings):
     data = tables(sheets={year: one_item_sheet(year, [100, 400]) for year in (2020, 2021)})
-    settings = embedded_database(spark, out) | {"table": "reporting_stock"}
+    settings |= {"table": "reporting_stock"}
     for name, value in settings.items():
         monkeypatch.setenv(f"SHELFLEDGER_DB_{name.upper()}", value)
 
@@ -56,6 +56,17 @@ def test_a_rebuilt_history_can_be_reported_on(spark, tables, out):
     jobs = find_jobs()
     assert_rows(jobs["rolling_stock_levels"](spark, out).select("mean_stock"), [(100,), (250,)])
     assert_rows(jobs["approx_coverage_counts"](spark, out), [(None, 2, 1, 1, 2)])
+    with pytest.raises(ValueError, match="lacks the column folder"):
+        jobs["merge_conflicts"](spark, out)
+
+
+def test_a_database_load_always_goes_by_the_environment(spark, awkward_data, monkeypatch, settings):
+    with pytest.raises(ValueError, match="url, user, password"):
+        main(["load_database", awkward_data])
+    for name, value in settings.items():
+        monkeypatch.setenv(f"SHELFLEDGER_DB_{name.upper()}", value)
+    main(["load_database", awkward_data])
+    assert DatabaseTable.from_settings(settings).row_count(spark) > 0
 
 
 def test_a_result_is_shown_or_saved(spark, tables, out, capsys):

@@ -6,10 +6,10 @@ from pathlib import Path
 import pytest
 
 from shelfledger.plans import curate
-from shelfledger.plans.merge import merge_year_folders
+from shelfledger.plans.merge import history_by_current_code, merge_year_folders
 from shelfledger.plans.rebuild import rebuild_history
 from shelfledger.schema import HISTORY_TYPES
-from shelfledger.sources.database import DatabaseTable, embedded_database
+from shelfledger.sources.database import DatabaseTable
 from shelfledger.sources.parquet import MERGED_FOLDER, has_unique_keys, write_parquet
 from tests.compare import assert_rows, files_in, rows_of
 from tests.tables import one_item_sheet, write_tables
@@ -40,8 +40,9 @@ def leave_unfinished(folder: str) -> None:
         marker.unlink()
 
 
-def test_a_year_is_staged_and_stored_and_a_rerun_replaces_it(spark, data, out):
+def test_a_year_is_staged_and_stored_and_a_rerun_replaces_it(spark, data, out, reported):
     assert figures(curate.curate_year(spark, data, 2021, output_dir=out)) == [100, 400]
+    assert "curated sheet 2021 into 2 rows" in reported()
     curate.curate_year(spark, data, 2021, abs_jump=299, output_dir=out)
 
     stored = spark.read.parquet(f"{out}/cleaned_stock_parquet_2021")
@@ -124,12 +125,11 @@ def test_rows_added_to_a_curated_year_are_still_merged_away(spark, data, out):
     assert figures(merge_year_folders(spark, out)) == [100, 400]
 
 
-def test_a_rebuild_loads_the_database_when_asked_to(spark, data, out):
+def test_a_rebuild_loads_the_database_when_asked_to(spark, data, out, settings):
     with pytest.raises(ValueError, match="password"):
         rebuild_history(spark, data, output_dir=out, settings={})
     assert not Path(out).exists()
 
-    settings = embedded_database(spark, out)
     history = rebuild_history(spark, data, output_dir=out, settings=settings)
     loaded = DatabaseTable.from_settings(settings).read(spark)
     assert_rows(loaded.select(history.columns), rows_of(history))
@@ -139,3 +139,15 @@ def test_curating_the_log_reports_its_rows(spark, tables, reported):
     logs = [(1, "A", "W", "10", "2024-Dec-31"), (2, " A", "W", "9000", "2025-Jan-06")]
     assert figures(curate.curate_daily_logs(spark, tables(stock_logs=logs))) == [10, 10]
     assert "wrote 2 curated log rows" in reported()
+
+
+def test_stock_counted_in_two_sheets_under_two_codes_is_not_doubled(spark, tables):
+    headers = ["Item", "W", "Date", "W.1", "Date.1"]
+    sheets = {
+        2021: [headers, ["OLD", "100", "2021-Dec-30", "100", "2021-Dec-31"]],
+        2022: [headers, ["NEW", "100", "2021-Dec-31", "100", "2022-Jan-01"]],
+        2023: [headers, ["NEW", "70", "2023-Jan-01"], ["OLD", "5"]],
+    }
+    items = [{"itemcode": "OLD", "replaced_by": "NEW"}, {"itemcode": "NEW"}]
+    history = history_by_current_code(spark, tables(sheets=sheets, item_master=items))
+    assert figures(history.where("ItemCode = 'NEW'")) == figures(history) == [100, 100, 100, 75]

@@ -5,7 +5,6 @@ from unittest.mock import Mock
 
 import pytest
 
-from shelfledger.sources.database import embedded_database
 from shelfledger.workspace import SHARED_FOLDER_SETTING, cut_lineage, output_folder, shared_folder
 
 
@@ -22,11 +21,6 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_a_cluster_gets_no_embedded_database():
-    with pytest.raises(RuntimeError, match="give database settings"):
-        embedded_database(cluster_session({}), "hdfs:///work")
-
-
 def test_each_run_gets_a_new_folder_unless_one_is_chosen(spark):
     first, second = output_folder(spark), output_folder(spark)
     assert first != second and first.startswith(spark.conf.get(SHARED_FOLDER_SETTING))
