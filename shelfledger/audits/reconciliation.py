@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import business_day, month_start
+from shelfledger.functions.dates import business_day, closing_time, month_start
 from shelfledger.functions.numbers import finite_or_zero, or_zero, total
 from shelfledger.operators.balances import CHANGE_ORDER, latest_changes
 from shelfledger.operators.cleaning import typed_readings
@@ -75,7 +75,7 @@ def drift_after_noon(changes: DataFrame, first_day: date, last_day: date) -> Dat
     """
     first, last, moment = F.lit(first_day), F.lit(last_day), F.col("changed_at")
     day = business_day(moment)
-    half_days = changes.where(day <= last).select(
+    half_days = changes.where(moment <= closing_time(last_day)).select(
         *SERIES,
         F.greatest(day, first).alias("RecordDate"),
         ((day >= first) & (business_day(moment, NOON) > day)).alias("afternoon"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.dates import parse_date
@@ -14,11 +14,14 @@ from shelfledger.layout import Role
 from shelfledger.operators import wide
 from shelfledger.operators.cleaning import greatest_where, has_stock
 from shelfledger.operators.dedup import keep_one_per_key
-from shelfledger.operators.joins import salted_lookup
+from shelfledger.operators.joins import narrow_lookup
 from shelfledger.operators.repair import WRITTEN_KEY, with_figure_before
 from shelfledger.schema import DISCONTINUED, KEY
 from shelfledger.sources.sheets import Sheet, read_sheet, read_sheets
 
+# The rows of one item code are compared in parts of about this many.
+ROWS_PER_PART = 1_000
+
 
 def sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each column of each sheet is understood and how full it is.
@@ -90,21 +93,32 @@ def duplicate_item_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_with_first_row(sheet: Sheet) -> DataFrame:
-    """Per later row of an item: the stock cells that differ from, or are blank in, the first."""
+    """Per later row of an item: the stock cells that differ from, or are blank in, the first.
+
+    Repeated codes are found from two narrow columns, and only their wide rows are shuffled. The
+    rows of a code are dealt into parts, each of which gets a copy of the first row.
+    """
     packed = wide.pack(sheet, sheet.layout.stock).where("ItemCode IS NOT NULL")
     rows = packed.withColumn("ItemCode", without_spaces("ItemCode"))
-    firsts = (
-        wide.first_row_per_item(rows)
+    repeated = (
+        rows.groupBy("ItemCode")
+        .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select("ItemCode", F.col("row_no").alias("kept_row_no"), F.col("cells").alias("kept"))
     )
+    is_first = F.col("row_no") == F.col("kept_row_no")
+    parts = F.ceil(F.col("copies") / ROWS_PER_PART)
+    own_part = F.array(F.pmod(F.xxhash64("row_no"), parts))
+    dealt_to = F.when(is_first, F.sequence(F.lit(0), parts - 1)).otherwise(own_part)
+    in_part = Window.partitionBy("ItemCode", "part").orderBy("row_no")
 
     def count_cells(test: Callable[[Column, Column], Column]) -> Column:
         return F.size(F.array_remove(F.zip_with("kept", "cells", test), False))
 
     return (
-        salted_lookup(rows, firsts, ["ItemCode"], "row_no")
-        .where(F.col("row_no") != F.col("kept_row_no"))
+        narrow_lookup(rows, repeated, ["ItemCode"], "row_no")
+        .withColumn("part", F.explode(dealt_to))
+        .withColumn("kept", F.first("cells").over(in_part))
+        .where(~is_first)
         .withColumns({name: F.transform(name, without_spaces) for name in ("kept", "cells")})
         .select(
             "row_no",

@@ -97,7 +97,6 @@ def business_day(moment: Column, closing_hour: int = SNAPSHOT_HOUR) -> Column:
     return (moment + to_midnight).cast("date")
 
 
-def time_slot(moment: Column, minutes: int) -> Column:
-    """A running number of the ``minutes``-long stretch of the clock that holds ``moment``."""
-    days = F.unix_date(moment.cast("date")).cast("bigint")
-    return F.floor(((days * 24 + F.hour(moment)) * 60 + F.minute(moment)) / minutes)
+def closing_time(day: date) -> Column:
+    """The last moment of a `business_day`, as a constant that a scan can filter on."""
+    return F.expr(f"TIMESTAMP_NTZ '{day} {SNAPSHOT_HOUR}:00:00'")

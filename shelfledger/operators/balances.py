@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import business_day
+from shelfledger.functions.dates import business_day, closing_time
 from shelfledger.operators.cleaning import as_history
 from shelfledger.operators.dedup import keep_one_per_key
 from shelfledger.operators.series import by_date
@@ -28,7 +28,7 @@ def standing_changes(changes: DataFrame, first_night: date, last_night: date) ->
     first night. That change stands until the night before the next one.
     """
     day = business_day(F.col("changed_at"))
-    in_time = changes.where(day <= F.lit(last_night))
+    in_time = changes.where(F.col("changed_at") <= closing_time(last_night))
     deciding = latest_changes(
         in_time.withColumn("RecordDate", F.greatest(day, F.lit(first_night))), KEY
     )

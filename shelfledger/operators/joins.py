@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.series import by_series
 from shelfledger.schema import SERIES
+from shelfledger.workspace import cut_lineage
 
 # The rows of one key are spread over up to this many tasks.
 SALTS = 256
 
-# The keys of a batch are sent to every executor only if it has at most this many rows.
+# Keys are sent to every executor only if they have been counted, and are at most this many.
 MAX_BROADCAST_ROWS = 50_000
 
 
@@ -53,6 +54,16 @@ def salted_lookup(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def narrow_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
+    """`salted_lookup` for a lookup of a few narrow columns. A short one needs no shuffle."""
+    lookup = cut_lineage(lookup)
+    if lookup.count() > MAX_BROADCAST_ROWS:
+        return salted_lookup(rows, lookup, keys, row_id)
+    return rows.join(F.broadcast(lookup), list(keys))
+
+
 def last_point_before(
     events: DataFrame, points: DataFrame, day: str, row_id: str, salts: int = SALTS
 ) -> DataFrame:

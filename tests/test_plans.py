@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from shelfledger.cli import find_jobs
 from shelfledger.definitions import sql_definition
 from shelfledger.operators import wide
+from shelfledger.operators.balances import nightly_balances
 from shelfledger.operators.sheet_curation import curate_sheet
 from shelfledger.plans.points import store_daily_points
 from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.points import read_points
 from shelfledger.sources.sheets import read_sheet
+from shelfledger.sources.tables import BALANCE_CHANGES
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import write_tables
@@ -91,6 +93,20 @@ def test_filters_and_column_choices_reach_the_scans(spark, awkward_data, plan_of
     assert "remark" not in plan_of(JOBS["flag_jumps"](spark, awkward_data))
 
 
+def test_redoing_an_old_night_passes_its_bound_to_the_scan(spark, awkward_data, plan_of):
+    night, changes = date(2025, 2, 3), BALANCE_CHANGES.read(spark, awkward_data)
+    audits = (JOBS[name] for name in ("stale_nights", "working_hours_drift"))
+    results = [audit(spark, awkward_data, night, night) for audit in audits]
+    for result in (nightly_balances(changes, night, night), *results):
+        pushed = " ".join(re.findall("PushedFilters: (.*)", plan_of(result)))
+        assert "LessThanOrEqual(changed_at,2025-02-03T23:00)" in pushed
+
+
+def test_conflicts_take_one_scan_and_one_shuffle_of_wide_rows(spark, sample_data, plan_of):
+    plan = plan_of(JOBS["duplicate_item_conflicts"](spark, sample_data("sf0.001")))
+    assert (count(plan, "Scan parquet"), count(plan, "Exchange")) == (3, 3)
+
+
 @pytest.mark.parametrize("name", ["top_stock_moves", "audit_sample"])
 def test_the_best_of_a_group_are_picked_before_the_shuffle(spark, awkward_data, plan_of, name):
     assert "row_number(), 10, Partial" in plan_of(JOBS[name](spark, awkward_data))
