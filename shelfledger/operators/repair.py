@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 from shelfledger.functions.jumps import STANDARD_RULE, JumpRule
 from shelfledger.operators.cleaning import as_history, greatest_where, has_stock, is_reading
 from shelfledger.operators.dedup import greatest_per_key
+from shelfledger.operators.ranges import with_last_before
 from shelfledger.operators.series import by_date, by_series
 from shelfledger.schema import KEY, SERIES
 
 # Until the repair is done, each spelling of a day counts as a day of its own.
 WRITTEN_KEY = [*KEY, "date_text"]
 
+# The calendar bounds a series' days, but not the ways of writing them. Beyond about this many date
+# texts, a series is no longer left to one task.
+MAX_DATE_TEXTS = 10_000
+
 
 def curate(
     parsed: DataFrame, rule: JumpRule = STANDARD_RULE, drop_bad_dates: bool = False
@@ -30,15 +35,26 @@ def curate(
     unless ``drop_bad_dates`` leaves them out.
     """
     usable = is_reading() if drop_bad_dates else has_stock()
-    paired = with_figure_before(greatest_where(parsed, usable, WRITTEN_KEY))
+    figures = greatest_where(parsed, usable, WRITTEN_KEY)
+    paired = with_figure_before(figures, split_series=_has_crowded_series(parsed))
     repaired = paired.withColumn("OnHand", rule.repair(F.col("OnHand"), F.col("prev_value")))
     return as_history(greatest_per_key(repaired))
 
 
-def with_figure_before(figures: DataFrame) -> DataFrame:
-    """Add to figures that have one row per `WRITTEN_KEY` the ``prev_value`` they are held to."""
-    in_order = by_series("RecordDate", "date_text")
-    return figures.withColumn("prev_value", F.lag("OnHand").over(in_order))
+def with_figure_before(figures: DataFrame, split_series: bool = False) -> DataFrame:
+    """Add to figures that have one row per `WRITTEN_KEY` the ``prev_value`` they are held to.
+
+    ``split_series`` gives the same rows for series of any length, at the price of more shuffles.
+    """
+    order = ["RecordDate", "date_text"]
+    if split_series:
+        return with_last_before(figures, SERIES, order, "prev_value", F.col("OnHand"))
+    return figures.withColumn("prev_value", F.lag("OnHand").over(by_series(*order)))
+
+
+def _has_crowded_series(parsed: DataFrame) -> bool:
+    texts = parsed.groupBy(SERIES).agg(F.approx_count_distinct("date_text", 0.2).alias("texts"))
+    return not texts.where(F.col("texts") > MAX_DATE_TEXTS).isEmpty()
 
 
 def repair_from_neighbours(figures: DataFrame, rule: JumpRule = STANDARD_RULE) -> DataFrame:
