@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.dates import is_among
+from shelfledger.functions.dates import is_among, month_start
 from shelfledger.operators.balances import CHANGE_ORDER
 from shelfledger.operators.batches import count_by_day, split_by_time
 from shelfledger.operators.cleaning import typed_readings
 from shelfledger.operators.dedup import keep_one_per_key, union_all
 from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.operators.series import latest_points, usable_records
-from shelfledger.schema import KEY, SERIES
+from shelfledger.schema import KEY, SERIES, YEAR_AND_MONTH
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_HISTORY, STOCK_LOGS
 from shelfledger.workspace import output_folder
@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 
 
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The upserted figures, partitioned by year. An ``updated`` one replaced a smaller figure."""
+    """The upserted figures by year and month. An ``updated`` one replaced a smaller figure."""
     schema = (
-        "ItemCode string, WhsCode string, RecordDate date, OnHand double, updated boolean, Year int"
+        "ItemCode string, WhsCode string, RecordDate date, OnHand double, updated boolean,"
+        " Year int, month_start date"
     )
-    return KeyedTable(spark, f"{folder}/upserted_history", schema, KEY, partition_by="Year")
+    return KeyedTable(spark, f"{folder}/upserted_history", schema, KEY, YEAR_AND_MONTH)
 
 
 def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
@@ -39,8 +40,8 @@ def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
     if table.version() is not None:
         per_day = count_by_day(readings, "RecordDate")
         days = per_day.keys() - {None}
-        in_years = F.col("Year").isin({day.year for day in days})
-        stored = stored.where(in_years & is_among("RecordDate", days))
+        in_months = is_among("month_start", {day.replace(day=1) for day in days})
+        stored = stored.where(in_months & is_among("RecordDate", days))
         stored = narrow_to_batch(stored, readings, KEY, sum(per_day.values()))
     sides = [readings.select(*KEY, "OnHand"), stored.selectExpr(*KEY, "OnHand AS stored")]
     changes = (
@@ -49,6 +50,7 @@ def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
         .agg(F.max("OnHand").alias("OnHand"), F.max("stored").alias("stored"))
         .where("OnHand > stored OR (OnHand IS NOT NULL AND stored IS NULL)")
         .selectExpr("*", "stored IS NOT NULL AS updated", "year(RecordDate) AS Year")
+        .select("*", month_start("RecordDate"))
     )
     return table.commit(changes)
 

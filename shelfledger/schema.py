@@ -21,5 +21,8 @@ DEFAULTS = {"IsCommited": 0.0, "OnOrder": 0.0, "AvgPrice": 0.0, "ValidFor": "Y"}
 SERIES = ["ItemCode", "WhsCode"]
 KEY = [*SERIES, "RecordDate"]
 
+# Tables that are changed in place are filed by these, so that a change rewrites a month at most.
+YEAR_AND_MONTH = ["Year", "month_start"]
+
 # What staff type in place of a figure when an item is discontinued.
 DISCONTINUED = "DC"

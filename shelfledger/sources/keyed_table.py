@@ -1,6 +1,6 @@
 """A Parquet table with one row per key that can be changed safely and without a rewrite."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.functions.literals import constant_rows
-from shelfledger.sources.folders import is_finished, list_names
+from shelfledger.sources.folders import is_finished, list_names, literally
 from shelfledger.sources.parquet import write_parquet
 
 
@@ -24,14 +24,14 @@ class KeyedTable:
     holds the whole of each partition that has changed since the one before. A partition that has
     come to rest therefore lies in one folder, is read without a shuffle and is not written again.
 
-    The ``partition_by`` column must follow from the key. A table has one writer at a time.
+    The ``partition_by`` columns must follow from the key. A table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    partition_by: str | None = None
+    partition_by: Sequence[str] = ()
     compact_every: int = 50
 
     def __post_init__(self) -> None:
@@ -47,16 +47,18 @@ class KeyedTable:
         newest_first = reversed(self._commits_on_disk())
         return next((n for n in newest_first if is_finished(self.spark, self._folder(n))), None)
 
-    def read(self, with_version: bool = False) -> DataFrame:
+    def read(
+        self, with_version: bool = False, narrow: Callable[[DataFrame], DataFrame] = lambda r: r
+    ) -> DataFrame:
         """The current rows, optionally with the ``version`` that last wrote each.
 
         The result is not affected by later commits. Filters on key or partition columns are
-        applied before the versions are compared.
+        applied before the versions are compared, and so is ``narrow``, which may drop whole keys.
         """
         settled, changed = [], []
         for folders in self._live_folders().values():
             (settled if len(folders) == 1 else changed).extend(folders)
-        rows = self._scan(settled).unionByName(self._newest(self._scan(changed)))
+        rows = narrow(self._scan(settled)).unionByName(self._newest(narrow(self._scan(changed))))
         columns = [*self.columns, "version"] if with_version else self.columns
         return rows.where("NOT deleted").select(columns)
 
@@ -118,7 +120,7 @@ class KeyedTable:
         return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        identity = [name for name in rows.columns if name in (*self.keys, self.partition_by)]
+        identity = [name for name in rows.columns if name in (*self.keys, *self.partition_by)]
         others = [name for name in rows.columns if name not in identity]
         return rows.groupBy(identity).agg(*[F.max_by(n, "version").alias(n) for n in others])
 
@@ -127,18 +129,21 @@ class KeyedTable:
         if not folders:
             return constant_rows(self.spark, [], schema).limit(0)
         reader = self.spark.read.schema(f"{schema}, commit int").option("basePath", self.path)
-        return reader.parquet(*folders).drop("commit")
+        return reader.parquet(*map(literally, folders)).drop("commit")
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        partition_by = [self.partition_by] if self.partition_by else []
-        write_parquet(rows, self._folder(version), partition_by=partition_by)
+        write_parquet(rows, self._folder(version), partition_by=self.partition_by)
 
     def _partitions_of(self, version: int) -> dict[str, str]:
-        folder = self._folder(version)
-        if not self.partition_by:
-            return {"": folder}
-        names = list_names(self.spark, folder)
-        return {n: f"{folder}/{n}" for n in names if n.startswith(f"{self.partition_by}=")}
+        partitions = {"": self._folder(version)}
+        for column in self.partition_by:
+            partitions = {
+                f"{outer}/{name}": f"{folder}/{name}"
+                for outer, folder in partitions.items()
+                for name in list_names(self.spark, folder)
+                if name.startswith(f"{column}=")
+            }
+        return partitions
 
     def _commits_on_disk(self) -> list[int]:
         names = (name.partition("=") for name in list_names(self.spark, self.path))

@@ -4,28 +4,31 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.dates import time_slot
 from shelfledger.functions.numbers import finite_or_zero, is_finite
 from shelfledger.operators.balances import CHANGE_ORDER
 from shelfledger.operators.dedup import differences, union_all
+from shelfledger.operators.ranges import in_ranges
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES
 from shelfledger.streaming.feeds import for_each_batch, replay
 from shelfledger.streaming.journal import Journal
+from shelfledger.streaming.reach import Reach
 from shelfledger.workspace import output_folder
 
-SLOT_MINUTES = 60
-
 _EVENT = [*SERIES, *CHANGE_ORDER, "shortfall"]
 
 
 def stream_shortage_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Raise one alert per shortage, and correct or withdraw it if a late change overturns it."""
     folder = output_folder(spark, output_dir)
-    start_alerting(replay(spark, BALANCE_CHANGES, data_dir, folder), folder).awaitTermination()
+    changes = replay(spark, BALANCE_CHANGES, data_dir, folder, files_per_batch)
+    start_alerting(changes, folder).awaitTermination()
     return alerts_table(spark, folder).read()
 
 
@@ -41,8 +44,8 @@ def alerts_table(spark: SparkSession, folder: str) -> KeyedTable:
 def start_alerting(changes: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Maintain the alert table; after each batch only the alerts that differ are written.
 
-    Alerts are worked out again from the day of the batch's oldest change. All that matters of the
-    time before is whether an alert was still open then, and the alert table itself says so.
+    The alerts of a series are worked out again from the day of its oldest change in the batch. All
+    that matters of the time before is whether an alert was still open, which the table itself says.
     """
     spark = changes.sparkSession
     alerts = alerts_table(spark, folder)
@@ -54,17 +57,19 @@ def start_alerting(changes: DataFrame, folder: str, interval: str | None = None)
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
         arrival = journal.record(batch.withColumn("day", F.col("changed_at").cast("date")))
-        if not arrival.days:
+        if not (reach := Reach.of(arrival.events, "day")):
             return
-        since = min(arrival.days)
+        since = F.col("start_day")
         ended_before = F.coalesce(F.col("closed_at").cast("date") < since, F.lit(False))
-        in_doubt = arrival.narrow(alerts.read().where(~ended_before), SERIES)
+        in_doubt = reach.with_start_day(alerts.read(narrow=reach.narrow)).where(~ended_before)
         openers = in_doubt.where(F.col("opened_at").cast("date") < since)
+        recent = reach.with_start_day(journal.since(reach.earliest_day))
         events = [
-            arrival.narrow(journal.since(since), SERIES).select(_EVENT),
+            recent.where(F.col("day") >= since).select(_EVENT),
             openers.withColumnRenamed("opened_at", "changed_at").select(_EVENT),
         ]
-        alerts.commit(differences(in_doubt, find_alerts(union_all(events)), alerts.keys))
+        revised = find_alerts(union_all(events))
+        alerts.commit(differences(in_doubt.drop("start_day"), revised, alerts.keys))
 
     return for_each_batch(shortfalls(changes), revise, f"{folder}/checkpoints/alerting", interval)
 
@@ -79,14 +84,16 @@ def shortfalls(changes: DataFrame) -> DataFrame:
 def find_alerts(events: DataFrame) -> DataFrame:
     """One alert per run of events whose ``shortfall`` is 0 or more.
 
-    A series may have any number of events, so runs are first found within time slots. A run in the
-    middle of a slot is then complete. Only the first and the last run of each slot meet the rest
-    of their series, to be joined up where they continue one another.
+    A series may have any number of events, even at one moment, so runs are first found within
+    slots: ranges of equally many events. A run in the middle of a slot is then complete. Only the
+    first and the last run of each slot meet the rest of their series, to be joined up where they
+    continue one another.
     """
     in_slot = Window.partitionBy(*SERIES, "slot").orderBy(*CHANGE_ORDER)
-    slot = time_slot(F.col("changed_at"), SLOT_MINUTES)
     pieces = (
-        events.withColumns({"short": F.col("shortfall") >= 0, "slot": slot})
+        in_ranges(events, [*SERIES, *CHANGE_ORDER])
+        .withColumnRenamed("range_no", "slot")
+        .withColumn("short", F.col("shortfall") >= 0)
         .withColumn("was_short", F.lag("short").over(in_slot))
         .where(~F.col("short").eqNullSafe(F.col("was_short")))
         .withColumn("ended_at", F.lead("changed_at").over(in_slot))

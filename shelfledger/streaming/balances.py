@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.dates import business_day
+from shelfledger.functions.dates import business_day, is_among
 from shelfledger.functions.numbers import or_zero
 from shelfledger.operators.balances import CHANGE_ORDER, latest_changes
+from shelfledger.operators.dedup import union_all
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES
@@ -19,11 +20,15 @@ from shelfledger.workspace import output_folder
 
 
 def stream_current_stock(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the live balance and the available quantity of every item and warehouse."""
     folder = output_folder(spark, output_dir)
-    start_live_balances(replay(spark, BALANCE_CHANGES, data_dir, folder), folder).awaitTermination()
+    changes = replay(spark, BALANCE_CHANGES, data_dir, folder, files_per_batch)
+    start_live_balances(changes, folder).awaitTermination()
     return live_balances_table(spark, folder).read()
 
 
@@ -60,42 +65,78 @@ def start_live_balances(
 
 
 def stream_nightly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Count each warehouse's changes per business day, and those too late for that night."""
     folder = output_folder(spark, output_dir)
-    changes = replay(spark, BALANCE_CHANGES, data_dir, folder)
+    changes = replay(spark, BALANCE_CHANGES, data_dir, folder, files_per_batch)
     start_nightly_totals(changes, folder).awaitTermination()
-    return nightly_totals_table(spark, folder).read()
+    return read_nightly_totals(spark, folder)
 
 
 def nightly_totals_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """One row per warehouse and business day with changes."""
-    schema = "WhsCode string, RecordDate date, change_count long, removals long, late_count long"
+    """One row per warehouse and business day with changes, and the last ``batch`` counted in it."""
+    schema = (
+        "WhsCode string, RecordDate date, change_count long, removals long, late_count long,"
+        " batch long"
+    )
     return KeyedTable(spark, f"{folder}/nightly_totals", schema, ["WhsCode", "RecordDate"])
 
 
+def read_nightly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals that `start_nightly_totals` has stored so far."""
+    return nightly_totals_table(spark, folder).read().drop("batch")
+
+
 def start_nightly_totals(
     changes: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count again, after each batch, the days that it touched; a change counts once."""
+    """Add to the stored totals those changes of each batch that no earlier batch has brought.
+
+    A change may be sent again at any time, but always for the same day, so only the ids seen on the
+    batch's own days and within its own range of ids are read. A total that already includes the
+    batch is left alone, which makes repeating a batch safe.
+    """
     spark = changes.sparkSession
     totals = nightly_totals_table(spark, folder)
-    schema = "change_id bigint, WhsCode string, removed boolean, is_late boolean"
-    journal = Journal(spark, f"{folder}/change_journal", schema, ["change_id"])
+    schema = "change_id bigint, batch bigint"
+    journal = Journal(spark, f"{folder}/change_journal", schema, ["change_id", "batch"])
 
     day = business_day(F.col("changed_at"))
     is_late = (business_day(F.col("arrived_at")) > day).alias("is_late")
     events = changes.select("change_id", "WhsCode", "removed", is_late, day.alias("day"))
 
-    def recount(batch: DataFrame, _batch_id: int) -> None:
-        touched = journal.on_days(journal.record(batch).days).select(batch.columns).distinct()
-        totals.commit(
-            touched.groupBy("WhsCode", F.col("day").alias("RecordDate")).agg(
-                F.count("*").alias("change_count"),
-                F.count_if("removed").alias("removals"),
-                F.count_if("is_late").alias("late_count"),
+    def add(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint")
+        arrival = journal.record(batch.select("change_id", "day", number.alias("batch")))
+        if not arrival.days:
+            return
+        id_range = arrival.events.agg(F.min("change_id"), F.max("change_id")).first()
+        may_recur = (F.col("batch") < batch_id) & F.col("change_id").between(*id_range)
+        seen = arrival.narrow(journal.on_days(arrival.days).where(may_recur), ["change_id"])
+        unseen = (
+            batch.distinct()
+            .join(seen, "change_id", "left_anti")
+            .selectExpr(
+                "WhsCode",
+                "day AS RecordDate",
+                "1 AS change_count",
+                "int(removed) AS removals",
+                "int(is_late) AS late_count",
             )
         )
+        stored = totals.read().where(is_among("RecordDate", arrival.days))
+        sums = [F.sum(name).alias(name) for name in ("change_count", "removals", "late_count")]
+        has_news = F.bool_or(F.isnull("batch")) & ~F.max("batch").eqNullSafe(number)
+        totals.commit(
+            union_all([stored, unseen], allow_missing=True)
+            .groupBy(*totals.keys)
+            .agg(*sums, has_news.alias("has_news"))
+            .where("has_news")
+            .withColumn("batch", number)
+        )
 
-    return for_each_batch(events, recount, f"{folder}/checkpoints/nightly_totals", interval)
+    return for_each_batch(events, add, f"{folder}/checkpoints/nightly_totals", interval)

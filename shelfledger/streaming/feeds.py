@@ -3,16 +3,20 @@
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.operators.batches import split_by_time
-from shelfledger.sources.folders import is_finished, is_folder, origin_marker
+from shelfledger.sources.folders import data_files, is_finished, is_folder, literally, origin_marker
 from shelfledger.sources.parquet import write_parquet
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS, Table
 
+# Unless told otherwise, a stored table is replayed in this many batches, or in more if they would
+# have more files than this.
 REPLAY_BATCHES = 3
+MAX_FILES_PER_BATCH = 1_000
 
 _ARRIVAL_TIMES = {STOCK_LOGS.name: "logged_at", BALANCE_CHANGES.name: "arrived_at"}
 
@@ -32,13 +36,17 @@ def read_feed(
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return table.rename(reader.parquet(folder))
+    return table.rename(reader.parquet(literally(folder)))
 
 
 def replay(
-    spark: SparkSession, table: Table, data_dir: str, folder: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    table: Table,
+    data_dir: str,
+    folder: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table as a stream in batches of ``files_per_batch``, to backfill a streaming job.
 
     A table that is a folder is streamed where it is, so a later run picks up just its new files.
     Spark cannot stream a single file in parts, so that is first cut into deliveries below
@@ -47,16 +55,18 @@ def replay(
     source = table.path(data_dir)
     if not is_folder(spark, source):
         source = f"{folder}/feeds/{table.name}"
-        _deliver(spark, table, data_dir, source, batches)
-    files = spark.read.schema(table.schema).parquet(source, recursiveFileLookup=True).inputFiles()
-    return read_feed(spark, table, source, math.ceil(len(files) / batches))
+        _deliver(spark, table, data_dir, source)
+    if files_per_batch is None:
+        files = islice(data_files(spark, source), REPLAY_BATCHES * MAX_FILES_PER_BATCH)
+        files_per_batch = math.ceil(sum(1 for _ in files) / REPLAY_BATCHES)
+    return read_feed(spark, table, source, files_per_batch)
 
 
-def _deliver(spark: SparkSession, table: Table, data_dir: str, landing: str, batches: int) -> None:
+def _deliver(spark: SparkSession, table: Table, data_dir: str, landing: str) -> None:
     """Copy the rows in the order in which they arrived. A replaced file is delivered anew."""
     stored = table.read_as_stored(spark, data_dir)
     origin = origin_marker(spark, [table.path(data_dir)])
-    deliveries = split_by_time(stored, _ARRIVAL_TIMES[table.name], batches) or [stored]
+    deliveries = split_by_time(stored, _ARRIVAL_TIMES[table.name], REPLAY_BATCHES) or [stored]
     for number, rows in enumerate(deliveries):
         delivery = f"{landing}/delivery_{number}{origin}"
         if not is_finished(spark, delivery):

@@ -37,7 +37,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._table = KeyedTable(
-            spark, path, f"{schema}, day date, month_start date", [*keys, "day"], "month_start"
+            spark, path, f"{schema}, day date, month_start date", [*keys, "day"], ["month_start"]
         )
 
     def record(self, events: DataFrame) -> Arrival:

@@ -2,13 +2,14 @@
 
 Each ``start_...`` function runs on any stream of log rows and keeps its tables and its checkpoint
 below ``folder``; started again with the same folder, it resumes. Each ``stream_...`` job feeds the
-stored log through one of them and returns the resulting table.
+stored log through one of them, ``files_per_batch`` at a time, and returns the resulting table.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.functions.dates import month_start
 from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, STANDARD_RULE, JumpRule
 from shelfledger.functions.literals import date_literal
 from shelfledger.operators.cleaning import (
@@ -19,15 +20,16 @@ from shelfledger.operators.cleaning import (
     typed_readings,
 )
 from shelfledger.operators.dedup import union_all
-from shelfledger.operators.joins import narrow_to_batch
 from shelfledger.operators.series import by_date
 from shelfledger.plans.upserts import history_table, upsert_greatest
-from shelfledger.schema import KEY, SERIES
+from shelfledger.schema import KEY, SERIES, YEAR_AND_MONTH
+from shelfledger.sources.folders import literally
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.parquet import replace_partitions
 from shelfledger.sources.tables import STOCK_LOGS
 from shelfledger.streaming.feeds import for_each_batch, replay
 from shelfledger.streaming.journal import Journal
+from shelfledger.streaming.reach import Reach
 from shelfledger.workspace import output_folder
 
 SORTED_LOGS_TABLE = "sorted_logs"
@@ -38,18 +40,22 @@ _END_YEAR = 10_000
 
 
 def stream_clean_logs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Clean and type log rows as they arrive, passing each entry on exactly once."""
     folder = output_folder(spark, output_dir)
-    start_cleaning(replay(spark, STOCK_LOGS, data_dir, folder), folder).awaitTermination()
+    logs = replay(spark, STOCK_LOGS, data_dir, folder, files_per_batch)
+    start_cleaning(logs, folder).awaitTermination()
     return read_clean_logs(spark, folder)
 
 
 def read_clean_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The usable entries that `start_cleaning` has stored so far."""
     stored = spark.read.schema(f"{CLEAN_SCHEMA}, verdict string, batch bigint")
-    entries = stored.parquet(f"{folder}/{SORTED_LOGS_TABLE}")
+    entries = stored.parquet(literally(f"{folder}/{SORTED_LOGS_TABLE}"))
     return entries.where("verdict = 'clean'").drop("batch", "verdict")
 
 
@@ -88,11 +94,15 @@ def with_verdict(logs: DataFrame) -> DataFrame:
 
 
 def stream_upsert_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the history current by upserting arriving readings; a day's greatest figure wins."""
     folder = output_folder(spark, output_dir)
-    start_upserting(replay(spark, STOCK_LOGS, data_dir, folder), folder).awaitTermination()
+    logs = replay(spark, STOCK_LOGS, data_dir, folder, files_per_batch)
+    start_upserting(logs, folder).awaitTermination()
     return as_history(history_table(spark, folder).read())
 
 
@@ -113,10 +123,11 @@ def stream_repair(
     abs_jump: float = ABS_JUMP,
     rel_jump: float = REL_JUMP,
     output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Repair outliers as readings arrive, restating the next day when one is late or corrected."""
     folder = output_folder(spark, output_dir)
-    logs = replay(spark, STOCK_LOGS, data_dir, folder)
+    logs = replay(spark, STOCK_LOGS, data_dir, folder, files_per_batch)
     start_repairing(logs, folder, JumpRule(abs_jump, rel_jump)).awaitTermination()
     return read_repaired(spark, folder)
 
@@ -129,9 +140,9 @@ def repaired_table(spark: SparkSession, folder: str) -> KeyedTable:
     """
     schema = (
         "ItemCode string, WhsCode string, RecordDate date,"
-        " raw_value double, prev_value double, OnHand double, Year int"
+        " raw_value double, prev_value double, OnHand double, Year int, month_start date"
     )
-    return KeyedTable(spark, f"{folder}/repaired_readings", schema, KEY, partition_by="Year")
+    return KeyedTable(spark, f"{folder}/repaired_readings", schema, KEY, YEAR_AND_MONTH)
 
 
 def read_repaired(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,7 +154,7 @@ def read_repaired(spark: SparkSession, folder: str) -> DataFrame:
 def start_repairing(
     logs: DataFrame, folder: str, rule: JumpRule = STANDARD_RULE, interval: str | None = None
 ) -> StreamingQuery:
-    """Maintain the repaired table, reading back no further than each batch's oldest reading.
+    """Maintain the repaired table, reading each series back to its oldest reading in the batch.
 
     The figure before that may be of any age, but the next stored row, if only the end row, has it.
     """
@@ -151,11 +162,12 @@ def start_repairing(
 
     def restate(batch: DataFrame, _batch_id: int) -> None:
         readings = typed_readings(batch)
-        since, rows = readings.agg(F.min("RecordDate"), F.count("*")).first()
-        if since is None:
+        day = F.when(F.col("OnHand").isNotNull(), F.col("RecordDate"))
+        if not (reach := Reach.of(readings.withColumn("day", day), "day")):
             return
-        recent = (F.col("Year") >= since.year) & (F.col("RecordDate") >= date_literal(since))
-        stored = narrow_to_batch(table.read_versions().where(recent), readings, SERIES, rows)
+        in_months = F.col("month_start") >= date_literal(reach.earliest_day.replace(day=1))
+        stored = reach.with_start_day(table.read_versions().where(in_months))
+        stored = stored.where(F.col("RecordDate") >= F.col("start_day"))
         table.commit(restated_rows(readings, stored, rule))
 
     checkpoint = f"{folder}/checkpoints/repairing"
@@ -165,7 +177,7 @@ def start_repairing(
 def restated_rows(readings: DataFrame, stored: DataFrame, rule: JumpRule) -> DataFrame:
     """The rows of the repaired table that ``readings`` add or change.
 
-    ``stored`` holds the versions of its rows from some day on, no later than the oldest reading.
+    ``stored`` holds the versions of each series' rows from its oldest reading on, or from earlier.
     """
     with_end_row = f"stack(2, RecordDate, OnHand, make_date({_END_YEAR}, 1, 1), NULL)"
     sides = [
@@ -191,4 +203,5 @@ def restated_rows(readings: DataFrame, stored: DataFrame, rule: JumpRule) -> Dat
         days.withColumn("prev_value", F.coalesce(F.lag("raw_value").over(by_date()), before_all))
         .where("NOT (raw_value <=> stored_raw AND prev_value <=> stored_prev)")
         .withColumn("OnHand", rule.repair(F.col("raw_value"), F.col("prev_value")))
+        .select("*", month_start("RecordDate"))
     )

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfledger.functions.dates import time_slot
 from shelfledger.functions.text import without_spaces
 from shelfledger.operators.dedup import union_all
+from shelfledger.operators.ranges import with_last_before
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS
@@ -21,11 +21,15 @@ SETTLING_MINUTES = 60
 
 
 def stream_counts_during_movement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Flag log entries typed within an hour of a change to their balance, as both feeds arrive."""
     folder = output_folder(spark, output_dir)
-    logs, changes = (replay(spark, t, data_dir, folder) for t in (STOCK_LOGS, BALANCE_CHANGES))
+    logs = replay(spark, STOCK_LOGS, data_dir, folder, files_per_batch)
+    changes = replay(spark, BALANCE_CHANGES, data_dir, folder, files_per_batch)
     start_flagging(logs, changes, folder).awaitTermination()
     return flagged_table(spark, folder).read()
 
@@ -66,7 +70,7 @@ def start_flagging(
 
 def counts_during_movement(logs: DataFrame, changes: DataFrame) -> DataFrame:
     """The same flags for two complete tables."""
-    return _flag(_timeline(logs, changes).distinct().withColumn("is_new", F.lit(True)))
+    return _flag(_timeline(logs, changes).withColumn("is_new", F.lit(True)))
 
 
 def _timeline(logs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -77,27 +81,17 @@ def _timeline(logs: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([counts, moves], allow_missing=True)
 
 
-def _in_slots(events: DataFrame) -> DataFrame:
-    """Put a count in its time slot and a change in every slot whose counts it can affect."""
-    slot = time_slot(F.col("at"), SETTLING_MINUTES)
-    reach = F.col("change_id").isNotNull().cast("int")
-    return events.withColumn("slot", F.explode(F.sequence(slot, slot + reach)))
-
-
 def _flag(events: DataFrame) -> DataFrame:
     """Each count with the last change before it, if that is recent and one of the two ``is_new``.
 
-    Slots split a busy series over many tasks, and no count is paired with more than one change.
+    A busy series is split over many tasks, and no count is paired with more than one change.
     """
-    in_slot = Window.partitionBy(*SERIES, "slot")
-    changes_first = in_slot.orderBy("at", "log_id", "change_id", "is_new")
-    so_far = changes_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    changes_first = ["at", "log_id", "change_id"]
+    distinct = events.groupBy(*SERIES, *changes_first).agg(F.max("is_new").alias("is_new"))
     change = F.when(F.col("change_id").isNotNull(), F.struct("change_id", "at", "is_new"))
     return (
-        _in_slots(events)
-        .withColumn("change", F.last(change, ignorenulls=True).over(so_far))
-        .withColumn("is_repeated", F.lead("log_id").over(changes_first).eqNullSafe(F.col("log_id")))
-        .where("log_id IS NOT NULL AND NOT is_repeated AND (is_new OR change.is_new)")
+        with_last_before(distinct, SERIES, changes_first, "change", change)
+        .where("log_id IS NOT NULL AND (is_new OR change.is_new)")
         .where(f"at <= change.at + INTERVAL {SETTLING_MINUTES} MINUTES")
         .selectExpr(
             "log_id", *SERIES, "at AS logged_at", "change.change_id", "change.at AS changed_at"

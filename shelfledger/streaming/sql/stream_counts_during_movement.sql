@@ -1,6 +1,10 @@
 -- uses: parsed_logs
-SELECT log_id, l.ItemCode, l.WhsCode, logged_at, change_id, changed_at
+WITH moments AS (
+    SELECT itemcode, whscode, changed_at, max(change_id) AS change_id
+    FROM balance_changes
+    GROUP BY ALL
+)
+SELECT DISTINCT log_id, l.ItemCode, l.WhsCode, logged_at, change_id, changed_at
 FROM parsed_logs l
-JOIN balance_changes c ON c.itemcode = l.ItemCode AND c.whscode = l.WhsCode
-                      AND changed_at BETWEEN logged_at - INTERVAL 60 MINUTE AND logged_at
-QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY changed_at DESC, change_id DESC) = 1
+ASOF JOIN moments c ON c.itemcode = l.ItemCode AND c.whscode = l.WhsCode AND changed_at <= logged_at
+WHERE changed_at >= logged_at - INTERVAL 60 MINUTE

@@ -25,8 +25,8 @@ def files_in(folder: str) -> set[str]:
 
 
 def connect(data_dir: str):
-    """A DuckDB connection with a view on each table of ``data_dir``."""
-    connection = duckdb.connect()
+    """A DuckDB connection with a view on each table of ``data_dir``. It may not spill to disk."""
+    connection = duckdb.connect(config={"temp_directory": "", "memory_limit": "4GB"})
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.read_parquet(str(files)).create_view(table.stem)

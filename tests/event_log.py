@@ -28,10 +28,11 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Footprint:
-    """The operators that a run used, and the most rows that one of its tasks got from a shuffle."""
+    """The operators that a run used, and the rows that one or all of its tasks got by shuffle."""
 
     operators: set[str] = field(default_factory=set)
     largest_task_rows: int = 0
+    shuffled_rows: int = 0
 
 
 def read_footprints(spark: SparkSession) -> dict[str, Footprint]:
@@ -52,4 +53,5 @@ def read_footprints(spark: SparkSession) -> dict[str, Footprint]:
                 if (run := by_stage.get(event["Stage ID"])) and "Task Metrics" in event:
                     rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
                     run.largest_task_rows = max(run.largest_task_rows, rows)
+                    run.shuffled_rows += rows
     return dict(by_label)

@@ -2,20 +2,21 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.cli import find_jobs
+from shelfledger.definitions import sql_definition
 from shelfledger.operators.series import by_date
 from shelfledger.sources.tables import STOCK_HISTORY
 from tests.awkward import FOLDERS, awkward_tables
+from tests.compare import assert_matches_sql
 from tests.event_log import RUN_LABEL, read_footprints
+from tests.jobs import JOBS
 from tests.overlap import run_selected
 from tests.tables import write_tables
 
-JOBS = find_jobs()
-
 FLOOD = 40_000
 SERIES, DAY = ("A1", "WH01"), date(2024, 12, 31)
 
@@ -48,13 +49,29 @@ def flooded_tables() -> dict:
     return tables
 
 
+def crowded_tables(crowd: str) -> dict:
+    """The awkward tables, plus many different rows that no calendar or clock tells apart."""
+    tables, start = awkward_tables(seed=1), datetime(2025, 2, 3, 10)
+    for n in range(10_000, 10_000 + FLOOD):
+        written = {"spellings": f"{DAY:%Y-%b-%d}({n})", "no dates": f"day {n}"}.get(crowd)
+        at = start + timedelta(milliseconds=70 * n * (crowd == "hour"))
+        tables["stock_logs"].append((n, *SERIES, str(n * n % 1_013), written, at))
+        tables["balance_changes"].append((n, *SERIES, n % 7, 2, 0, 1, "Y", False, at, at))
+    return tables
+
+
 @pytest.fixture(scope="module")
-def run_on_flood(spark, tmp_path_factory):
-    """Run a job as on a large table, where nothing is small enough to be merged or broadcast."""
-    data = write_tables(tmp_path_factory.mktemp("flooded"), **flooded_tables())
+def session(spark):
+    """Run as on a large table, where nothing is small enough to be merged or broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def run_on_flood(session, tmp_path_factory):
+    data = write_tables(tmp_path_factory.mktemp("flooded"), **flooded_tables())
 
     def run(job) -> None:
         session.sparkContext.setLocalProperty(RUN_LABEL, job.__name__)
@@ -85,6 +102,21 @@ def test_a_flood_is_reduced_or_spread(footprints, name):
     assert footprints(name).largest_task_rows < FLOOD / 2
 
 
+@pytest.mark.parametrize(
+    "name, crowd",
+    [
+        *product(["curate_daily_logs", "consolidate_sources"], ["spellings", "no dates"]),
+        *product(["stream_shortage_alerts", "stream_counts_during_movement"], ["hour", "moment"]),
+    ],
+)
+def test_a_crowd_in_one_series_is_split_and_gives_the_same_rows(session, tables, name, crowd):
+    data, label = tables(**crowded_tables(crowd)), f"{name} on {crowd}"
+    session.sparkContext.setLocalProperty(RUN_LABEL, label)
+    assert_matches_sql(JOBS[name](session, data), sql_definition(name), data)
+    session.sparkContext.setLocalProperty(RUN_LABEL, None)
+    assert read_footprints(session)[label].largest_task_rows < FLOOD / 2
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_rows_stay_in_the_jvm_and_are_never_paired_all_with_all(footprints, name):
     unwanted = ("Python", "Pandas", "Arrow", "Cartesian")

@@ -14,6 +14,7 @@ from shelfledger.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, HISTORY_TYPES
 from shelfledger.sources.parquet import MERGED_FOLDER, YEAR_FOLDER_PREFIX, write_parquet
 from shelfledger.sources.tables import STOCK_HISTORY
 from tests.compare import assert_rows, files_in, rows_of
+from tests.jobs import JOBS
 
 DAY = date(2024, 12, 31)
 
@@ -132,3 +133,10 @@ def test_running_a_night_again_replaces_that_night_only(spark, tables, out):
 
     with pytest.raises(ValueError, match="is before the first"):
         capture(late, third, first)
+
+
+@pytest.mark.parametrize(
+    "name", ["curate_all_years", "export_wide_sheet", "upsert_log_readings", "stream_clean_logs"]
+)
+def test_a_folder_name_is_never_taken_for_a_pattern(spark, awkward_data, tmp_path, name):
+    assert JOBS[name](spark, awkward_data, output_dir=str(tmp_path / "out [copy]")).count() > 0

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfledger.definitions import sql_definition
+from shelfledger.operators import joins
 from shelfledger.operators.cleaning import as_history
 from shelfledger.plans.upserts import history_table
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS, Table
@@ -36,7 +37,7 @@ STREAMS = {
     "stream_nightly_totals": (
         [BALANCE_CHANGES],
         balances.start_nightly_totals,
-        lambda *place: balances.nightly_totals_table(*place).read(),
+        balances.read_nightly_totals,
     ),
     "stream_shortage_alerts": (
         [BALANCE_CHANGES],
@@ -87,10 +88,12 @@ def change(change_id: int, at: datetime, on_hand: float = 0.0, item: str = "A")
     return change_id, item, "W", on_hand, 5.0, 0.0, 0.0, "Y", False, at, at
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [joins.MAX_BROADCAST_ROWS, 3], ids=["few", "many"])
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_a_stop_do_not_change_the_result(
-    spark, tables, tmp_path, out, stop_in_second_batch, name
+    spark, tables, tmp_path, out, stop_in_second_batch, monkeypatch, name, max_broadcast_rows
 ):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     inputs, start, read = STREAMS[name]
     rows = awkward_tables(seed=2)
     feeds = [Feed(spark, table, tmp_path) for table in inputs]
@@ -177,15 +180,19 @@ def test_a_second_run_takes_in_what_a_replaced_file_has_gained(spark, tables, ou
     assert_rows(left_out.select("log_id", "as_sent.onhand_text"), [(3, "n/k")])
 
 
-@pytest.mark.parametrize("form", ["file", "folder"])
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_data, tmp_path, form):
+@pytest.mark.parametrize(
+    "form, files_per_batch, batches", [("file", None, 3), ("folder", None, 3), ("folder", 1, 6)]
+)
+def test_a_stored_table_is_replayed_whole_in_several_batches(
+    spark, awkward_data, tmp_path, form, files_per_batch, batches
+):
     stored, sizes = STOCK_LOGS.read_as_stored(spark, awkward_data), []
     stored.repartition(6).write.parquet(STOCK_LOGS.path(str(tmp_path)))
     data = {"file": awkward_data, "folder": str(tmp_path)}[form]
-    stream = replay(spark, STOCK_LOGS, data, str(tmp_path / "work"))
+    stream = replay(spark, STOCK_LOGS, data, str(tmp_path / "work"), files_per_batch)
     settings = dict(spark.conf.getAll)
 
     query = for_each_batch(stream, lambda rows, _: sizes.append(rows.count()), f"{tmp_path}/state")
     query.awaitTermination()
-    assert len(sizes) == 3 and sum(sizes) == stored.count()
+    assert len(sizes) == batches and sum(sizes) == stored.count()
     assert dict(spark.conf.getAll) == settings

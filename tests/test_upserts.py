@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 
 from shelfledger.plans import upserts
 from shelfledger.sources.keyed_table import KeyedTable
+from shelfledger.sources.points import POINTS_SCHEMA
 from shelfledger.sources.tables import BALANCE_CHANGES
 from tests.compare import assert_rows, files_in, rows_of
 
 SCHEMA = "id int, figure int, shelf int"
 
 
-@pytest.mark.parametrize("partition_by", [None, "shelf"])
+@pytest.mark.parametrize("partition_by", [(), ["shelf"], ["shelf", "id"]])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, out, partition_by):
     table = KeyedTable(spark, out, SCHEMA, ["id"], partition_by, compact_every=3)
     draw, expected = random.Random(0), {}
@@ -36,6 +38,17 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, frame, out, partition_by
     assert_rows(table.read(), before)
 
 
+def test_a_compaction_leaves_untouched_months_alone(spark, frame, out):
+    table = replace(upserts.history_table(spark, out), compact_every=2)
+    days = [date(2024, month, 1) for month in (1, 2, 3)]
+    for figure, changed in enumerate([days, days[2:], days[2:]], start=1):
+        readings = [("A", "W", day, float(figure)) for day in changed]
+        upserts.upsert_greatest(table, frame(POINTS_SCHEMA, readings))
+    compacted = {Path(path).parts[-3:-1] for path in files_in(f"{table.path}/commit=2")}
+    assert compacted == {("Year=2024", "month_start=2024-03-01")}
+    assert_rows(table.read().select("RecordDate", "OnHand"), zip(days, [1, 1, 3]))
+
+
 def test_a_commit_that_stops_half_way_is_never_seen(spark, frame, out):
     table = KeyedTable(spark, out, SCHEMA, ["id"])
     table.commit(frame(SCHEMA, [(1, 10, 0)]))
