@@ -18,9 +18,9 @@ MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton web ya
 ROLE_MAILBOXES = "admin contact info no-reply noreply postmaster sales support webmaster".split()
 FIRST_NAMES = """
     ahmed alice ana anna barbara bob carlos carmen charles daniel david elizabeth emily emma fatima
-    hans james jane jean jennifer john jose joseph juan julia karen laura linda lisa luis maria marie
-    mary michael mohammed olivia patricia paul peter pierre priya richard robert sarah sophie susan
-    thomas wei william
+    hans james jane jean jennifer john jose joseph juan julia karen laura linda lisa luis maria
+    marie mary michael mohammed olivia patricia paul peter pierre priya richard robert sarah sophie
+    susan thomas wei william
 """.split()
 STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road st street way".split()
 
@@ -33,9 +33,11 @@ _TOLL_FREE = "^1?8(?:00|33|44|55|66|77|88)[0-9]{7}$"
 _AGAINST_BEFORE = "build|invoice|isbn|order|part|release|released|serial|sku|tracking|version"
 _AGAINST_AFTER = "airport|corp|foundation|gmbh|inc|licen[cs]e|llc|ltd|university"
 _FOR_AFTER = "aged|asked|lives|replied|said|says|told|wrote"
+_FILLERS = "address|at|is|me|no|number|on"
 CONTEXT_CHARS = 40
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_DATE = "[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][0-9]{4}"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
 _NAME_LEAD_INS = "Ask|Call|Contact|Dear|Dr|Hello|Hi|Mr|Mrs|Ms|Patient|Prof|The"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
@@ -61,7 +63,7 @@ class Finder:
         """The votes of the regex, gazetteer, left-context and right-context labelers."""
 
         def ends_in(words: str) -> Column:
-            return before.rlike(rf"(?i)\b(?:{words})\b\W*(?:(?:address|at|is|me|no|number|on)\W+)*$")
+            return before.rlike(rf"(?i)\b(?:{words})\b\W*(?:(?:{_FILLERS})\W+)*$")
 
         def starts_with(words: str) -> Column:
             return after.rlike(rf"(?i)^\W*(?:{words})\b")
@@ -127,7 +129,7 @@ FINDERS = (
     ),
     Finder(
         "card",
-        r"[0-9](?:[\x20-]?[0-9])++",
+        r"[0-9](?:[\x20-]?[0-9]){12,}+",
         needs="[0-9]",
         cues="amex|card|mastercard|visa",
         form=_card_form,
@@ -168,7 +170,7 @@ FINDERS = (
     ),
     Finder(
         "birthdate",
-        r"(?<![0-9])(?:[0-9]{4}-[01][0-9]-[0-3][0-9]|[0-3]?[0-9][./][0-3]?[0-9][./][0-9]{4})(?![0-9])",
+        rf"(?<![0-9])(?:{_DATE})(?![0-9])",
         needs="[0-9]",
         cues="birth|birthday|born|dob",
     ),
