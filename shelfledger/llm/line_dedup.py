@@ -79,15 +79,15 @@ def _repeated_runs(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The ``place`` and ``lines`` of each unbroken series of repeated lines that could hold a run."""
+    """The ``place`` and ``lines`` of each unbroken series of repeated lines that is long enough."""
     line = F.col("line")
-    line_id = F.struct(F.xxhash64(line), F.xxhash64(F.lit(1), line), F.length(line).alias("n_chars"))
-    lines = (
+    halves = F.xxhash64(line), F.xxhash64(F.lit(1), line)
+    line_id = F.struct(*halves, F.length(line).alias("n_chars"))
+    lines = cut_lineage(
         keyed_texts(docs)
         .select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", line_id)
     )
-    lines = cut_lineage(lines)
     rank = F.dense_rank().over(Window.partitionBy("key").orderBy("line_no"))
     return (
         _repeated(lines)

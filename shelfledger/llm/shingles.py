@@ -178,18 +178,18 @@ def _name_tokens(bucket: pa.Table) -> pa.Table:
     senders, totals = senders[totals > 1], totals[totals > 1]
 
     blocks, classes = blocks[order], classes[order]
-    names = np.add.reduceat(_mix(_mix(blocks) + classes.astype(np.uint64)), offsets_of(senders)[:-1])
+    class_hashes = _mix(_mix(blocks) + classes.astype(np.uint64))
+    names = np.add.reduceat(class_hashes, offsets_of(senders)[:-1])
     tokens, holders = np.repeat(names.view(np.int64), senders), np.repeat(totals, senders)
 
     order = np.lexsort((tokens, classes, blocks))
     merged = run_starts(blocks[order], tokens[order])
     weights, order = np.diff(merged, append=len(order)), order[merged]
     starts = run_starts(blocks[order])
-    lists = _cut(
-        starts, hashes=tokens[order], classes=classes[order], holders=holders[order], weights=weights
-    )
+    lists = _cut(starts, hashes=tokens[order], classes=classes[order], holders=holders[order])
+    answers = _parcels(block=blocks[order[starts]], **lists, **_cut(starts, weights=weights))
     rosters = bucket.select(["block", "roster"]).drop_null().to_pydict()
-    return pa.concat_tables([_parcels(**rosters), _parcels(block=blocks[order[starts]], **lists)])
+    return pa.concat_tables([_parcels(**rosters), answers])
 
 
 def _assemble(block: pa.Table) -> pa.Table:

@@ -87,7 +87,7 @@ def _derive(raw: bytes) -> list[dict]:
         "block": _check_digest(source.get("warc-block-digest"), record.body),
         "payload": _check_digest(source.get("warc-payload-digest"), http.body),
     }
-    problems = [f"wrong {part} digest" for part, found in digests.items() if found["right"] is False]
+    problems = [f"wrong {part} digest" for part in digests if digests[part]["right"] is False]
     try:
         page = _read_payload(http.fields() if is_http else source, http.body)
     except (ValueError, zlib.error) as error:
@@ -180,8 +180,9 @@ def _check_digest(stated: str | None, content: bytes) -> dict:
     label, _, value = (stated or "").partition(":")
     algorithm, right = label.lower().replace("-", ""), None
     if algorithm in DIGEST_ALGORITHMS:
-        actual, value = hashlib.new(algorithm, content).digest(), value.rstrip("=").lower()
-        right = value == actual.hex() or value == base64.b32encode(actual).decode().rstrip("=").lower()
+        actual = hashlib.new(algorithm, content).digest()
+        spellings = actual.hex().upper(), base64.b32encode(actual).decode().rstrip("=")
+        right = value.rstrip("=").upper() in spellings
     return {"stated": stated, "right": right, "sha1": _sha1(content)}
 
 

@@ -38,7 +38,7 @@ def compare_all(rows: list[tuple], similarity: Similarity) -> tuple[list, list]:
             low, high = sorted((roots[a], roots[b]))
             roots = [low if root == high else root for root in roots]
     placed = zip(rows, sets, roots, firsts)
-    return [(row[0], len(s), rows[root][0], rows[first][0]) for row, s, root, first in placed], pairs
+    return [(row[0], len(s), rows[root][0], rows[n][0]) for row, s, root, n in placed], pairs
 
 
 def drifting_families(seed: int) -> list[tuple]:
