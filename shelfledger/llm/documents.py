@@ -4,12 +4,11 @@ A table of documents has the columns ``doc_id`` and ``text``. Operators read onl
 other columns may have any name. Ids may be null or repeated, and a null text counts as empty.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.workspace import cut_lineage
+from shelfledger.sources.parquet import write_parquet
+from shelfledger.workspace import cut_lineage, output_folder
 
 # Keys have a fixed width, so this many take about 50 MB on each executor.
 MAX_BROADCAST_KEYS = 500_000
@@ -42,13 +41,22 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), document_text())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def store(frame: DataFrame) -> DataFrame:
+    """Cut lineage with a table in the shared folder, for loops that join in every pass.
+
+    A checkpoint would keep Spark's estimate of its size, which every join multiplies. After a dozen
+    passes that number alone has millions of digits.
+    """
+    return write_parquet(frame, output_folder(frame.sparkSession), mode="error")
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold a large share, to an aggregated ``table``.
 
     The table is stored first. Adaptive execution splits a skewed join among many tasks, but not
     if one side comes straight out of an aggregation.
     """
-    return rows.join(cut_lineage(table), list(keys), how)
+    return rows.join(cut_lineage(table), keys, how)
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:

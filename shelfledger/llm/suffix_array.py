@@ -5,78 +5,90 @@ position separates the text: no suffix runs across it. ``sequence`` names a part
 is so separated and small enough for one task, such as a piece of a document.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.documents import look_up
-from shelfledger.workspace import cut_lineage
+from shelfledger.llm.documents import store
+
+# A pass costs its shuffles, whatever the width of its key, so it takes several doublings at once.
+DOUBLINGS_PER_PASS = 3
 
 
 class SuffixArray:
     """The order of all suffixes, found by prefix doubling.
 
-    Level k ranks the suffixes by their first 2**k symbols, from the pair of ranks that the two
-    halves had on the level below. Only distinct pairs are sorted, so a common prefix is one row.
-    Doubling ends when no two suffixes share a prefix of the full length.
+    Once suffixes are ranked by their first h symbols, the ranks at p and p + h rank them by their
+    first 2 h, those at four such places by their first 4 h, and so on. Only distinct lists of ranks
+    are sorted, so a common prefix is one row. Doubling ends when no two suffixes share a prefix of
+    the full length.
     """
 
-    def __init__(self, symbols: DataFrame):
-        position, in_order = F.col("position"), Window.partitionBy("sequence").orderBy("position")
-        self._levels: list[DataFrame] = []
-        prefixes = symbols.select(
-            "sequence", position, F.col("symbol").alias("prefix"), F.lit(True).alias("is_full")
-        )
-        for level in count():
-            names = cut_lineage(
+    def __init__(self, symbols: DataFrame, doublings_per_pass: int = DOUBLINGS_PER_PASS):
+        if doublings_per_pass < 1:
+            raise ValueError("a pass must double the prefixes at least once")
+        self._blocks = 2**doublings_per_pass
+        # By the length of a block: the ranks of the blocks that follow each position.
+        self._levels: dict[int, DataFrame] = {}
+
+        position = F.col("position")
+        piece = position - F.row_number().over(Window.partitionBy("sequence").orderBy(position))
+        end = (F.max(position).over(Window.partitionBy("sequence", "piece")) + 1).alias("end")
+        in_order = Window.partitionBy("end").orderBy(position)
+        singles = symbols.withColumn("piece", piece).select(position, end, "symbol")
+        prefixes, length = store(singles.withColumnRenamed("symbol", "prefix")), 1
+        while True:
+            names = store(
                 prefixes.groupBy("prefix")
-                .agg((F.count_if("is_full") > 1).alias("is_shared"))
+                .agg((F.count_if(position + length <= F.col("end")) > 1).alias("is_shared"))
                 .orderBy("prefix")
                 .withColumn("rank", F.monotonically_increasing_id())
             )
-            self._ranks = prefixes.join(names, "prefix").drop("prefix")
-            if not names.agg(F.max("is_shared")).first()[0]:
+            self._ranks = prefixes.select(position, "end", "prefix").join(names, "prefix")
+            if names.where("is_shared").isEmpty():
                 break
-            ranks = cut_lineage(self._ranks)
-            self._levels.append(ranks.where("is_shared").select(position.alias("probe"), "rank"))
-
-            second_half = F.when(F.col("is_full"), F.lead("rank", 2**level).over(in_order))
-            reach = 2 ** (level + 1) - 1
-            prefixes = ranks.select(
-                "sequence",
-                position,
-                F.struct("rank", second_half).alias("prefix"),
-                F.lead(position, reach).over(in_order).eqNullSafe(position + reach).alias("is_full"),
-            )
+            blocks = [F.lead("rank", n * length, -1).over(in_order) for n in range(self._blocks)]
+            longer = F.array(*blocks).alias("prefix")
+            prefixes = store(self._ranks.select(position, "end", "is_shared", longer))
+            self._levels[length] = prefixes.where("is_shared")
+            length *= self._blocks
 
     def ranks(self) -> DataFrame:
         """Each ``position`` with a ``rank`` that sorts as its suffix does; equal suffixes tie."""
         return self._ranks.select("position", "rank")
 
     def earlier_repeats(self) -> DataFrame:
-        """For each ``position``, the greatest ``length`` that also starts at an earlier ``source``.
+        """For each ``position``, an earlier ``source`` that shares the greatest ``length`` with it.
 
         Suffixes with a common prefix lie in one interval of the array, which is named here by the
         length of that prefix and by its earliest suffix. All start in the interval of length 0.
-        From the top level down, an interval is split by the ranks of the next 2**k symbols, and a
-        suffix moves into its part if that holds an earlier one. In the end each suffix is in the
+        From the longest blocks down, an interval is split by the ranks of the next blocks, and a
+        suffix moves into the deepest part that holds an earlier one. In the end each is in the
         deepest longest-common-prefix interval of which it is not the earliest. Positions that
         repeat nothing get no row.
         """
+        placed = self._ranks.selectExpr("position", "-1L AS source", "0 AS length")
+        for block_length in reversed(self._levels):
+            placed = store(self._deepen(placed, block_length))
+        return placed.where(F.col("length") > 0)
+
+    def _deepen(self, placed: DataFrame, block_length: int) -> DataFrame:
         position, length = F.col("position"), F.col("length")
-        placed = (self._levels[0].select("probe") if self._levels else self._ranks.select(position))
-        placed = placed.toDF("position").withColumns({"source": F.lit(-1), "length": F.lit(0)})
-        part = ["source", "length", "rank"]
-        for level, ranks in reversed(list(enumerate(self._levels))):
-            earliest = placed.select(F.col("source").alias("position"), "source", length).distinct()
-            members = placed.union(earliest).withColumn("probe", position + length)
-            members = cut_lineage(members.join(ranks, "probe", "left"))
-            parts = members.groupBy(*part).agg(F.min(position).alias("first"))
-            moves = F.col("first") < position
-            placed = look_up(members.where(position != F.col("source")), parts, part, "left").select(
-                position,
-                F.when(moves, F.col("first")).otherwise(F.col("source")).alias("source"),
-                F.when(moves, length + 2**level).otherwise(length).alias("length"),
-            )
-        return placed.where(length > 0)
+        earliest = placed.select(F.col("source").alias("position"), "source", length).distinct()
+        room = F.floor((F.col("end") - F.col("probe")) / block_length).cast("int")
+        taken = F.explode(F.sequence(F.lit(1), F.least(room, F.lit(self._blocks))))
+        members = store(
+            placed.union(earliest)
+            .withColumn("probe", position + length)
+            .join(self._levels[block_length].withColumnRenamed("position", "probe"), "probe")
+            .withColumn("taken", taken)
+            .select(*placed.columns, F.slice("prefix", 1, F.col("taken")).alias("blocks"))
+        )
+        part = ["source", "length", "blocks"]
+        parts = members.groupBy(part).agg(F.min(position).alias("first"), F.count("*").alias("n"))
+        moved = (
+            members.join(store(parts.where(F.col("n") > 1)), part)
+            .where(F.col("first") < position)
+            .select(position, "first", length + F.size("blocks") * block_length)
+        )
+        deepest = F.max_by("source", length).alias("source"), F.max(length).alias("length")
+        return placed.union(moved).groupBy(position).agg(*deepest)

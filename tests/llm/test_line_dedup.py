@@ -26,11 +26,12 @@ def delete_plainly(rows: list[tuple], min_chars: int) -> list[tuple]:
     return [results[row] for row in rows]
 
 
-def test_suffixes_are_sorted_and_their_longest_earlier_repeats_found(frame):
-    text = "mississippi ississippa aaaaaaa banana missis z"
+@pytest.mark.parametrize("doublings", [1, 3])
+def test_suffixes_are_sorted_and_their_longest_earlier_repeats_found(frame, doublings):
+    text = "mississippi ississippa aaaaaaaaaaaa banana missis z"
     suffixes = {at: text[at:].split()[0] for at in range(len(text)) if text[at] != " "}
     symbols = [(text[:at].count(" "), at, text[at]) for at in suffixes]
-    array = SuffixArray(frame("sequence int, position bigint, symbol string", symbols))
+    array = SuffixArray(frame("sequence int, position bigint, symbol string", symbols), doublings)
 
     ranks = dict(rows_of(array.ranks()))
     classes = groupby(sorted(ranks, key=ranks.get), ranks.get)
