@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfledger.workspace import cut_lineage
+from shelfledger.llm.documents import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,13 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("one", "other")
     while True:
-        edges = cut_lineage(
+        edges = store(
             ends.where(F.col("one") != F.col("other"))
             .select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
             .distinct()
         )
         is_high = F.col("end") == 0
-        nodes = cut_lineage(
+        nodes = store(
             edges.select("low", F.posexplode(F.array("high", "low")).alias("end", "node"))
             .groupBy("node")
             .agg(F.min("low").alias("parent"), (F.max(is_high) & (F.count("*") > 1)).alias("inner"))

@@ -137,11 +137,13 @@ class JaccardJoin:
             return F.xxhash64(seed, F.array_min(F.zip_with("tokens", "weights", runner))["token"])
 
         anchors = F.transform(F.sequence(F.lit(1), F.lit(MIN_HASHES)), min_hash)
-        standing = F.struct(-F.col("commonness"), "node").alias("standing")
+        standing = F.struct(-F.col("commonness"), "node", "size").alias("standing")
         anchored = cut_lineage(self._nodes.select(standing, F.explode(anchors).alias("anchor")))
         leaders = anchored.groupBy("anchor").agg(F.min("standing").alias("leader"))
+        sizes = F.col("standing.size"), F.col("leader.size")
         proposals = (
             look_up(anchored, leaders, ["anchor"])
+            .where(self._suffices(F.least(*sizes), *sizes))
             .select("standing.node", F.col("leader.node").alias("other"), "leader")
             .where(F.col("node") != F.col("other"))
             .distinct()
