@@ -101,7 +101,7 @@ def restore_text(text: Column, character_model: np.ndarray) -> Column:
 
 
 class Restorer:
-    """Decodes inside one task, and remembers the stretches that it met last."""
+    """Decodes inside one task, and remembers the short stretches that it met last."""
 
     def __init__(self, character_model: np.ndarray):
         self._costs = memoryview(character_model)
@@ -113,7 +113,10 @@ class Restorer:
         restored = []
         for marked in pc.replace_substring_regex(lower, _SUSPECT, rf"{_CUT}\0{_CUT}").to_pylist():
             stretches = marked.split(_CUT)
-            stretches[1::2] = map(self._decode_again, stretches[1::2])
+            stretches[1::2] = [
+                self._decode_again(suspect) if len(suspect) < 100 else self.decode(suspect)
+                for suspect in stretches[1::2]
+            ]
             restored.append("".join(stretches))
         return pa.array(restored, pa.string())
 

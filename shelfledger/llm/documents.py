@@ -1,6 +1,6 @@
 """What all operators on documents share: how a row is identified, looked up, kept and dropped.
 
-A table of documents has the columns ``doc_id`` and ``text``. Operators read only these two, so
+A table of documents has an integer ``doc_id`` and a ``text``. Operators read only these two, so
 other columns may have any name. Ids may be null or repeated, and a null text counts as empty.
 """
 
