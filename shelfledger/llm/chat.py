@@ -12,12 +12,12 @@ costs one row per task. A task holds the turns of one conversation, which become
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-UNKNOWN_ROLE = "unknown"
+from shelfledger.llm.documents import document_text
 
-_TURN_ORDER = ("unnumbered", "turn", "role", "digest")
+UNKNOWN_ROLE = "unknown"
 
 
 @dataclass(frozen=True)
@@ -39,18 +39,16 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     """
     heading = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
     rendered = F.concat(heading, "text", F.lit(template.after_text))
-    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
-    end = F.sum(F.length(rendered)).over(in_order) - len(template.after_text)
+    end = F.sum(F.length(rendered)).over(_so_far()) - len(template.after_text)
     span = F.struct((end - F.length("text")).alias("start"), end.alias("end"))
     pieces = (
-        _tidy(turns)
-        .distinct()
+        _numbered_turns(turns, "text")
         .join(maximal_conversations(turns).hint("merge"), "conv_id")
         .select(
             "conv_id",
             "n_turns",
             "n_copies",
-            F.struct(*_TURN_ORDER, rendered.alias("rendered")).alias("piece"),
+            F.struct("place", rendered.alias("rendered")).alias("piece"),
             F.when(F.col("role") == template.learnt_role, span).alias("span"),
         )
     )
@@ -71,24 +69,17 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     `UNKNOWN_ROLE`, and a row without ``conv_id`` belongs to no conversation and is left out. Other
     columns are ignored, and an empty table gives an empty result.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
 
     def rolling(half: int) -> Column:
         """64 bits of the hash: the XOR, over the turns so far, of a hash of place and content."""
-        return F.bit_xor(F.xxhash64(F.lit(half), "n_turns", "digest")).over(in_order)
+        return F.bit_xor(F.xxhash64(F.lit(half), "place", "digest")).over(_so_far())
 
-    prefixes = (
-        _tidy(turns)
-        .drop("text")
-        .distinct()
-        .withColumn("n_turns", F.row_number().over(in_order).cast("bigint"))
-        .select(
-            "conv_id",
-            "n_turns",
-            rolling(0).alias("low"),
-            rolling(1).alias("high"),
-            F.lead("digest").over(in_order).isNull().alias("is_whole"),
-        )
+    prefixes = _numbered_turns(turns).select(
+        "conv_id",
+        (F.col("place") + 1).cast("bigint").alias("n_turns"),
+        rolling(0).alias("low"),
+        rolling(1).alias("high"),
+        F.lead("place").over(_so_far()).isNull().alias("is_whole"),
     )
     prefix = ["n_turns", "low", "high"]
     whole = prefixes.where("is_whole").groupBy(*prefix)
@@ -100,15 +91,23 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def _tidy(turns: DataFrame) -> DataFrame:
-    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    content = F.concat_ws(":", F.length(role), role, text)
-    return turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
-        "turn",
-        role.alias("role"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
-        text.alias("text"),
+def _numbered_turns(turns: DataFrame, *carried: str) -> DataFrame:
+    """The distinct turns with their ``place`` from 0, ``role``, ``digest`` and ``carried`` columns.
+
+    One aggregation both drops repeats, before the shuffle, and brings a conversation together.
+    """
+    role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role")
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256))
+    turn = F.struct(F.col("turn").isNull(), "turn", "role", digest.alias("digest"), *carried)
+    return (
+        turns.select("conv_id", "turn", role, document_text())
+        .where(F.col("conv_id").isNotNull())
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .select("conv_id", F.posexplode("turns").alias("place", "turn"))
+        .select("conv_id", "place", "turn.*")
     )
+
+
+def _so_far() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy("place")
