@@ -28,10 +28,14 @@ def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]
 
 
 def text_blocks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """The texts of ``batches`` in blocks, with nulls made empty."""
+    """The texts of ``batches`` in blocks, with nulls made empty.
+
+    What a block has used goes back to the system, as a worker lives on for other stages.
+    """
     for texts in batches:
         for rows in block_slices(texts):
             yield texts[rows].fill_null("")
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -26,13 +26,14 @@ from tokenizers import Tokenizer
 from shelfledger.llm.arrays import Words, as_lists, offsets_of, split_words, text_blocks
 from shelfledger.llm.bpe_trie import MergeTable
 from shelfledger.llm.documents import document_id, document_text
-from shelfledger.llm.workers import ship_library
+from shelfledger.llm.workers import prepare_workers
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
+_ID_LIST = pa.list_(pa.uint32())
 
 # A worker remembers the first words that it encodes, until they and their ids take this much.
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 32 << 20
 
 
 class BpeCodec:
@@ -44,7 +45,7 @@ class BpeCodec:
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | None = None):
         path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-        ship_library(spark)
+        prepare_workers(spark)
         self._coder = spark.sparkContext.broadcast(_Coder(path.read_text("utf-8")))
 
     def encode(self, text: Column) -> Column:
@@ -103,8 +104,7 @@ class _Coder:
         longest_first = map(re.escape, sorted(self._specials, key=len, reverse=True))
         self._special_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._drops_space = self._pieces(" a \t\n\v\f\rb ") == self._pieces("a") + self._pieces("b")
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LIST}).empty_table()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         ids, offsets = self._token_ids(texts)
@@ -139,15 +139,15 @@ class _Coder:
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory as far as it goes."""
-        places = pc.index_in(self._known_words, words)
+        places = pc.index_in(self._known["word"], words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
         new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False))
-        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
-        if self._known_words.nbytes + self._known_ids.nbytes < MEMO_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new) and self._known.nbytes < MEMO_BYTES:
+            learnt = pa.table([new_words, new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learnt])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _encode_words(self, words: Iterable[str]) -> pa.ListArray:
@@ -157,7 +157,7 @@ class _Coder:
             ends.append(len(pieces))
         encoded = {token: (token,) for token in self._specials.values()}
         encoded.update(self._merges.encode_all(set(pieces) - encoded.keys()))
-        ids = pa.array([encoded[piece] for piece in pieces], self._known_ids.type)
+        ids = pa.array([encoded[piece] for piece in pieces], _ID_LIST)
         return as_lists(ids.offsets.to_numpy()[ends], ids.values)
 
     def _pieces(self, text: str) -> list[str | int]:

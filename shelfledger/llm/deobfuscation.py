@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import text_blocks
 from shelfledger.llm.documents import document_text
-from shelfledger.llm.workers import ship_library
+from shelfledger.llm.workers import prepare_workers
 
 # The letters that each sign may stand for. An asterisk masks a vowel.
 LOOK_ALIKES = {
@@ -78,7 +78,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     Each task counts into one table of fixed size, so at most ``SYMBOLS ** ORDER`` sums are fetched.
     Without any text, all symbols cost the same.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial_counts = docs.select(document_text()).mapInArrow(_count_grams, "gram long, n long")
     found = partial_counts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(SYMBOLS**ORDER)

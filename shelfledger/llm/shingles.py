@@ -41,7 +41,7 @@ from shelfledger.llm.arrays import (
     split_words,
 )
 from shelfledger.llm.documents import keyed_texts
-from shelfledger.llm.workers import ship_library
+from shelfledger.llm.workers import prepare_workers
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _KEY = pa.struct({"unnumbered": pa.bool_(), "doc_id": pa.int64(), "text_hash": pa.int64()})
@@ -79,7 +79,7 @@ def shingle_profiles(docs: DataFrame, n_words: int, block_bytes: int = BLOCK_BYT
     numbers of shingles, and ``remaining`` the weight from each token on. ``commonness`` is the mean
     logarithm of the number of documents that hold each of the row's shingles.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = keyed_texts(docs)
     n_buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     deal = partial(_deal_blocks, n_words=n_words, n_buckets=n_buckets, block_bytes=block_bytes)

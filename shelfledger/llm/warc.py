@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import BLOCK_BYTES, block_slices
-from shelfledger.llm.workers import ship_library
+from shelfledger.llm.workers import prepare_workers
 from shelfledger.sources.folders import literally
 
 RECORD_START = b"WARC/"
@@ -79,7 +79,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     plain files are shared among tasks, and a record that itself contains WARC records comes as
     damaged parts if it lies across such a cut. Gzipped files are never cut.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     parts = spark.read.text(literally(path), lineSep=_BORDER.decode())
     origin = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("origin")
     return parts.select(origin, F.col("value").cast("binary")).mapInArrow(_rejoin, "record binary")

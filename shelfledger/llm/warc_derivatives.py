@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from shelfledger.llm.arrays import text_blocks
 from shelfledger.llm.html_text import Page, read_html
 from shelfledger.llm.warc import Message, format_record, parse_record
-from shelfledger.llm.workers import ship_library
+from shelfledger.llm.workers import prepare_workers
 
 HTML_TYPES = ("text/html", "application/xhtml+xml")
 DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -58,7 +58,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     damaged record gives one ``damaged`` row without a ``record``. Records of other types give none.
     Repeated records give repeated rows, other columns are ignored, and no records give no rows.
     """
-    ship_library(records.sparkSession)
+    prepare_workers(records.sparkSession)
     raw = records.select(F.col("record").cast("binary").alias("record"))
     return raw.mapInArrow(_derive_all, from_arrow_schema(_ROW))
 

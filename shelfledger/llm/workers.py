@@ -1,4 +1,4 @@
-"""Let Python workers import this library on machines where it is not installed."""
+"""Make a session ready for the operators that run Python on its executors."""
 
 import io
 import threading
@@ -7,15 +7,28 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shelfledger.llm.arrays import BLOCK_BYTES
 from shelfledger.sources.folders import full_path, write_file
 from shelfledger.workspace import output_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ARCHIVE = "shelfledger-code.zip"
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPING = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let workers import the library, and feed them small batches unless a size is set.
+
+    Spark's own default of 64 MB is held several times over by each task, outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Hand the library's code to the executors through the shared folder, once per application."""
     context = spark.sparkContext
     with _SHIPPING:
