@@ -88,15 +88,17 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         .select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", line_id)
     )
-    rank = F.dense_rank().over(Window.partitionBy("key").orderBy("line_no"))
+    numbered = F.sort_array(F.collect_set(F.struct("line_no", line)))
     return (
         _repeated(lines)
-        .distinct()
-        .withColumn("stretch", F.col("line_no") - rank)
+        .groupBy("key")
+        .agg(numbered.alias("repeated"))
+        .select("key", F.posexplode("repeated").alias("rank", "entry"))
+        .select("key", "entry.*", (F.col("entry.line_no") - F.col("rank")).alias("stretch"))
         .groupBy("key", "stretch")
         .agg(
             F.struct("key", F.min("line_no").alias("first_line")).alias("place"),
-            F.sort_array(F.collect_list(F.struct("line_no", line)))["line"].alias("lines"),
+            numbered["line"].alias("lines"),
             F.sum("line.n_chars").alias("n_chars"),
         )
         .where(F.col("n_chars") >= max(min_chars, 1))
