@@ -69,7 +69,10 @@ def awkward_tables(seed: int) -> dict:
     return {
         "sheets": {year: _sheet(draw, year) for year in (2021, 2022, 2023)},
         "stock_logs": draw.with_copies([_log_row(draw, n) for n in range(1500)]),
-        "stock_history": draw.with_copies([_history_row(draw) for _ in range(1500)] + _decline()),
+        "stock_history": [
+            *draw.with_copies([_history_row(draw) for _ in range(1500)] + _decline()),
+            *_year_old_points(),
+        ],
         "balance_changes": draw.with_copies([_change(draw, n) for n in range(900)]),
         "export_lines": [_export_line(draw, n) for n in range(400)],
         "invoice_lines": [_invoice_line(draw, n) for n in range(700)],
@@ -119,6 +122,14 @@ def _decline() -> list[tuple]:
     ]
 
 
+def _year_old_points() -> list[tuple]:
+    """Figures from which a whole year can be replayed."""
+    return [
+        (item, "WH01", figure, 0.0, 0.0, 1.5, "Y", date(2024, 1, 31), FOLDERS[0])
+        for item, figure in [("A1", 60.5), ("A1", 3.0), ("B2", -10.0), ("a1", NAN), ("", 1000.0)]
+    ]
+
+
 def _change(draw: _Draw, change_id: int) -> tuple:
     changed_at = draw.moment()
     arrived_at = changed_at + timedelta(hours=draw.choice([0, 0, 1, 11, 500, 1200]))
