@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.plans.check import inspect_history
+from shelfledger.plans.curate import curate_sheet_files
 from shelfledger.plans.load import load_database, load_history
 from shelfledger.plans.merge import merge_year_folders
 from shelfledger.sources.database import DatabaseTable
@@ -25,6 +26,9 @@ JOB_PACKAGES = ("plans", "audits", "reports", "streaming", "models")
 # These work on what earlier jobs have written, not on the input tables.
 OUTPUT_JOBS = (merge_year_folders, inspect_history, load_history)
 
+# These start from a folder of files, not from the input tables.
+FILE_JOBS = (curate_sheet_files,)
+
 # These always need the database; other jobs use it only when asked to.
 DATABASE_JOBS = (load_database, load_history)
 
@@ -50,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, with the job's docstring as help and its parameters as options."""
     parser = argparse.ArgumentParser(prog="shelfledger", description="Daily stock history jobs.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for job in (*find_jobs().values(), *OUTPUT_JOBS):
+    for job in (*find_jobs().values(), *FILE_JOBS, *OUTPUT_JOBS):
         text = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)

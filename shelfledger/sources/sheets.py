@@ -4,23 +4,27 @@ A sheet is stored in one of two forms:
 
 * ``sheet_2022.parquet`` with the columns ``row_no, c000, c001, ...``, headed by the
   ``sheet_headers`` table;
-* ``sheet_2022.csv`` with a header line, as a spreadsheet program saves it.
+* ``sheet_2022.csv`` with a header line, as a spreadsheet program saves it, or a folder of that
+  name whose files, in name order, are the consecutive parts of such a file.
 
 The ``sheet_`` part of the name may be left out.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.concurrency import map_concurrently
+from shelfledger.functions.literals import array_literal
 from shelfledger.layout import Layout
-from shelfledger.sources.folders import list_names, literally
+from shelfledger.sources.folders import data_files, list_names, literally
 from shelfledger.sources.tables import SHEET_HEADERS
 
 _SHEET_NAME = re.compile(r"(?:sheet_)?([0-9]{4})\.(?:parquet|csv)")
+_YEAR_FILE_NAME = re.compile(r"([0-9]{4})\.csv")
 
 # What spreadsheet tools write into a cell that has no value.
 MISSING_TEXTS = (
@@ -30,6 +34,9 @@ MISSING_TEXTS = (
 # monotonically_increasing_id() counts the rows of a task in this many low bits.
 _ROW_COUNTER_BITS = 33
 
+# Row numbers leave room for this many bytes in each part of a CSV sheet.
+_PART_SPAN = 1 << 44
+
 # The cells at the start of a CSV text that leave no quote open. A quote is special only at the
 # start of a cell. Text may follow the closing one, unless that would swallow a separator.
 _CLOSED_CELL = r'''(?:"(?:[^"]++|"")*+"|(?:"[^",\r\n]*+"|(?!"))[^,\r\n]*+)'''
@@ -47,11 +54,13 @@ class Sheet:
     is_staged: bool = False
 
 
-def find_sheets(spark: SparkSession, data_dir: str) -> dict[int, str]:
+def find_sheets(
+    spark: SparkSession, data_dir: str, names: re.Pattern = _SHEET_NAME
+) -> dict[int, str]:
     """The path of each year's sheet, told by the four-digit year in its name, oldest first."""
     found: dict[int, str] = {}
     for name in list_names(spark, data_dir):
-        if match := _SHEET_NAME.fullmatch(name):
+        if match := names.fullmatch(name):
             year = int(match[1])
             if year in found:
                 raise ValueError(f"two sheets for {year}: {found[year]} and {name}")
@@ -90,30 +99,61 @@ def read_sheet(
     return read_sheets(spark, data_dir, [year], multiline_cells)[0]
 
 
+def read_sheet_files(
+    spark: SparkSession, folder: str, multiline_cells: bool = False
+) -> list[Sheet]:
+    """The sheets in ``folder`` that are named like ``2022.csv``. Only empty cells are null."""
+    paths = find_sheets(spark, folder, _YEAR_FILE_NAME)
+    if not paths:
+        raise FileNotFoundError(f"no file named like 2022.csv in {folder}")
+
+    def read(year: int) -> Sheet:
+        return read_csv_sheet(spark, paths[year], year, multiline_cells, missing_texts=())
+
+    return map_concurrently(spark, read, paths)
+
+
 def read_csv_sheet(
-    spark: SparkSession, path: str, year: int, multiline_cells: bool = False
+    spark: SparkSession,
+    path: str,
+    year: int,
+    multiline_cells: bool = False,
+    missing_texts: Sequence[str] = MISSING_TEXTS,
 ) -> Sheet:
     """Read one CSV file in parallel splits, and fail if it opens a quote that it does not close.
 
     With ``multiline_cells``, quoted cells may hold line breaks, and one task reads the whole file.
 
-    Empty cells and `MISSING_TEXTS` are null. ``row_no`` is the byte offset of the row's split plus
-    its place in that split, so it follows the file's order without a sort, but is not consecutive.
+    Empty cells and ``missing_texts`` are null. ``row_no`` is the offset of the row's split plus its
+    place in that split, so it follows the file's order without a sort, but is not consecutive.
     """
     _require_closed_quotes(spark, path, multiline_cells)
     reader = spark.read.options(escape='"', multiLine=multiline_cells)
-    headers = reader.csv(literally(path)).where("_metadata.file_block_start = 0").first()
+    parts = sorted(name for name, length, _ in data_files(spark, path) if length)
+    first_part = reader.csv(literally(path + min(parts, default="")))
+    headers = first_part.where("_metadata.file_block_start = 0").first()
     if not headers:
         raise ValueError(f"{path} has no header line")
     layout = Layout.from_headers([header or "" for header in headers])
 
     cells = reader.csv(literally(path), schema=_cell_schema(layout))
     place_in_split = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_COUNTER_BITS) - 1)
-    row_no = F.col("_metadata.file_block_start") + place_in_split
-    missing = ", ".join(map(repr, MISSING_TEXTS))
-    values = [F.expr(f"if({c} IN ({missing}), NULL, {c}) AS {c}") for c in cells.columns]
-    below_header = cells.select(row_no.alias("row_no"), *values).where("row_no > 0")
-    return Sheet(year, path, layout, below_header)
+    row_no = _part_start(parts) + F.col("_metadata.file_block_start") + place_in_split
+    rows = cells.select(row_no.alias("row_no"), "*").where("row_no != 0")
+    if missing := ", ".join(map(repr, missing_texts)):
+        values = [f"if({c} IN ({missing}), NULL, {c}) AS {c}" for c in cells.columns]
+        rows = rows.selectExpr("row_no", *values)
+    return Sheet(year, path, layout, rows)
+
+
+def _part_start(parts: Sequence[str]) -> Column:
+    """The row number at which the file of the current row begins, among the sorted ``parts``."""
+    if len(parts) == 1:
+        return F.lit(0)
+    names = array_literal([part.rpartition("/")[2] for part in parts], "string")
+    # Spark gives the name as in a URI, where a plus sign does not stand for a space.
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return (F.array_position(names, name) - 1) * _PART_SPAN
 
 
 def _require_closed_quotes(spark: SparkSession, path: str, multiline_cells: bool) -> None:
