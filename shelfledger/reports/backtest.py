@@ -5,8 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.numbers import not_below_zero, total
-from shelfledger.operators.dedup import union_all
+from shelfledger.functions.numbers import not_below_zero
 from shelfledger.reports.planning import LEAD_DAYS, REPORT_DATE, SALES_DAYS, open_orders, stock_on
 from shelfledger.schema import SERIES
 from shelfledger.sources.tables import INVOICE_LINES, PURCHASE_LINES, STOCK_HISTORY
@@ -72,29 +71,32 @@ def _daily_flows(sales: DataFrame, orders: DataFrame, first_day: date, last_day:
     ``placed`` and ``arrived`` are units of the open orders. ``recent`` is the change in the demand
     of the last `SALES_DAYS`, which a sale enters on its own day and leaves that many days later.
     """
+    names = ["demand", "recent", "placed", "arrived"]
 
-    def day_of(name: str) -> Column:
-        return F.datediff(name, F.lit(first_day))
+    def flow(day: Column, name: str, sign: int = 1) -> Column:
+        units = [(F.col("quantity") * (sign if each == name else 0)).alias(each) for each in names]
+        return F.struct(day.alias("day"), *units)
 
-    def flow(lines: DataFrame, day: Column, name: str, sign: int = 1) -> DataFrame:
-        units = (sign * F.col("quantity")).alias(name)
-        return lines.where("quantity > 0").select(*SERIES, day.alias("day"), units)
+    def flows(lines: DataFrame, *caused: Column) -> DataFrame:
+        return lines.where("quantity > 0").select(*SERIES, F.inline(F.array(*caused)))
 
+    sold, received = (F.datediff(name, F.lit(first_day)) for name in ("sold_on", "received_on"))
     earliest = first_day - timedelta(days=SALES_DAYS - 1)
-    sales, sold = sales.where(F.col("sold_on").between(earliest, last_day)), day_of("sold_on")
-    flows = [
-        flow(sales, sold, "demand"),
-        flow(sales, not_below_zero(sold), "recent"),
-        flow(sales, sold + SALES_DAYS, "recent", sign=-1),
-        flow(orders, F.lit(0), "placed"),
-        flow(orders, day_of("received_on"), "arrived"),
-    ]
-    names = ["demand", "recent", "placed", "arrived"]
+    demand = flows(
+        sales.where(F.col("sold_on").between(earliest, last_day)),
+        flow(sold, "demand"),
+        flow(not_below_zero(sold), "recent"),
+        flow(sold + SALES_DAYS, "recent", sign=-1),
+    )
+    supply = flows(orders, flow(F.lit(0), "placed"), flow(received, "arrived"))
+    # The replay is much work on few bytes, so Spark must not merge its tasks by their size.
+    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        union_all(flows, allow_missing=True)
+        demand.unionByName(supply)
         .where(F.col("day").between(0, (last_day - first_day).days))
         .groupBy(*SERIES, "day")
-        .agg(*[total(name).alias(name) for name in names])
+        .agg(*[F.sum(name).alias(name) for name in names])
+        .repartition(tasks, *SERIES)
         .groupBy(SERIES)
         .agg(F.sort_array(F.collect_list(F.struct("day", *names))).alias("flows"))
     )

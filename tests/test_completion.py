@@ -15,7 +15,7 @@ from tests.rows import day, moment, order, point, readings, sale
 def test_unrecorded_days_follow_the_goods_and_points_stand(spark, tables):
     sales = [sale("A", on, units) for on, units in [(0, 7), (1, 3), (2, 12), (4, -1), (7, 9)]]
     data = tables(
-        stock_history=[point("A", 1, 10.5), point("A", 1, 4), point("A", 3, None), point("A", 6, 2)],
+        stock_history=[point("A", *record) for record in [(1, 10.5), (1, 4), (3, None), (6, 2)]],
         invoice_lines=[*sales, sale(None, 2, 50), sale("B", 2, 50)],
         purchase_lines=[order("A", 20, placed=9, received=4), order("A", 99)],
     )
