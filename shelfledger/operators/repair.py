@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfledger.functions.jumps import STANDARD_RULE, JumpRule
 from shelfledger.operators.cleaning import as_history, greatest_where, has_stock, is_reading
 from shelfledger.operators.dedup import greatest_per_key
+from shelfledger.operators.parts import in_parts
 from shelfledger.operators.ranges import with_last_before
 from shelfledger.operators.series import by_date, by_series
 from shelfledger.schema import KEY, SERIES
@@ -35,10 +36,16 @@ def curate(
     unless ``drop_bad_dates`` leaves them out.
     """
     usable = is_reading() if drop_bad_dates else has_stock()
-    figures = greatest_where(parsed, usable, WRITTEN_KEY)
-    paired = with_figure_before(figures, split_series=_has_crowded_series(parsed))
-    repaired = paired.withColumn("OnHand", rule.repair(F.col("OnHand"), F.col("prev_value")))
-    return as_history(greatest_per_key(repaired))
+
+    def treat(rows: DataFrame, split_series: bool = False) -> DataFrame:
+        paired = with_figure_before(greatest_where(rows, usable, WRITTEN_KEY), split_series)
+        repaired = paired.withColumn("OnHand", rule.repair(F.col("OnHand"), F.col("prev_value")))
+        return greatest_per_key(repaired)
+
+    def treat_floods(rows: DataFrame) -> DataFrame:
+        return treat(rows, split_series=_has_crowded_series(rows))
+
+    return as_history(in_parts(parsed, SERIES, treat, treat_floods))
 
 
 def with_figure_before(figures: DataFrame, split_series: bool = False) -> DataFrame:
