@@ -13,6 +13,7 @@ from shelfledger.functions.jumps import ABS_JUMP, REL_JUMP, JumpRule
 from shelfledger.functions.numbers import or_zero, total
 from shelfledger.operators.cleaning import parse_complete_rows
 from shelfledger.operators.dedup import union_all
+from shelfledger.operators.parts import in_parts, spread
 from shelfledger.operators.repair import curate
 from shelfledger.operators.series import by_date, usable_records
 from shelfledger.schema import HISTORY_COLUMNS, KEY, SERIES
@@ -96,23 +97,29 @@ def backfill_orders_and_costs(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Curate the daily log, and fill in the units on order and the cost, which nobody types."""
-    parsed = parse_complete_rows(STOCK_LOGS.read(spark, data_dir))
-    curated = curate(parsed, JumpRule(abs_jump, rel_jump))
-    completed = with_orders_and_costs(curated, PURCHASE_LINES.read(spark, data_dir))
+    logs = STOCK_LOGS.read(spark, data_dir)
+    curated = curate(parse_complete_rows(logs), JumpRule(abs_jump, rel_jump))
+    completed = with_orders_and_costs(curated, PURCHASE_LINES.read(spark, data_dir), logs.count())
     path = f"{output_folder(spark, output_dir)}/{COMPLETED_LOGS_FOLDER}"
     stored = write_parquet(completed, path)
     log.info("wrote %d completed log rows to %s", stored.count(), path)
     return stored
 
 
-def with_orders_and_costs(history: DataFrame, purchases: DataFrame) -> DataFrame:
+def with_orders_and_costs(
+    history: DataFrame, purchases: DataFrame, max_rows: int | None = None
+) -> DataFrame:
     """Set ``OnOrder`` and ``AvgPrice`` from the lines that had been ordered by each row's date.
 
     ``OnOrder`` sums those not yet received. ``AvgPrice`` is the mean cost per unit of those that
     were, where they have a cost and a positive quantity. Without such lines or a date, each is 0.
+
+    ``max_rows`` spares counting a history that is dear to work out. It only sizes the tasks.
     """
+    n_rows = (history.count() if max_rows is None else max_rows) + 2 * purchases.count()
     rows = history.withColumn("is_record", F.lit(True))
     timeline = union_all([rows, _order_book_changes(purchases)], allow_missing=True)
+    timeline = spread(timeline, SERIES, n_rows)
     on_order, units, cost = (F.sum(name).over(by_date()) for name in ("ordered", "units", "cost"))
     figures = {
         "OnOrder": or_zero(on_order).cast("double"),
@@ -137,4 +144,5 @@ def _order_book_changes(purchases: DataFrame) -> DataFrame:
         (priced * F.col("unit_cost")).alias("cost"),
     )
     sums = [F.sum(name).alias(name) for name in ("ordered", "units", "cost")]
-    return union_all([placed, received], allow_missing=True).groupBy(KEY).agg(*sums)
+    changes = union_all([placed, received], allow_missing=True)
+    return in_parts(changes, SERIES, lambda rows: rows.groupBy(KEY).agg(*sums))

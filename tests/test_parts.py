@@ -52,6 +52,7 @@ def session(spark, monkeypatch):
     "name",
     [
         "curate_daily_logs",
+        "backfill_orders_and_costs",
     ],
 )
 def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
