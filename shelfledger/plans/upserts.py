@@ -11,6 +11,7 @@ from shelfledger.operators.batches import count_by_day, split_by_time
 from shelfledger.operators.cleaning import typed_readings
 from shelfledger.operators.dedup import keep_one_per_key, union_all
 from shelfledger.operators.joins import narrow_to_batch
+from shelfledger.operators.parts import in_parts
 from shelfledger.operators.series import latest_points, usable_records
 from shelfledger.schema import KEY, SERIES, YEAR_AND_MONTH
 from shelfledger.sources.keyed_table import KeyedTable
@@ -44,15 +45,18 @@ def upsert_greatest(table: KeyedTable, readings: DataFrame) -> int:
         stored = stored.where(in_months & is_among("RecordDate", days))
         stored = narrow_to_batch(stored, readings, KEY, sum(per_day.values()))
     sides = [readings.select(*KEY, "OnHand"), stored.selectExpr(*KEY, "OnHand AS stored")]
-    changes = (
-        union_all(sides, allow_missing=True)
-        .groupBy(KEY)
+    return table.commit(in_parts(union_all(sides, allow_missing=True), SERIES, _greater_readings))
+
+
+def _greater_readings(figures: DataFrame) -> DataFrame:
+    """The greatest reading of each key that has no ``stored`` figure, or a smaller one."""
+    return (
+        figures.groupBy(KEY)
         .agg(F.max("OnHand").alias("OnHand"), F.max("stored").alias("stored"))
         .where("OnHand > stored OR (OnHand IS NOT NULL AND stored IS NULL)")
         .selectExpr("*", "stored IS NOT NULL AS updated", "year(RecordDate) AS Year")
         .select("*", month_start("RecordDate"))
     )
-    return table.commit(changes)
 
 
 def upsert_log_readings(

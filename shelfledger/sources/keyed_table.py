@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfledger.functions.literals import constant_rows
+from shelfledger.operators.parts import spread
 from shelfledger.sources.folders import is_finished, list_names, literally
 from shelfledger.sources.parquet import write_parquet
 
@@ -48,7 +49,7 @@ class KeyedTable:
         return next((n for n in newest_first if is_finished(self.spark, self._folder(n))), None)
 
     def read(
-        self, with_version: bool = False, narrow: Callable[[DataFrame], DataFrame] = lambda r: r
+        self, with_version: bool = False, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The current rows, optionally with the ``version`` that last wrote each.
 
@@ -58,7 +59,11 @@ class KeyedTable:
         settled, changed = [], []
         for folders in self._live_folders().values():
             (settled if len(folders) == 1 else changed).extend(folders)
-        rows = narrow(self._scan(settled)).unionByName(self._newest(narrow(self._scan(changed))))
+        if narrow:
+            at_rest, versions = narrow(self._scan(settled)), narrow(self._scan(changed))
+        else:
+            at_rest, versions = self._scan(settled), self._scan_by_key(changed)
+        rows = at_rest.unionByName(self._newest(versions))
         columns = [*self.columns, "version"] if with_version else self.columns
         return rows.where("NOT deleted").select(columns)
 
@@ -102,7 +107,7 @@ class KeyedTable:
         since_last = range(version - self.compact_every + 1, version)
         changed = {name for earlier in since_last for name in self._partitions_of(earlier)}
         live = self._live_folders()
-        rows = self._newest(self._scan([folder for name in changed for folder in live[name]]))
+        rows = self._newest(self._scan_by_key([path for name in changed for path in live[name]]))
         # A partition left without rows would get no folder, and its older one would count again.
         self._write(rows if self.partition_by else rows.where("NOT deleted"), version)
 
@@ -131,6 +136,11 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{schema}, commit int").option("basePath", self.path)
         return reader.parquet(*map(literally, folders)).drop("commit")
 
+    def _scan_by_key(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in small tasks. No key is flooded, since it has one row per commit at most."""
+        rows = self._scan(folders)
+        return spread(rows, self.keys, rows.count()) if folders else rows
+
     def _write(self, rows: DataFrame, version: int) -> None:
         write_parquet(rows, self._folder(version), partition_by=self.partition_by)
 
