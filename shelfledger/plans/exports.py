@@ -10,7 +10,7 @@ from shelfledger.functions.dates import TYPED_DATE_FORMAT
 from shelfledger.sources import exports
 from shelfledger.sources.folders import literally
 from shelfledger.sources.parquet import write_parquet
-from shelfledger.sources.points import read_points
+from shelfledger.sources.points import points_in_parts
 from shelfledger.sources.tables import EXPORT_LINES
 from shelfledger.workspace import output_folder
 
@@ -25,6 +25,7 @@ WIDE_SHEET_FOLDER = "wide_sheet"
 NAMES_LOGGED = 20
 
 MAIN_WAREHOUSES = ("WH01", "WH02", "WH03", "WH04", "WH05")
+SHEET_ROW = ("ItemCode", "RecordDate")
 
 # Quotes are doubled, as spreadsheet programs expect, and white space in codes is kept.
 _CSV_OPTIONS = {
@@ -83,7 +84,7 @@ def ingest_year_exports(
 def side_by_side(points: DataFrame, warehouses: Sequence[str] = MAIN_WAREHOUSES) -> DataFrame:
     """One row per item and day: a column per named warehouse, and ``other_stock`` for the rest."""
     warehouse, stock = F.col("WhsCode"), F.col("OnHand")
-    return points.groupBy("ItemCode", "RecordDate").agg(
+    return points.groupBy(*SHEET_ROW).agg(
         *[F.max(F.when(warehouse == code, stock)).alias(code) for code in warehouses],
         F.sum(F.when(~warehouse.isin(*warehouses), stock)).alias("other_stock"),
     )
@@ -99,7 +100,7 @@ def export_wide_sheet(
 
     Warehouses stand side by side, closed by the date. Returns the rows read back from the files.
     """
-    sheet = side_by_side(read_points(spark, data_dir), warehouses)
+    sheet = points_in_parts(spark, data_dir, SHEET_ROW, lambda rows: side_by_side(rows, warehouses))
     dated = sheet.withColumns(
         {"date_text": F.date_format("RecordDate", TYPED_DATE_FORMAT), "Year": F.year("RecordDate")}
     ).drop("RecordDate")

@@ -5,11 +5,12 @@ A copy that is stored bucketed by series pays for them once, and every later job
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.operators.parts import Transform, in_parts
 from shelfledger.operators.series import daily_points
 from shelfledger.schema import KEY, SERIES
 from shelfledger.sources import folders
@@ -24,12 +25,30 @@ _BUCKETS_MARKER = "_BUCKETS_"
 
 def read_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily points, from the copy in ``data_dir`` if that was made from the present history."""
+    stored = _current_copy(spark, data_dir)
+    return daily_points(STOCK_HISTORY.read(spark, data_dir)) if stored is None else stored
+
+
+def points_in_parts(
+    spark: SparkSession, data_dir: str, keys: Sequence[str], transform: Transform
+) -> DataFrame:
+    """``transform`` of `read_points`, where it treats each group of some key columns alone.
+
+    One shuffle by ``keys``, into small tasks, serves both the points and ``transform``.
+    """
+    if (stored := _current_copy(spark, data_dir)) is not None:
+        return in_parts(stored, keys, transform)
+    history = STOCK_HISTORY.read(spark, data_dir)
+    return in_parts(history, keys, lambda rows: transform(daily_points(rows)))
+
+
+def _current_copy(spark: SparkSession, data_dir: str) -> DataFrame | None:
     path = f"{data_dir}/{POINTS_FOLDER}"
     names = folders.list_names(spark, path)
     if names and _origin(spark, data_dir) in names:
         marker = next(name for name in names if name.startswith(_BUCKETS_MARKER))
         return _scan(spark, path, int(marker.removeprefix(_BUCKETS_MARKER)))
-    return daily_points(STOCK_HISTORY.read(spark, data_dir))
+    return None
 
 
 def copy_points(spark: SparkSession, data_dir: str, path: str, buckets: int) -> DataFrame:

@@ -54,6 +54,7 @@ def session(spark, monkeypatch):
         "curate_daily_logs",
         "backfill_orders_and_costs",
         "upsert_log_readings",
+        "export_wide_sheet",
     ],
 )
 def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
