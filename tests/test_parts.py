@@ -3,9 +3,11 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.definitions import sql_definition
-from shelfledger.operators import parts
+from shelfledger.operators import parts, wide
+from shelfledger.sources.sheets import read_sheet
 from tests.awkward import FOLDERS
 from tests.compare import assert_matches_sql
 from tests.event_log import RUN_LABEL, read_footprints
@@ -62,3 +64,11 @@ def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
     session.sparkContext.setLocalProperty(RUN_LABEL, label)
     assert_matches_sql(JOBS[name](session, data), sql_definition(name), data)
     assert read_footprints(session)[label].largest_task_rows < 2 * parts.ROWS_PER_TASK
+
+
+def test_a_sheet_is_dealt_to_tasks_by_its_cells(session, data):
+    cells = wide.parsed_cells(read_sheet(session, data, 2022))
+    per_task = [n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == ITEMS * DAYS and max(per_task) < 2 * parts.ROWS_PER_TASK
+    funnel = JOBS["sheet_cleaning_funnel"](session, data)
+    assert_matches_sql(funnel, sql_definition("sheet_cleaning_funnel"), data)
