@@ -12,7 +12,8 @@ from shelfledger.functions.numbers import is_finite
 from shelfledger.operators import wide
 from shelfledger.operators.chains import final_successors
 from shelfledger.operators.cleaning import parse_complete_rows
-from shelfledger.operators.dedup import keep_one_per_key, union_all
+from shelfledger.operators.dedup import greatest_per_key, keep_one_per_key, union_all
+from shelfledger.operators.parts import split_floods, spread
 from shelfledger.operators.repair import curate
 from shelfledger.operators.series import usable_records
 from shelfledger.operators.sheet_curation import curate_sheet
@@ -83,29 +84,27 @@ def merge_year_folders(
     return merged
 
 
-def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
+def consolidate(
+    sources: Mapping[str, DataFrame], max_rows: Mapping[str, int] | None = None
+) -> DataFrame:
     """The greatest finite figure per complete key over several named histories.
 
     ``source`` names the history that has the figure, on ties the first in the alphabet, and
     ``source_count`` says how many have the key. A history that has a key on several rows is taken
     at its greatest figure, and not at all if that is NaN or infinite.
+
+    Each history is first counted and searched for flooded keys. Curated ones, which have none and
+    are dear to work out, are spared that by an entry in ``max_rows``. It only sizes the tasks.
     """
     names = sorted(sources)
-    aligned = union_all(
-        sources[name].select(
-            *[F.col(code).cast("string") for code in SERIES],
-            F.col("RecordDate").cast("date"),
-            F.col("OnHand").cast("double"),
-            F.lit(name).alias("source"),
-        )
-        for name in names
-    )
+    parts, sizes = zip(*(_align(sources[name], (max_rows or {}).get(name)) for name in names))
+    aligned = union_all(rows.withColumn("source", F.lit(name)) for name, rows in zip(names, parts))
     greatest = [F.max(F.when(F.col("source") == name, F.col("OnHand"))) for name in names]
     figures = [F.when(is_finite(figure), figure) for figure in greatest]
     best = F.array_max(F.array(figures))
     holders = [F.when(figure == best, name) for name, figure in zip(names, figures)]
     return (
-        aligned.dropna(subset=KEY)
+        spread(aligned, KEY, sum(sizes))
         .groupBy(KEY)
         .agg(
             best.alias("OnHand"),
@@ -116,6 +115,19 @@ def consolidate(sources: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _align(history: DataFrame, max_rows: int | None) -> tuple[DataFrame, int]:
+    """The typed figures with a complete key, one only if it is flooded, and about their number."""
+    figures = history.select(
+        *[F.col(code).cast("string") for code in SERIES],
+        F.col("RecordDate").cast("date"),
+        F.col("OnHand").cast("double"),
+    ).dropna(subset=KEY)
+    if max_rows is not None:
+        return figures, max_rows
+    calm, calm_rows, flooded = split_floods(figures, KEY)
+    return calm if flooded is None else calm.unionByName(greatest_per_key(flooded)), calm_rows
+
+
 def consolidate_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -123,14 +135,16 @@ def consolidate_sources(
 
     Each source first gets its own usual treatment, and every figure notes where it came from.
     """
-    sheets = wide.each_year(read_sheets(spark, data_dir), curate_sheet)
+    sheets, logs = read_sheets(spark, data_dir), STOCK_LOGS.read(spark, data_dir)
+    cells = sum(sheet.rows.count() * len(sheet.layout.stock) for sheet in sheets)
     consolidated = consolidate(
         {
             "export": usable_records(parse_exports(EXPORT_LINES.read(spark, data_dir))),
             "history": read_captured_years(spark, data_dir),
-            "log": curate(parse_complete_rows(STOCK_LOGS.read(spark, data_dir))),
-            "sheet": usable_records(sheets),
-        }
+            "log": curate(parse_complete_rows(logs)),
+            "sheet": usable_records(wide.each_year(sheets, curate_sheet)),
+        },
+        max_rows={"log": logs.count(), "sheet": cells},
     )
     path = f"{output_folder(spark, output_dir)}/{CONSOLIDATED_TABLE}"
     by_year = consolidated.withColumn("Year", F.year("RecordDate"))

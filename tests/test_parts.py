@@ -57,6 +57,7 @@ def session(spark, monkeypatch):
         "backfill_orders_and_costs",
         "upsert_log_readings",
         "export_wide_sheet",
+        "consolidate_sources",
     ],
 )
 def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
