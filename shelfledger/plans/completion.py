@@ -48,12 +48,18 @@ def unbroken_days(history: DataFrame, sales: DataFrame, purchases: DataFrame) ->
     A day with a point keeps that figure. Any other is ``estimated`` as the day before plus receipts
     less sales, even if that is negative. Every line counts, unless a code or its date is null.
     """
+    events = _events(history, sales, purchases)
+    return in_parts(events, SERIES, lambda rows: _fill_days(_eventful_days(rows)))
+
+
+def _fill_days(eventful_days: DataFrame) -> DataFrame:
+    """Carry each series' level from point to point, and add the days that lie in between."""
     is_point, in_order = F.col("OnHand").isNotNull(), by_date()
 
     def at_last_point(name: str) -> Column:
         return F.last(F.when(is_point, F.col(name)), ignorenulls=True).over(in_order)
 
-    walked = _eventful_days(history, sales, purchases).withColumns(
+    walked = eventful_days.withColumns(
         {
             "moved": F.sum(F.col("received") - F.col("sold")).over(in_order),
             "until": F.date_sub(F.lead("RecordDate").over(in_order), 1),
@@ -75,8 +81,8 @@ def unbroken_days(history: DataFrame, sales: DataFrame, purchases: DataFrame) ->
     )
 
 
-def _eventful_days(history: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """One row per series and day that has a point, a sale or a receipt."""
+def _events(history: DataFrame, sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every usable record, sale and receipt under its series and day."""
 
     def movements(lines: DataFrame, name: str) -> DataFrame:
         dated = lines.selectExpr(*SERIES, f"{name}_on AS RecordDate", f"quantity AS {name}")
@@ -84,9 +90,13 @@ def _eventful_days(history: DataFrame, sales: DataFrame, purchases: DataFrame) -
 
     records = usable_records(history).select(*KEY, "OnHand")
     events = [records, movements(sales, "sold"), movements(purchases, "received")]
+    return union_all(events, allow_missing=True)
+
+
+def _eventful_days(events: DataFrame) -> DataFrame:
+    """One row per series and day that has a point, a sale or a receipt."""
     units = [total(name).alias(name) for name in ("sold", "received")]
-    by_day = union_all(events, allow_missing=True).groupBy(KEY)
-    return by_day.agg(F.max("OnHand").alias("OnHand"), *units)
+    return events.groupBy(KEY).agg(F.max("OnHand").alias("OnHand"), *units)
 
 
 def backfill_orders_and_costs(

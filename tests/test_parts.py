@@ -58,6 +58,7 @@ def session(spark, monkeypatch):
         "upsert_log_readings",
         "export_wide_sheet",
         "consolidate_sources",
+        "reconstruct_daily_stock",
     ],
 )
 def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
