@@ -8,6 +8,7 @@ import pytest
 from shelfledger.llm.components import connected_components
 from shelfledger.llm.jaccard import JaccardJoin, Similarity, drop_near_copies
 from tests.compare import assert_rows
+from tests.event_log import RUN_LABEL, read_footprints
 from tests.llm.corpus import (
     DOCS,
     assert_whole_rows,
@@ -63,6 +64,30 @@ def test_links_and_components_are_those_of_all_pairs(frame, similarity):
     assert_rows(join.pairs(), pairs)
 
 
+def family_with_strays(members: int, strays: int) -> list[tuple]:
+    """Made-up copies of one text with two words changed, and some that have just too many."""
+    draw, words = random.Random(0), prose(1, 204).split()
+
+    def edited(n: int, places: list[int]) -> tuple:
+        return n, " ".join(f"w{n}x{k}" if k in places else word for k, word in enumerate(words))
+
+    near = [edited(n, [draw.randrange(4, 97), draw.randrange(102, 200)]) for n in range(members)]
+    return near + [edited(-n - 1, draw.sample(range(4, 200, 5), 4)) for n in range(strays)]
+
+
+def test_a_family_with_strays_costs_in_proportion_to_its_size(spark, frame):
+    session, shuffled = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for scale in (1, 3):
+        rows, label = family_with_strays(150 * scale, 6 * scale), f"strays at scale {scale}"
+        join = JaccardJoin(session.createDataFrame(frame(DOCS, rows).toArrow(), DOCS))
+        session.sparkContext.setLocalProperty(RUN_LABEL, label)
+        assert_rows(join.components(), compare_all(rows, Similarity())[0])
+        session.sparkContext.setLocalProperty(RUN_LABEL, None)
+        shuffled.append(read_footprints(spark)[label].shuffled_rows / len(rows))
+    assert shuffled[1] < 1.5 * shuffled[0]
+
+
 def test_the_threshold_short_texts_and_odd_rows(frame):
     words, others = prose(1, 104).split(), prose(2, 104).split()
     texts = [words, words[:84], others, others[:83], ["A", "b"], ["a\n", "B"], ["É"], ["é"]]
