@@ -41,11 +41,15 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n_rows <= cores * ROWS_PER_TASK:
+        # Small tasks are merged only in a session that lets Spark merge them too.
+        if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
+            return rows.repartition(max(cores, partitions), *keys)
         return rows.repartition(min(cores, n_rows // MIN_ROWS_PER_TASK + 1), *keys)
     tasks = cores * ceil(n_rows / (cores * ROWS_PER_TASK))
     # Spark leaves out a shuffle that only repeats the one before, whose tasks it is free to merge.
-    if tasks == int(spark.conf.get("spark.sql.shuffle.partitions")):
+    if tasks == partitions:
         tasks += cores
     return rows.repartition(tasks, *keys)
 
