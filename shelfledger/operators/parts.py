stream_counts_during_movement: shuffle events only to match them

Symptom: Each batch shuffled all events of its days four times, twice just to drop copies, and also on days when no count could meet a change.
Evidence: On 0.056 GB of input, 510 MB of shuffle were written and 656 MB read; the two deduplications wrote 256 MB of that.
Fix: Events go into the journal unshuffled unless their copies flood, only days on which a flag can change are matched, and copies drop out in the matching window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1667 -> 871 s, shuffle 7.00 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.27 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 6604 -> 2302 s, shuffle 45.50 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 13.11 -> 8.11 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 1865 -> 950 s, shuffle 6.95 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 403 MB.

@@ -65,6 +65,16 @@ def split_floods(rows: DataFrame, keys: Sequence[str]) -> Split:
     return Split(rows, calm_rows, None)
 
 
+def shrink_floods(rows: DataFrame, keys: Sequence[str], shrink: Transform) -> DataFrame:
+    """``rows`` with ``shrink`` applied to the flooded groups; all others stay where they lie.
+
+    This is for an aggregation that only guards a later step against floods, and would otherwise
+    shuffle every row. ``rows`` are read up to three times, and should come from files.
+    """
+    calm, _, flooded = split_floods(rows, keys)
+    return calm if flooded is None else calm.unionByName(shrink(flooded))
+
+
 def in_parts(
     rows: DataFrame, keys: Sequence[str], transform: Transform, on_floods: Transform | None = None
 ) -> DataFrame:

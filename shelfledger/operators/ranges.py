@@ -26,15 +26,24 @@ def in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_last_before(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, value: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    value: Column,
+    last_copy_by: str | None = None,
 ) -> DataFrame:
     """Add as ``name`` the last ``value`` that is not null among the earlier rows of each group.
 
     ``keys`` must not be null. Each range is walked alone, and passes on only its last value.
+
+    With ``last_copy_by``, rows that are equal in ``keys`` and ``order`` are ordered by that column,
+    and only the last of them is returned. They share a range, so this takes no shuffle of its own.
     """
+    full_order = [*order, last_copy_by] if last_copy_by else order
     ranged = cut_lineage(in_ranges(frame.withColumn(name, value), [*keys, *order]))
     previous = F.expr(f"lag({name}) IGNORE NULLS")
-    place = F.when(F.col(name).isNotNull(), F.struct(*order))
+    place = F.when(F.col(name).isNotNull(), F.struct(*full_order))
     # Only the group that runs on into a range is handed anything: one row per range at most.
     handed_on = (
         ranged.groupBy(*keys, "range_no")
@@ -43,9 +52,11 @@ def with_last_before(
         .where(F.col("handed_on").isNotNull())
         .drop(name)
     )
-    in_range = Window.partitionBy(*keys, "range_no").orderBy(*order)
-    return (
-        ranged.withColumn(name, previous.over(in_range))
-        .join(F.broadcast(handed_on), [*keys, "range_no"], "left")
-        .select(*frame.columns, F.coalesce(name, "handed_on").alias(name))
-    )
+    in_range = Window.partitionBy(*keys, "range_no").orderBy(*full_order)
+    walked = ranged.withColumn(name, previous.over(in_range))
+    if last_copy_by:
+        identity = ["range_no", *order]
+        following = F.struct(*[F.lead(column).over(in_range).alias(column) for column in identity])
+        walked = walked.withColumn("is_last", following != F.struct(*identity)).where("is_last")
+    joined = walked.join(F.broadcast(handed_on), [*keys, "range_no"], "left")
+    return joined.select(*frame.columns, F.coalesce(name, "handed_on").alias(name))

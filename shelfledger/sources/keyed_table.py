@@ -82,7 +82,8 @@ class KeyedTable:
     def commit(self, changes: DataFrame) -> int:
         """Insert or replace rows, at most one per key, all at once; return the new version.
 
-        If ``changes`` has a ``deleted`` column, the keys for which it is true are removed.
+        If ``changes`` has a ``deleted`` column, the keys for which it is true are removed. Exact
+        copies of a row do no harm to a table that is read only through `read_versions`.
         """
         latest = self.version()
         version = 0 if latest is None else latest + 1

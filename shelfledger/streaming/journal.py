@@ -11,6 +11,7 @@ from shelfledger.functions.dates import is_among, month_start
 from shelfledger.functions.literals import date_literal
 from shelfledger.operators.batches import count_by_day
 from shelfledger.operators.joins import narrow_to_batch
+from shelfledger.operators.parts import shrink_floods
 from shelfledger.sources.keyed_table import KeyedTable
 
 
@@ -40,9 +41,17 @@ class Journal:
             spark, path, f"{schema}, day date, month_start date", [*keys, "day"], ["month_start"]
         )
 
-    def record(self, events: DataFrame) -> Arrival:
-        """Store a batch. Copies are dropped before the shuffle, so a flood of them stays cheap."""
-        version = self._table.commit(events.distinct().select("*", month_start("day")))
+    def record(self, events: DataFrame, allow_copies: bool = False) -> Arrival:
+        """Store a batch. Copies are dropped before the shuffle, so a flood of them stays cheap.
+
+        With ``allow_copies`` only such floods are dropped. All other events are stored as they
+        came, without a shuffle, and their copies stay until the next compaction.
+        """
+        if allow_copies:
+            kept = shrink_floods(events, events.columns, lambda flooded: flooded.distinct())
+        else:
+            kept = events.distinct()
+        version = self._table.commit(kept.select("*", month_start("day")))
         stored = self._table.written_in(version)
         return Arrival(version, stored, count_by_day(stored, "day"))
 

@@ -1,19 +1,22 @@
 """Flag hand-typed counts that were logged while the stock was moving."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfledger.functions.dates import is_among
 from shelfledger.functions.text import without_spaces
+from shelfledger.operators.batches import count_by_day
 from shelfledger.operators.dedup import union_all
 from shelfledger.operators.ranges import with_last_before
 from shelfledger.schema import SERIES
 from shelfledger.sources.keyed_table import KeyedTable
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS
 from shelfledger.streaming.feeds import for_each_batch, replay
-from shelfledger.streaming.journal import Journal
+from shelfledger.streaming.journal import Arrival, Journal
 from shelfledger.workspace import output_folder
 
 # A count is doubtful for this long after a change of its balance.
@@ -59,9 +62,9 @@ def start_flagging(
     journal = Journal(spark, f"{folder}/movement_journal", schema, keys)
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        arrival = journal.record(batch.withColumn("day", F.col("at").cast("date")))
-        nearby = {day + timedelta(days=n) for day in arrival.days for n in (-1, 0, 1)}
-        events = arrival.narrow(journal.on_days(nearby), SERIES)
+        dated = batch.withColumn("day", F.col("at").cast("date"))
+        arrival = journal.record(dated, allow_copies=True)
+        events = arrival.narrow(_events_to_match(journal, arrival), SERIES)
         flagged.commit(_flag(events.withColumn("is_new", F.col("version") == arrival.version)))
 
     checkpoint = f"{folder}/checkpoints/flagging"
@@ -70,7 +73,7 @@ def start_flagging(
 
 def counts_during_movement(logs: DataFrame, changes: DataFrame) -> DataFrame:
     """The same flags for two complete tables."""
-    return _flag(_timeline(logs, changes).withColumn("is_new", F.lit(True)))
+    return _flag(_timeline(logs, changes).distinct().withColumn("is_new", F.lit(True)))
 
 
 def _timeline(logs: DataFrame, changes: DataFrame) -> DataFrame:
@@ -81,16 +84,37 @@ def _timeline(logs: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([counts, moves], allow_missing=True)
 
 
+def _events_to_match(journal: Journal, arrival: Arrival) -> DataFrame:
+    """The counts whose flag the arrival may set or alter, and all changes that could flag them.
+
+    Only days are compared, so no event is shuffled for this. A count needs a change on its own day
+    or the day before, and a count from an earlier batch needs a new one.
+    """
+    changes = journal.on_days(_shifted(arrival.days, -1, 0, 1)).where("change_id IS NOT NULL")
+    newest = changes.groupBy("day").agg(F.max("version")).collect()
+    after_any = _shifted((day for day, _ in newest), 0, 1)
+    after_new = _shifted((day for day, version in newest if version == arrival.version), 0, 1)
+    counts = journal.on_days(after_any).where("log_id IS NOT NULL")
+    counts = counts.where((F.col("version") == arrival.version) | is_among("day", after_new))
+    before_counts = _shifted(count_by_day(counts, "day"), -1, 0)
+    return union_all([counts, changes.where(is_among("day", before_counts))])
+
+
+def _shifted(days: Iterable[date], *offsets: int) -> set[date]:
+    return {day + timedelta(days=n) for day in days for n in offsets}
+
+
 def _flag(events: DataFrame) -> DataFrame:
     """Each count with the last change before it, if that is recent and one of the two ``is_new``.
 
     A busy series is split over many tasks, and no count is paired with more than one change.
+    An event may have copies, though no flood of them, and is new if one of them is.
     """
     changes_first = ["at", "log_id", "change_id"]
-    distinct = events.groupBy(*SERIES, *changes_first).agg(F.max("is_new").alias("is_new"))
+    needed = events.select(*SERIES, *changes_first, "is_new")
     change = F.when(F.col("change_id").isNotNull(), F.struct("change_id", "at", "is_new"))
     return (
-        with_last_before(distinct, SERIES, changes_first, "change", change)
+        with_last_before(needed, SERIES, changes_first, "change", change, last_copy_by="is_new")
         .where("log_id IS NOT NULL AND (is_new OR change.is_new)")
         .where(f"at <= change.at + INTERVAL {SETTLING_MINUTES} MINUTES")
         .selectExpr(

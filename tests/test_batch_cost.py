@@ -8,6 +8,7 @@ import pytest
 from shelfledger.operators import joins
 from shelfledger.sources.tables import BALANCE_CHANGES, STOCK_LOGS
 from shelfledger.streaming import alerts, balances, logs
+from shelfledger.streaming.movement import flagged_table, start_flagging
 from tests.event_log import RUN_LABEL, read_footprints
 from tests.test_streaming import Feed, change
 
@@ -55,6 +56,40 @@ def test_a_very_late_row_brings_back_only_its_own_series(
     assert DAYS < rows_shuffled(spark, start, table, tmp_path, stored, arriving) < len(stored) / 3
 
 
+def rows_shuffled_to_flag(spark, folder: Path, *batches: tuple[list, list]) -> int:
+    """All rows that tasks get from shuffles for the last of the batches of counts and changes."""
+    counts, changes = Feed(spark, STOCK_LOGS, folder), Feed(spark, BALANCE_CHANGES, folder)
+    for number, (new_counts, new_changes) in enumerate(batches):
+        counts.deliver(new_counts)
+        changes.deliver(new_changes)
+        spark.sparkContext.setLocalProperty(RUN_LABEL, label := f"{folder} {number}")
+        start_flagging(counts.stream, changes.stream, str(folder / "out")).awaitTermination()
+    spark.sparkContext.setLocalProperty(RUN_LABEL, None)
+    return read_footprints(spark)[label].shuffled_rows
+
+
+def test_counts_are_not_shuffled_just_to_drop_their_copies(spark, tmp_path):
+    counts = [entry(item, day) for item in range(10 * ITEMS) for day in range(DAYS)]
+    changes = [movement(0, day) for day in range(DAYS)]
+    assert rows_shuffled_to_flag(spark, tmp_path, (counts, changes)) < 3 * len(counts)
+    assert flagged_table(spark, str(tmp_path / "out")).read().count() == DAYS
+
+
+@pytest.mark.parametrize(
+    "stored_changes, flags",
+    [([], 1), ([movement(0, day) for day in range(DAYS)], DAYS + 1)],
+    ids=["no change", "no new change"],
+)
+def test_stored_counts_are_matched_again_only_near_a_new_change(
+    spark, tmp_path, stored_changes, flags
+):
+    stored = [entry(item, day) for item in range(ITEMS) for day in range(DAYS)]
+    arriving = [entry(day % ITEMS, day) for day in range(DAYS)], [movement(1, 7)]
+    shuffled = rows_shuffled_to_flag(spark, tmp_path, (stored, stored_changes), arriving)
+    assert shuffled < len(stored) / 3
+    assert flagged_table(spark, str(tmp_path / "out")).read().count() == flags
+
+
 def test_totals_do_not_count_a_busy_day_again(spark, tmp_path):
     stored = [change(n, noon(0)) for n in range(10_000)]
     arriving = [stored[0], change(10_000, noon(0))]

@@ -164,6 +164,29 @@ def test_a_count_is_flagged_by_a_change_that_comes_later_from_the_day_before(spa
     assert_rows(flagged(), [(30, 7)])
 
 
+def test_copies_null_codes_and_empty_batches_leave_one_flag_per_count(spark, tmp_path, out):
+    counts, changes = Feed(spark, STOCK_LOGS, tmp_path), Feed(spark, BALANCE_CHANGES, tmp_path)
+
+    def after(new_counts: list, new_changes: list):
+        counts.deliver(new_counts)
+        changes.deliver(new_changes)
+        movement.start_flagging(counts.stream, changes.stream, out).awaitTermination()
+        return movement.flagged_table(spark, out).read().select("log_id", "change_id")
+
+    def count(log_id: int, item: str | None = "A", whs: str | None = "W") -> tuple:
+        return log_id, item, whs, None, None, datetime(2025, 3, 1, 0, 30)
+
+    eve, midnight = datetime(2025, 2, 28, 23, 45), datetime(2025, 3, 1)
+    typed = [count(1), count(2, item=None), count(3, whs=None), count(4, item=" ")]
+    moved = [change(7, midnight), change(8, eve, item=None), change(9, eve, item="")]
+    assert_rows(after(typed * 2, moved * 2), [(1, 7), (4, 9)])
+    assert_rows(after([], []), [(1, 7), (4, 9)])
+    # A late change must not displace a stored one that happened after it.
+    assert_rows(after([], [change(10, eve)]), [(1, 7), (4, 9)])
+    assert_rows(after([count(5, item="")], []), [(1, 7), (4, 9), (5, 9)])
+    assert_rows(after(typed, [*moved, change(11, midnight)]), [(1, 11), (4, 9), (5, 9)])
+
+
 def test_complete_tables_get_the_same_flags_without_a_stream(spark, awkward_data):
     inputs = (table.read(spark, awkward_data) for table in (STOCK_LOGS, BALANCE_CHANGES))
     definition = sql_definition("stream_counts_during_movement")
