stream_repair: repair a batch in one shuffle by series

Symptom: Each batch was shuffled by day and then again by series, though most series have one reading a day and the first shuffle hardly made the rows fewer.
Evidence: On 0.048 GB of input, 244 MB of shuffle were written and read: 97 MB by day and 94 MB by series.
Fix: Readings are sorted and shuffled once, by series, and a window picks each day's figure. A summary per series, kept for the batch, tells which series repeat their days enough to be reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 1583 s, shuffle 2.66 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 1.15 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 5926 -> 4367 s, shuffle 26.60 -> 9.79 GB, spill 1.01 -> 0.00 GB, read 4.64 -> 5.56 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 1068 -> 1387 s, shuffle 3.06 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 1.13 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -25,6 +25,9 @@ SLOTS = 16_384
 FLOOD_ROWS = 10_000
 FLOOD_FACTOR = 8
 
+# An aggregation is worth a shuffle of its own if it makes the rows fewer by more than this factor.
+SHRINK_FACTOR = 2
+
 
 class Split(NamedTuple):
     """The ``calm`` groups of a table with their number of rows, and the ``flooded`` ones if any."""
@@ -54,6 +57,20 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def send_sorted(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], least_rows: int
+) -> DataFrame:
+    """Partition ``least_rows`` or more rows by ``keys``, sorted so that they compress well.
+
+    Spark would merge more of the smaller partitions into one task, so their number is held at the
+    session's setting. Rows that may be too few for so many tasks are sent as they are.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if least_rows < partitions * MIN_ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.sortWithinPartitions(*keys, *order).repartition(partitions, *keys)
+
+
 def split_floods(rows: DataFrame, keys: Sequence[str]) -> Split:
     """Set the very large groups apart, after a pass over ``keys``. Every group stays whole."""
     slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
@@ -65,6 +82,21 @@ def split_floods(rows: DataFrame, keys: Sequence[str]) -> Split:
     return Split(rows, calm_rows, None)
 
 
+def split_repetitive(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> Split:
+    """Set the groups apart that an aggregation would shrink well. Every group stays whole.
+
+    ``sizes`` has each group's ``keys``, its ``n_rows``, and about how many are ``n_distinct``.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys)}), {SLOTS})"
+    counts = sizes.groupBy(F.expr(slot)).agg(F.sum("n_rows"), F.sum("n_distinct")).collect()
+    floods = {number for number, count, distinct in counts if count > SHRINK_FACTOR * distinct}
+    calm_rows = sum(count for number, count, _ in counts if number not in floods)
+    if not floods:
+        return Split(rows, calm_rows, None)
+    is_flooded = F.expr(f"{slot} IN ({', '.join(map(str, sorted(floods)))})")
+    return Split(rows.where(~is_flooded), calm_rows, rows.where(is_flooded))
+
+
 def shrink_floods(rows: DataFrame, keys: Sequence[str], shrink: Transform) -> DataFrame:
     """``rows`` with ``shrink`` applied to the flooded groups; all others stay where they lie.
 

@@ -19,8 +19,9 @@ from shelfledger.operators.cleaning import (
     parse_texts,
     typed_readings,
 )
-from shelfledger.operators.dedup import union_all
-from shelfledger.operators.series import by_date
+from shelfledger.operators.dedup import greatest_per_key, union_all
+from shelfledger.operators.parts import send_sorted, split_repetitive
+from shelfledger.operators.series import by_date, by_series
 from shelfledger.plans.upserts import history_table, upsert_greatest
 from shelfledger.schema import KEY, SERIES, YEAR_AND_MONTH
 from shelfledger.sources.folders import literally
@@ -162,46 +163,73 @@ def start_repairing(
 
     def restate(batch: DataFrame, _batch_id: int) -> None:
         readings = typed_readings(batch)
-        day = F.when(F.col("OnHand").isNotNull(), F.col("RecordDate"))
-        if not (reach := Reach.of(readings.withColumn("day", day), "day")):
-            return
-        in_months = F.col("month_start") >= date_literal(reach.earliest_day.replace(day=1))
-        stored = reach.with_start_day(table.read_versions().where(in_months))
-        stored = stored.where(F.col("RecordDate") >= F.col("start_day"))
-        table.commit(restated_rows(readings, stored, rule))
+        # Each of its three uses would otherwise parse the batch again.
+        summary = _series_summary(readings).persist()
+        try:
+            if not (reach := Reach.of(summary, "first_day")):
+                return
+            in_months = F.col("month_start") >= date_literal(reach.earliest_day.replace(day=1))
+            stored = reach.with_start_day(table.read_versions().where(in_months))
+            stored = stored.where(F.col("RecordDate") >= F.col("start_day"))
+            table.commit(restated_rows(readings, stored, rule, summary))
+        finally:
+            summary.unpersist()
 
     checkpoint = f"{folder}/checkpoints/repairing"
     return for_each_batch(logs.select(RAW_TEXTS), restate, checkpoint, interval)
 
 
-def restated_rows(readings: DataFrame, stored: DataFrame, rule: JumpRule) -> DataFrame:
+def _series_summary(readings: DataFrame) -> DataFrame:
+    """Each series' ``first_day``, its number of readings, and roughly on how many days they are."""
+    day = F.when(F.col("OnHand").isNotNull(), F.col("RecordDate")).alias("day")
+    days = readings.select(*SERIES, day).groupBy(SERIES)
+    return days.agg(
+        F.min("day").alias("first_day"),
+        F.count("day").alias("n_rows"),
+        F.approx_count_distinct("day", 0.2).alias("n_distinct"),
+    )
+
+
+def restated_rows(
+    readings: DataFrame, stored: DataFrame, rule: JumpRule, summary: DataFrame | None = None
+) -> DataFrame:
     """The rows of the repaired table that ``readings`` add or change.
 
     ``stored`` holds the versions of each series' rows from its oldest reading on, or from earlier.
+    ``summary`` is the readings' `_series_summary`, if the caller has it already.
+
+    One shuffle by series serves both to pick each day's figure and to compare it with the one
+    before. Only series with many readings a day are reduced to their days ahead of it.
     """
-    with_end_row = f"stack(2, RecordDate, OnHand, make_date({_END_YEAR}, 1, 1), NULL)"
+    sizes = _series_summary(readings) if summary is None else summary
+    calm, calm_rows, flooded = split_repetitive(readings, SERIES, sizes)
+    arrived = calm if flooded is None else calm.unionByName(greatest_per_key(flooded))
+    # A generator drops what is no reading: a filter would be pushed down and parse each text again.
+    figure = F.explode(F.when(F.col("OnHand").isNotNull(), F.array("OnHand"))).alias("raw_value")
     sides = [
-        readings.selectExpr(*SERIES, f"{with_end_row} AS (RecordDate, arrived)"),
-        stored.select(*KEY, "raw_value", "prev_value", "version"),
+        arrived.select(*KEY, figure),
+        stored.select(*KEY, "raw_value", F.col("prev_value").alias("stored_prev"), "version"),
     ]
-    days = (
-        union_all(sides, allow_missing=True)
-        .groupBy(KEY)
-        .agg(
-            F.max(F.greatest("arrived", "raw_value")).alias("raw_value"),
-            F.max("raw_value").alias("stored_raw"),
-            F.max_by("prev_value", "version").alias("stored_prev"),
-            F.max("version").isNotNull().alias("is_stored"),
-        )
-        .withColumn("Year", F.year("RecordDate"))
-        .where(f"raw_value IS NOT NULL OR Year = {_END_YEAR}")
-    )
-    whole_series = by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stored_on = F.when(F.col("is_stored"), F.col("RecordDate"))
-    before_all = F.min_by("stored_prev", stored_on).over(whole_series)
+    rows = send_sorted(union_all(sides, allow_missing=True), SERIES, ["RecordDate"], calm_rows)
+
+    # A stored figure never falls, so a day ends with its newest version or with a greater arrival.
+    in_order = by_series("RecordDate", "raw_value", "version")
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stored_place = F.when(F.col("version").isNotNull(), F.struct("RecordDate", -F.col("version")))
+    days = rows.select(
+        "*",
+        F.min_by("stored_prev", stored_place).over(whole_series).alias("before_all"),
+        F.lead("RecordDate").over(in_order).alias("next_date"),
+    ).where("NOT next_date <=> RecordDate")
+
+    # The last reading of a new series brings the end row with it.
+    end_date = f"IF(next_date IS NULL AND version IS NULL, make_date({_END_YEAR}, 1, 1), NULL)"
+    with_end_row = f"stack(2, RecordDate, raw_value, prev_value, {end_date}, NULL, raw_value)"
     return (
-        days.withColumn("prev_value", F.coalesce(F.lag("raw_value").over(by_date()), before_all))
-        .where("NOT (raw_value <=> stored_raw AND prev_value <=> stored_prev)")
+        days.withColumn("prev_value", F.coalesce(F.lag("raw_value").over(by_date()), "before_all"))
+        .where("version IS NULL OR NOT prev_value <=> stored_prev")
+        .selectExpr(*SERIES, f"{with_end_row} AS (RecordDate, raw_value, prev_value)")
+        .where("RecordDate IS NOT NULL")
         .withColumn("OnHand", rule.repair(F.col("raw_value"), F.col("prev_value")))
-        .select("*", month_start("RecordDate"))
+        .select("*", F.year("RecordDate").alias("Year"), month_start("RecordDate"))
     )

@@ -56,6 +56,20 @@ def test_a_very_late_row_brings_back_only_its_own_series(
     assert DAYS < rows_shuffled(spark, start, table, tmp_path, stored, arriving) < len(stored) / 3
 
 
+def test_a_reading_is_shuffled_once_to_be_repaired(spark, tmp_path):
+    stored = [entry(item, 0) for item in range(ITEMS)]
+    arriving = [entry(item, day) for item in range(ITEMS) for day in range(1, DAYS)]
+    shuffled = rows_shuffled(spark, logs.start_repairing, STOCK_LOGS, tmp_path, stored, arriving)
+    assert shuffled < 1.2 * len(arriving)
+
+
+def test_many_readings_a_day_are_reduced_before_they_are_shuffled(spark, tmp_path):
+    stored = [entry(item, 0) for item in range(ITEMS)]
+    arriving = [entry(item, 1, figure) for item in range(ITEMS) for figure in range(200)]
+    shuffled = rows_shuffled(spark, logs.start_repairing, STOCK_LOGS, tmp_path, stored, arriving)
+    assert shuffled < len(arriving) / 10
+
+
 def rows_shuffled_to_flag(spark, folder: Path, *batches: tuple[list, list]) -> int:
     """All rows that tasks get from shuffles for the last of the batches of counts and changes."""
     counts, changes = Feed(spark, STOCK_LOGS, folder), Feed(spark, BALANCE_CHANGES, folder)

@@ -68,6 +68,18 @@ def test_tasks_stay_small_and_give_the_same_rows(session, data, name):
     assert read_footprints(session)[label].largest_task_rows < 2 * parts.ROWS_PER_TASK
 
 
+def test_a_repair_gives_the_same_rows_from_batches_that_are_sent_sorted(session, data):
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    assert_matches_sql(JOBS["stream_repair"](session, data), sql_definition("stream_repair"), data)
+
+
+@pytest.mark.parametrize("n_rows, tasks", [(100, 1), (4_000, 4)])
+def test_rows_sent_sorted_are_not_merged_into_larger_tasks(session, n_rows, tasks):
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    sent = parts.send_sorted(session.range(n_rows), ["id"], [], n_rows)
+    assert (sent.rdd.getNumPartitions(), sent.count()) == (tasks, n_rows)
+
+
 def test_a_sheet_is_dealt_to_tasks_by_its_cells(session, data):
     cells = wide.parsed_cells(read_sheet(session, data, 2022))
     per_task = [n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()]

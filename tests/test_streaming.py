@@ -122,6 +122,35 @@ def test_a_late_reading_restates_the_day_after_it(spark, tmp_path, out):
     assert_rows(after((late, 990)), [(old, 10), (late, 10), (new, 1000)])
 
 
+def test_a_repair_stores_only_what_a_batch_alters(spark, tmp_path, out):
+    feed, table = Feed(spark, STOCK_LOGS, tmp_path), logs.repaired_table(spark, out)
+
+    def typed(day: int, figure: object, item: str | None = "A") -> tuple:
+        return 0, item, "W", None if figure is None else str(figure), f"2025-Jan-{day:02}"
+
+    def written_for(*rows: tuple):
+        """Day, raw, previous and repaired figure of the rows written; an end row has day 0."""
+        before = table.version()
+        feed.deliver(rows)
+        logs.start_repairing(feed.stream, out).awaitTermination()
+        written = table.read_versions().where(f"version > {-1 if before is None else before}")
+        day = "IF(Year = 2025, day(RecordDate), 0) AS day"
+        return written.selectExpr(day, "raw_value", "prev_value", "OnHand")
+
+    # Faulty entries, made up for the test.
+    junk = [typed(3, None), typed(3, 0), typed(32, 9), typed(3, 9, None), typed(3, "n/k", "B")]
+    first = [typed(2, 8), typed(2, 10), typed(2, 10), typed(5, 900), *junk]
+    assert_rows(written_for(*first), [(2, 10, None, 10), (5, 900, 10, 10), (0, None, 900, None)])
+    for nothing_new in ([], junk, [*first, typed(5, 899)]):
+        assert_rows(written_for(*nothing_new), [])
+    assert_rows(written_for(typed(3, 800)), [(3, 800, 10, 10), (5, 900, 800, 900)])
+    # Day 5 is now stored twice, and only its newer version knows the figure before day 4.
+    assert_rows(
+        written_for(typed(4, 700), typed(5, 950)),
+        [(4, 700, 800, 700), (5, 950, 700, 950), (0, None, 950, None)],
+    )
+
+
 def test_a_stream_with_an_interval_follows_its_folder(spark, tmp_path, out):
     feed, at = Feed(spark, BALANCE_CHANGES, tmp_path), datetime(2025, 2, 3)
     query = balances.start_live_balances(feed.stream, out, interval="100 milliseconds")
