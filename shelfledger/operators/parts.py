@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -82,10 +82,16 @@ def split_floods(rows: DataFrame, keys: Sequence[str]) -> Split:
     return Split(rows, calm_rows, None)
 
 
+def group_sizes(column: str) -> list[Column]:
+    """Aggregates: the ``n_rows`` that have a ``column``, and roughly its ``n_distinct`` values."""
+    distinct = F.approx_count_distinct(column, 0.2)
+    return [F.count(column).alias("n_rows"), distinct.alias("n_distinct")]
+
+
 def split_repetitive(rows: DataFrame, keys: Sequence[str], sizes: DataFrame) -> Split:
     """Set the groups apart that an aggregation would shrink well. Every group stays whole.
 
-    ``sizes`` has each group's ``keys``, its ``n_rows``, and about how many are ``n_distinct``.
+    ``sizes`` has the ``keys`` and `group_sizes` of each group.
     """
     slot = f"pmod(xxhash64({', '.join(keys)}), {SLOTS})"
     counts = sizes.groupBy(F.expr(slot)).agg(F.sum("n_rows"), F.sum("n_distinct")).collect()

@@ -2,16 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.functions.numbers import not_below_zero
+from shelfledger.functions.numbers import not_below_zero, or_zero
+from shelfledger.operators.dedup import union_all
+from shelfledger.operators.parts import group_sizes, split_repetitive
+from shelfledger.operators.series import by_series
 from shelfledger.reports.planning import LEAD_DAYS, REPORT_DATE, SALES_DAYS, open_orders, stock_on
 from shelfledger.schema import SERIES
 from shelfledger.sources.tables import INVOICE_LINES, PURCHASE_LINES, STOCK_HISTORY
 
 FIRST_DAY = date(2024, 2, 1)
 
+_UNITS = ["demand", "arrived"]
+
 
 def replenishment_backtest(
     spark: SparkSession,
@@ -42,12 +47,12 @@ def replay_ordering(
     ordered. Returns and other lines without a positive quantity are left out.
 
     A day depends on the one before, so each series is folded within one row. That row has at most
-    one entry per day of the period, however many lines the series has.
+    one entry per day, however many lines the series has.
     """
     if last_day < first_day or lead_days < 1:
         raise ValueError("the period and the lead time must each be at least one day")
     eve, days = first_day - timedelta(days=1), (last_day - first_day).days + 1
-    flows = _daily_flows(sales, open_orders(purchases, eve), first_day, last_day)
+    lines = _flow_lines(sales, open_orders(purchases, eve), first_day, last_day)
     outcome = F.aggregate(
         F.sequence(F.lit(0), F.lit(days - 1)),
         _opening_state(not_below_zero("stock")),
@@ -61,55 +66,80 @@ def replay_ordering(
             (state["stock_days"] / days).alias("mean_stock"),
         ),
     )
-    series = stock_on(history, eve).join(flows.hint("merge"), SERIES, "left")
+    series = _daily_flows(stock_on(history, eve), lines)
     return series.select(*SERIES, F.inline(F.array(outcome)))
 
 
-def _daily_flows(sales: DataFrame, orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """``flows``: what really happened to each series, in order of the ``day`` counted from 0.
+def _flow_lines(sales: DataFrame, orders: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each line as units of ``demand`` or units ``arrived``, on a ``day`` counted from 0.
 
-    ``placed`` and ``arrived`` are units of the open orders. ``recent`` is the change in the demand
-    of the last `SALES_DAYS`, which a sale enters on its own day and leaves that many days later.
+    Sales count from the first day that is still recent when the period starts. Orders that do not
+    arrive within the period are put on the day after it.
     """
-    names = ["demand", "recent", "placed", "arrived"]
-
-    def flow(day: Column, name: str, sign: int = 1) -> Column:
-        units = [(F.col("quantity") * (sign if each == name else 0)).alias(each) for each in names]
-        return F.struct(day.alias("day"), *units)
 
-    def flows(lines: DataFrame, *caused: Column) -> DataFrame:
-        return lines.where("quantity > 0").select(*SERIES, F.inline(F.array(*caused)))
+    def flows(lines: DataFrame, day: Column, name: str) -> DataFrame:
+        units = [(F.col("quantity") if each == name else F.lit(0)).alias(each) for each in _UNITS]
+        return lines.where("quantity > 0").select(*SERIES, day.alias("day"), *units)
 
     sold, received = (F.datediff(name, F.lit(first_day)) for name in ("sold_on", "received_on"))
     earliest = first_day - timedelta(days=SALES_DAYS - 1)
-    demand = flows(
-        sales.where(F.col("sold_on").between(earliest, last_day)),
-        flow(sold, "demand"),
-        flow(not_below_zero(sold), "recent"),
-        flow(sold + SALES_DAYS, "recent", sign=-1),
-    )
-    supply = flows(orders, flow(F.lit(0), "placed"), flow(received, "arrived"))
+    demand = flows(sales.where(F.col("sold_on").between(earliest, last_day)), sold, "demand")
+    supply = flows(orders, F.least(received, F.lit((last_day - first_day).days + 1)), "arrived")
+    return demand.unionByName(supply).dropna(subset=SERIES)
+
+
+def _daily_flows(stock: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each series that has a ``stock``, with its ``flows``: its lines summed by day, in order.
+
+    The first ``flows_before`` of them precede the period, with ``sold_before`` units of demand.
+    ``on_order`` totals the open orders. One shuffle by series serves all of this; only series with
+    many lines a day are summed ahead of it.
+    """
+    sizes = lines.groupBy(SERIES).agg(*group_sizes("day"))
+    calm, _, flooded = split_repetitive(lines, SERIES, sizes)
+    sides = [stock.select(*SERIES, "stock"), calm]
+    if flooded is not None:
+        sides.append(flooded.groupBy(*SERIES, "day").agg(*[F.sum(n).alias(n) for n in _UNITS]))
+    # Sorted rows compress far better in the shuffle.
+    rows = union_all(sides, allow_missing=True).sortWithinPartitions(*SERIES, "day")
     # The replay is much work on few bytes, so Spark must not merge its tasks by their size.
-    tasks = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    day, in_order = F.col("day"), by_series("day")
+    same_day = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    flow = F.when(day.isNotNull(), F.struct("day", *_UNITS))
     return (
-        demand.unionByName(supply)
-        .where(F.col("day").between(0, (last_day - first_day).days))
-        .groupBy(*SERIES, "day")
-        .agg(*[F.sum(name).alias(name) for name in names])
-        .repartition(tasks, *SERIES)
+        rows.repartition(tasks, *SERIES)
+        .withColumn("day_before", F.lag("day").over(in_order))
+        .withColumns({name: F.sum(name).over(same_day) for name in _UNITS})
+        .where("day_before IS NULL OR day_before < day")
         .groupBy(SERIES)
-        .agg(F.sort_array(F.collect_list(F.struct("day", *names))).alias("flows"))
+        .agg(
+            F.max("stock").alias("stock"),
+            F.sort_array(F.collect_list(flow)).alias("flows"),
+            F.count_if(day < 0).alias("flows_before"),
+            F.sum(F.when(day < 0, F.col("demand"))).alias("sold_before"),
+            F.sum("arrived").alias("on_order"),
+        )
+        .where("stock IS NOT NULL")
     )
 
 
 def _opening_state(stock: Column) -> Column:
-    """``under_way`` lists the replayed orders by day of arrival; ``flows_seen`` is a cursor."""
-    counts = ["outstanding", "recent", "demand_units", "lost_units", "ordered_units", "short_days"]
+    """``under_way`` lists the replayed orders by day of arrival.
+
+    ``recent`` is the demand of the last `SALES_DAYS`, which lies in the flows between the cursors
+    ``flows_expired`` and ``flows_seen``.
+    """
+    counts = ["demand_units", "lost_units", "ordered_units", "short_days"]
     return F.struct(
         (stock - stock % 1).alias("stock"),
         F.lit(0.0).alias("stock_days"),
-        F.lit(0).alias("flows_seen"),
+        or_zero("flows_before").cast("int").alias("flows_seen"),
+        F.lit(0).alias("flows_expired"),
         F.array().cast("array<struct<day: int, units: bigint>>").alias("under_way"),
+        or_zero("on_order").alias("outstanding"),
+        or_zero("sold_before").alias("recent"),
         *[F.lit(0).cast("bigint").alias(name) for name in counts],
     )
 
@@ -117,22 +147,25 @@ def _opening_state(stock: Column) -> Column:
 def _trade(state: Column, day: Column) -> Column:
     """The state after the day's arrivals and sales."""
     flow, under_way = F.get("flows", state["flows_seen"]), state["under_way"]
-    next_order = F.get(under_way, 0)
+    next_order, oldest = F.get(under_way, 0), F.get("flows", state["flows_expired"])
+    expires = oldest["day"].eqNullSafe(day - SALES_DAYS)
 
     def today(event: Column, name: str) -> Column:
         return F.when(event["day"] == day, event[name]).otherwise(0)
 
     arrived = today(flow, "arrived") + today(next_order, "units")
     left = state["stock"] + arrived - today(flow, "demand")
+    expired = F.when(expires, oldest["demand"]).otherwise(0)
     later_orders = F.slice(under_way, 2, F.size(under_way))
     return _with_fields(
         state,
         stock=not_below_zero(left),
         stock_days=state["stock_days"] + not_below_zero(left),
         flows_seen=state["flows_seen"] + flow["day"].eqNullSafe(day).cast("int"),
+        flows_expired=state["flows_expired"] + expires.cast("int"),
         under_way=F.when(next_order["day"] == day, later_orders).otherwise(under_way),
-        outstanding=state["outstanding"] + today(flow, "placed") - arrived,
-        recent=state["recent"] + today(flow, "recent"),
+        outstanding=state["outstanding"] - arrived,
+        recent=state["recent"] + today(flow, "demand") - expired,
         demand_units=state["demand_units"] + today(flow, "demand"),
         lost_units=state["lost_units"] + not_below_zero(-left).cast("bigint"),
         short_days=state["short_days"] + (left < 0).cast("int"),

@@ -20,7 +20,7 @@ from shelfledger.operators.cleaning import (
     typed_readings,
 )
 from shelfledger.operators.dedup import greatest_per_key, union_all
-from shelfledger.operators.parts import send_sorted, split_repetitive
+from shelfledger.operators.parts import group_sizes, send_sorted, split_repetitive
 from shelfledger.operators.series import by_date, by_series
 from shelfledger.plans.upserts import history_table, upsert_greatest
 from shelfledger.schema import KEY, SERIES, YEAR_AND_MONTH
@@ -183,11 +183,7 @@ def _series_summary(readings: DataFrame) -> DataFrame:
     """Each series' ``first_day``, its number of readings, and roughly on how many days they are."""
     day = F.when(F.col("OnHand").isNotNull(), F.col("RecordDate")).alias("day")
     days = readings.select(*SERIES, day).groupBy(SERIES)
-    return days.agg(
-        F.min("day").alias("first_day"),
-        F.count("day").alias("n_rows"),
-        F.approx_count_distinct("day", 0.2).alias("n_distinct"),
-    )
+    return days.agg(F.min("day").alias("first_day"), *group_sizes("day"))
 
 
 def restated_rows(

@@ -4,6 +4,7 @@ import pytest
 
 from shelfledger.reports.backtest import replenishment_backtest
 from tests.compare import assert_rows
+from tests.event_log import RUN_LABEL, read_footprints
 from tests.rows import day, order, point, sale
 
 
@@ -45,6 +46,37 @@ def test_only_orders_open_at_the_start_are_awaited(spark, tables):
     assert_rows(replay(spark, data), [("A", 0, 0, 1, 0, 1.2)])
 
 
+def test_null_codes_match_nothing_and_repeated_lines_all_count(spark, tables):
+    data = tables(
+        stock_history=[point("A", 0, 4), point(None, 0, 7), point("A", 0, 2, whs=None)] * 2,
+        invoice_lines=[
+            *[sale("A", 1, 3)] * 2,
+            sale(None, 1, 5),
+            sale("A", 1, 5, whs=None),
+            sale("A", None, 5),
+            sale("A", 2, None),
+            sale("B", 1, 5),
+        ],
+        purchase_lines=[*[order("A", 2, received=1)] * 2, order(None, 9, received=2)],
+    )
+    expected = [("A", 6, 0, 0, 0, 2), ("A", 0, 0, 0, 0, 2), (None, 0, 0, 0, 0, 7)]
+    assert_rows(replay(spark, data), expected)
+
+
+@pytest.mark.parametrize("lines_a_day, most_shuffles", [(1, 1.2), (10, 2.2)])
+def test_a_day_of_sales_is_shuffled_once_or_else_summed_first(
+    spark, tables, lines_a_day, most_shuffles
+):
+    items, days = [f"I{n}" for n in range(20)], range(-364, 1, 4)
+    sales = [sale(item, on, 1) for item in items for on in days for _ in range(lines_a_day)]
+    data = tables(stock_history=[point(item, -400, 5) for item in items], invoice_lines=sales)
+    spark.sparkContext.setLocalProperty(RUN_LABEL, data)
+    outcome = replenishment_backtest(spark, data).collect()
+    spark.sparkContext.setLocalProperty(RUN_LABEL, None)
+    assert sum(row.demand_units for row in outcome) == len(sales)
+    assert read_footprints(spark)[data].shuffled_rows < most_shuffles * len(items) * len(days)
+
+
 @pytest.mark.parametrize("last, lead_days", [(0, 3), (5, 0)])
 def test_an_empty_period_or_lead_time_is_refused(spark, empty_data, last, lead_days):
     with pytest.raises(ValueError, match="at least one day"):
